@@ -18,13 +18,16 @@ from stationpulse.functions.time import hour_start, utc_day
 from stationpulse.schema import CRITICAL_COLUMNS
 
 
-def critical_events(obs: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def critical_events(obs: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Readings at or beyond the heat or cold threshold, with severity, reason and heat index.
 
+    ``keep`` names extra input columns to put in front (such as a poll id).
     Stateless (a filter and a projection), so it runs the same on a stream.
     """
     t, h = F.col("temperature"), F.col("humidity")
     return obs.where(A.is_critical(t, th)).select(
+        *keep,
         "station_id",
         "temperature",
         "humidity",
@@ -34,7 +37,7 @@ def critical_events(obs: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Data
         A.severity(t, th).alias("severity"),
         A.alert_reason(t, th).alias("alert_reason"),
         A.heat_index_c(t, h, th).alias("heat_index_c"),
-    ).select(*CRITICAL_COLUMNS)
+    ).select(*keep, *CRITICAL_COLUMNS)
 
 
 def heat_index(obs: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

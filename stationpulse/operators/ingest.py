@@ -45,7 +45,7 @@ def select_stations(df: DataFrame, ids: DataFrame, column: str = "station_id") -
     Repeated ids in the list never repeat rows.  The id list is a configuration
     table; Spark broadcasts it when its measured size is small.
     """
-    return df.join(ids.withColumnRenamed("station_id", column), on=column, how="left_semi")
+    return df.join(ids.withColumnRenamed("station_id", column), on=column, how="left_semi").select(*df.columns)
 
 
 def _with_nodes(polls: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from stationpulse.plans import core
+from stationpulse.plans import core, ingest
+
+_MODULES = (core, ingest)
+_HELPERS = {"observations", "run_ingest"}
 
 QUERIES = {
-    name: getattr(core, name)
-    for name in dir(core)
-    if not name.startswith("_") and callable(getattr(core, name))
-    and getattr(getattr(core, name), "__module__", None) == core.__name__
+    name: getattr(m, name)
+    for m in _MODULES
+    for name in dir(m)
+    if not name.startswith("_") and name not in _HELPERS and callable(getattr(m, name))
+    and getattr(getattr(m, name), "__module__", None) == m.__name__
 }

@@ -10,20 +10,24 @@ from stationpulse.schema import OBSERVATION_FIELDS
 OBSERVATION_NAMES = [f.name for f in OBSERVATION_FIELDS.fields]
 
 
-def write_observations(obs: DataFrame, path: str, batch_column: str | None = None) -> None:
+def write_observations(obs: DataFrame, path: str, group_by: str | None = None) -> None:
     """Append observation rows to ``path`` as UTF-8 NDJSON, one object per line.
 
-    Every one of the six fields is written, NULL as ``null``.  Files are only
-    ever added (append mode), so earlier landed files are never overwritten, and
-    an empty input writes no file.  With ``batch_column`` each distinct value
-    gets its own file set under ``<batch_column>=<value>/``.
+    Every one of the six fields is written, NULL as ``null``.  Each call adds one
+    new file set and never rewrites earlier files (append mode); an empty input
+    writes no data file.  With ``group_by`` the rows of each value (such as a
+    landed batch) are clustered into the same file and written contiguously.
     """
-    cols = OBSERVATION_NAMES + ([batch_column] if batch_column else [])
-    out = obs.select(*[F.col(c) for c in cols])
-    writer = out.write.mode("append").option("ignoreNullFields", "false").option("encoding", "UTF-8")
-    if batch_column:
-        writer = writer.partitionBy(batch_column)
-    writer.json(path)
+    out = obs
+    if group_by:
+        out = out.repartition(F.col(group_by)).sortWithinPartitions(group_by)
+    out = out.select(*OBSERVATION_NAMES)
+    (
+        out.write.mode("append")
+        .option("ignoreNullFields", "false")
+        .option("encoding", "UTF-8")
+        .json(path)
+    )
 
 
 def read_observations(spark: SparkSession, path: str, streaming: bool = False,
