@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from stationpulse.plans import core, ingest
+from stationpulse.plans import core, ingest, quality
 
-_MODULES = (core, ingest)
-_HELPERS = {"observations", "run_ingest"}
+_MODULES = (core, ingest, quality)
+_HELPERS = {"observations", "run_ingest", "run_quality_screen"}
 
 QUERIES = {
     name: getattr(m, name)
