@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from stationpulse.plans import core, ingest, quality
+from stationpulse.plans import core, ingest, quality, summaries
 
-_MODULES = (core, ingest, quality)
+_MODULES = (core, ingest, quality, summaries)
 _HELPERS = {"observations", "run_ingest", "run_quality_screen"}
 
 QUERIES = {
