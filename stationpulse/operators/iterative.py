@@ -59,21 +59,18 @@ def sigma_clipped_baselines(obs: DataFrame, k: float = 3.0, max_passes: int = 10
             break
         hist = nxt
     kept_c = F.when(F.col("_in"), F.col("c"))
-    final = hist.groupBy("station_id").agg(
-        F.sum(kept_c).alias("kept"),
-        F.sum(F.when(~F.col("_in"), F.col("c"))).alias("removed"),
-        F.sum(kept_c * F.col("v")).alias("_s"),
-        F.max("_iterations").cast("int").alias("iterations"),
-    )
-    mean = F.col("_s") / F.col("kept")
-    spread = hist.join(final.select("station_id", mean.alias("mean_temperature")), "station_id").groupBy("station_id").agg(
-        F.sqrt(F.sum(F.when(F.col("_in"), F.col("c") * (F.col("v") - F.col("mean_temperature")) ** 2)) / F.sum(kept_c)).alias("sd_temperature")
-    )
-    return final.join(spread, "station_id").select(
-        "station_id", mean.alias("mean_temperature"), "sd_temperature",
-        F.coalesce(F.col("kept"), F.lit(0)).cast("long").alias("kept"),
-        F.coalesce(F.col("removed"), F.lit(0)).cast("long").alias("removed"),
-        "iterations",
+    mean = F.sum(kept_c * F.col("v")).over(station) / F.sum(kept_c).over(station)
+    dev = F.when(F.col("_in"), F.col("c") * (F.col("v") - F.col("_mean")) * (F.col("v") - F.col("_mean")))
+    return (
+        hist.withColumn("_mean", mean)
+        .groupBy("station_id")
+        .agg(
+            F.first("_mean").alias("mean_temperature"),
+            F.sqrt(F.sum(dev) / F.sum(kept_c)).alias("sd_temperature"),
+            F.coalesce(F.sum(kept_c), F.lit(0)).cast("long").alias("kept"),
+            F.coalesce(F.sum(F.when(~F.col("_in"), F.col("c"))), F.lit(0)).cast("long").alias("removed"),
+            F.max("_iterations").cast("int").alias("iterations"),
+        )
     )
 
 
