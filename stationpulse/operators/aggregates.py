@@ -107,7 +107,12 @@ def sliding_baselines(obs: DataFrame, duration_seconds: int = SEVEN_DAYS,
     equally (sums over counts, never means of means).
     """
     pane = math.gcd(duration_seconds, slide_seconds)
-    p = panes(obs, pane)
+    return sliding_baselines_from_panes(panes(obs, pane), pane, duration_seconds, slide_seconds)
+
+
+def sliding_baselines_from_panes(p: DataFrame, pane: int = ONE_HOUR, duration_seconds: int = SEVEN_DAYS,
+                                 slide_seconds: int = ONE_HOUR) -> DataFrame:
+    """Expand pane sums (see :func:`panes`) into the sliding windows that contain them."""
     pane_s = F.unix_seconds(F.col("pane_start"))
     first = pane_s - F.pmod(pane_s, F.lit(slide_seconds))
     # Starts s = first - k*slide with s + duration >= pane_start + pane.
