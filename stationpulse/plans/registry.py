@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from stationpulse.plans import core, ingest, quality, summaries
+from stationpulse.plans import core, ingest, models, quality, summaries
 
-_MODULES = (core, ingest, quality, summaries)
+_MODULES = (core, ingest, quality, summaries, models)
 _HELPERS = {"observations", "run_ingest", "run_quality_screen"}
 
 QUERIES = {
