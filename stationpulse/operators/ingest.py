@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stationpulse.functions import payloads as P
 from stationpulse.functions.stations import station_ids
 from stationpulse.functions.time import parse_instant
+from stationpulse.operators.evaluate import with_computed
 from stationpulse.schema import OBSERVATION_FIELDS
 
 FETCH_FAILED = "fetch_failed"
@@ -82,17 +83,19 @@ def _reject_reason() -> Column:
 
 
 def classify_polls(polls: DataFrame) -> DataFrame:
-    """Poll rows with ``reason`` (NULL when valid) and the six observation fields."""
-    n = _with_nodes(polls)
-    return n.select(
-        *polls.columns,
-        _reject_reason().alias("reason"),
-        P.measurement(F.col("_t")).alias("temperature"),
-        P.measurement(F.col("_h")).alias("humidity"),
-        F.variant_get(F.col("_ts"), "$", "string").alias("timestamp"),
-        P.coordinate(F.col("_c1")).alias("latitude"),
-        P.coordinate(F.col("_c0")).alias("longitude"),
-    )
+    """Poll rows with ``reason`` (NULL when valid) and the six observation fields.
+
+    Each body is parsed once, however the result is filtered afterwards.
+    """
+    fields = {
+        "reason": _reject_reason(),
+        "temperature": P.measurement(F.col("_t")),
+        "humidity": P.measurement(F.col("_h")),
+        "timestamp": F.variant_get(F.col("_ts"), "$", "string"),
+        "latitude": P.coordinate(F.col("_c1")),
+        "longitude": P.coordinate(F.col("_c0")),
+    }
+    return with_computed(_with_nodes(polls), fields).select(*polls.columns, *fields)
 
 
 def accepted_observations(classified: DataFrame) -> DataFrame:
@@ -107,17 +110,17 @@ def payload_rejects(classified: DataFrame) -> DataFrame:
 
 def flatten_payloads(polls: DataFrame) -> DataFrame:
     """Observation fields of every successful JSON-object response, unjudged."""
-    n = _with_nodes(polls).where((F.col("http_status") == 200) & F.col("_is_object"))
-    return n.select(
-        "poll_id",
-        "station_id",
-        P.measurement(F.col("_t")).alias("temperature"),
-        P.string_value(F.col("_unit")).alias("temperature_unit"),
-        P.measurement(F.col("_h")).alias("humidity"),
-        P.string_value(F.col("_ts")).alias("timestamp"),
-        P.coordinate(F.col("_c1")).alias("latitude"),
-        P.coordinate(F.col("_c0")).alias("longitude"),
-    )
+    fields = {
+        "_object": F.col("_is_object"),
+        "temperature": P.measurement(F.col("_t")),
+        "temperature_unit": P.string_value(F.col("_unit")),
+        "humidity": P.measurement(F.col("_h")),
+        "timestamp": P.string_value(F.col("_ts")),
+        "latitude": P.coordinate(F.col("_c1")),
+        "longitude": P.coordinate(F.col("_c0")),
+    }
+    n = with_computed(_with_nodes(polls.where(F.col("http_status") == 200)), fields)
+    return n.where("_object").select("poll_id", "station_id", *[c for c in fields if c != "_object"])
 
 
 def poll_failure_rates(classified: DataFrame) -> DataFrame:
@@ -178,23 +181,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     status is 'blank', 'malformed', 'bad_time' or 'kept'.
     """
     line = F.col("line")
-    f = parse_landed_line(line)
-    ts = parse_instant(f["timestamp"])
+    parsed = with_computed(lines, {"_o": F.struct(*[v.alias(k) for k, v in parse_landed_line(line).items()])})
+    parsed = with_computed(parsed, {"_ts": parse_instant(F.col("_o.timestamp"))})
     status = (
         F.when(is_blank_line(line), F.lit("blank"))
         .when(~is_json_object_line(line), F.lit("malformed"))
-        .when(ts.isNull(), F.lit("bad_time"))
+        .when(F.col("_ts").isNull(), F.lit("bad_time"))
         .otherwise(F.lit("kept"))
     )
-    return lines.select(
+    return with_computed(parsed, {"status": status}).select(
         "batch_file", "line_no",
-        f["station_id"].alias("station_id"),
-        f["temperature"].alias("temperature"),
-        f["humidity"].alias("humidity"),
-        ts.alias("timestamp"),
-        f["latitude"].alias("latitude"),
-        f["longitude"].alias("longitude"),
-        status.alias("status"),
+        F.col("_o.station_id").alias("station_id"),
+        F.col("_o.temperature").alias("temperature"),
+        F.col("_o.humidity").alias("humidity"),
+        F.col("_ts").alias("timestamp"),
+        F.col("_o.latitude").alias("latitude"),
+        F.col("_o.longitude").alias("longitude"),
+        "status",
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationpulse.functions.time import parse_instant
+from stationpulse.operators.evaluate import with_computed
 
 
 def parse_event_time(landed: DataFrame, column: str = "timestamp") -> DataFrame:
@@ -15,4 +16,5 @@ def parse_event_time(landed: DataFrame, column: str = "timestamp") -> DataFrame:
     repeated rows stay repeated.  Rows whose time is NULL, empty, junk or
     calendar-invalid are dropped without raising.
     """
-    return landed.withColumn(column, parse_instant(F.col(column))).where(F.col(column).isNotNull())
+    parsed = with_computed(landed, {column: parse_instant(F.col(column))})
+    return parsed.where(F.col(column).isNotNull())
