@@ -112,7 +112,61 @@ def sliding_baselines(obs: DataFrame, duration_seconds: int = SEVEN_DAYS,
 
 def sliding_baselines_from_panes(p: DataFrame, pane: int = ONE_HOUR, duration_seconds: int = SEVEN_DAYS,
                                  slide_seconds: int = ONE_HOUR) -> DataFrame:
-    """Expand pane sums (see :func:`panes`) into the sliding windows that contain them."""
+    """Turn pane sums (see :func:`panes`) into the sliding windows that contain them.
+
+    When the slide equals the pane, windows are differences of per-station
+    running sums over the panes: the window starting at pane ``s`` holds the
+    running sum at ``s + n - 1`` minus the one at ``s - 1`` (``n`` panes per
+    window).  Candidate starts are the union of ``[p - n + 1, p]`` over the
+    station's panes, built as merged runs, so the work is proportional to the
+    number of output windows, not to 168 copies of every pane.  The window
+    over a station holds one row per pane and per start, which grows with the
+    time span, not with the reading rate.
+    """
+    if slide_seconds != pane or duration_seconds % pane:
+        return _expanded_windows(p, pane, duration_seconds, slide_seconds)
+    n = duration_seconds // pane
+    idx = (F.unix_seconds(F.col("pane_start")) / F.lit(pane)).cast("long")
+    cols = ("t_sum", "t_n", "h_sum", "h_n")
+    base = p.select("station_id", idx.alias("i"), *cols)
+    by_station = Window.partitionBy("station_id").orderBy("i")
+    runs = base.select(
+        "station_id", "i",
+        F.coalesce((F.col("i") - F.lag("i").over(by_station)) > F.lit(n), F.lit(True)).alias("_new"),
+    ).withColumn("_run", F.sum(F.col("_new").cast("long")).over(by_station.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = (
+        runs.groupBy("station_id", "_run").agg((F.min("i") - F.lit(n - 1)).alias("lo"), F.max("i").alias("hi"))
+        .select("station_id", F.explode(F.sequence("lo", "hi")).alias("s"))
+    )
+    # Each start asks for the running sums at s + n - 1 (added) and s - 1 (subtracted).
+    asks = starts.select(
+        "station_id", "s",
+        F.explode(F.array(
+            F.struct((F.col("s") + F.lit(n - 1)).alias("i"), F.lit(1.0).alias("sign")),
+            F.struct((F.col("s") - F.lit(1)).alias("i"), F.lit(-1.0).alias("sign")),
+        )).alias("a"),
+    ).select("station_id", "s", F.col("a.i").alias("i"), F.col("a.sign").alias("sign"), F.lit(1).alias("_ask"))
+    events = base.withColumn("_ask", F.lit(0)).unionByName(asks, allowMissingColumns=True)
+    running = Window.partitionBy("station_id").orderBy("i", "_ask").rowsBetween(Window.unboundedPreceding, 0)
+    summed = events.select(
+        "station_id", "s", "sign", "_ask",
+        *[F.coalesce(F.sum(F.when(F.col("_ask") == 0, F.col(c))).over(running), F.lit(0)).alias(c) for c in cols],
+    ).where(F.col("_ask") == 1)
+    windows = summed.groupBy("station_id", "s").agg(
+        *[F.sum(F.col(c) * F.col("sign")).alias(c) for c in cols]
+    )
+    start = F.timestamp_seconds(F.col("s") * F.lit(pane))
+    return windows.select(
+        "station_id",
+        F.try_divide(F.col("t_sum"), F.col("t_n")).alias("avg_temperature_7d"),
+        F.try_divide(F.col("h_sum"), F.col("h_n")).alias("avg_humidity_7d"),
+        start.alias("window_start"),
+        (start + F.make_dt_interval(secs=F.lit(duration_seconds))).alias("window_end"),
+    ).select(*BASELINE_COLUMNS)
+
+
+def _expanded_windows(p: DataFrame, pane: int, duration_seconds: int, slide_seconds: int) -> DataFrame:
+    """General case: copy each pane into every window that contains it."""
     pane_s = F.unix_seconds(F.col("pane_start"))
     first = pane_s - F.pmod(pane_s, F.lit(slide_seconds))
     # Starts s = first - k*slide with s + duration >= pane_start + pane.
