@@ -1,21 +1,26 @@
 """Publishing and reading versioned result tables.
 
-A snapshot table is a folder of versions ``version=<n>/``.  A version is complete
-once its ``_SUCCESS`` marker exists (Spark's committer writes it last), so a
-reader that only takes the highest complete version never sees a partial
-snapshot.  An append table is a folder of ``batch=<n>/`` parts written the same
-way; rewriting a batch replaces only that batch.
+A snapshot table is a folder of versions ``version=<n>/`` and an append table a
+folder of micro-batches ``batch=<n>/``.  Every write goes to a new
+``attempt=<id>/`` folder inside them, so nothing is ever overwritten or
+deleted: a micro-batch replayed after a failure simply writes a newer attempt.
+An attempt is complete once its ``_SUCCESS`` marker exists (Spark's committer
+writes it last); readers take the newest complete attempt of each batch or
+version, so they never see a partial write and never count a retried batch
+twice.  Old versions are left for the storage's retention rules to expire.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^(version|batch)=(\d+)$")
+_PART = re.compile(r"^(version|batch)=(\d+)$")
+_ATTEMPT = re.compile(r"^attempt=")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -26,41 +31,42 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def complete_parts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(number, folder) of every complete version or batch under ``path``, sorted."""
+    """(number, folder) of the newest complete attempt of every version or batch, sorted."""
     fs, jpath, jvm = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     out = []
     for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        m = _VERSION.match(name)
+        m = _PART.match(status.getPath().getName())
         if not m or not status.isDirectory():
             continue
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if fs.exists(marker):
-            out.append((int(m.group(2)), status.getPath().toString()))
+        best = None
+        for attempt in fs.listStatus(status.getPath()):
+            if not attempt.isDirectory() or not _ATTEMPT.match(attempt.getPath().getName()):
+                continue
+            marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                stamp = fs.getFileStatus(marker).getModificationTime()
+                key = (stamp, attempt.getPath().getName())
+                if best is None or key > best[0]:
+                    best = (key, attempt.getPath().toString())
+        if best is not None:
+            out.append((int(m.group(2)), best[1]))
     return sorted(out)
 
 
-def publish_snapshot(df: DataFrame, path: str, version: int, keep: int = 3) -> None:
-    """Write ``df`` as version ``version`` of the snapshot table at ``path``.
+def _attempt(path: str, kind: str, number: int) -> str:
+    return os.path.join(path, f"{kind}={number}", f"attempt={uuid.uuid4().hex}")
 
-    Writing the same version again replaces it (a retried micro-batch), and older
-    complete versions beyond the last ``keep`` are removed.  Only folders this
-    writer created are removed.
-    """
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(os.path.join(path, f"version={version}"))
-    parts = complete_parts(spark, path)
-    if len(parts) > keep:
-        fs, _, jvm = _hadoop_fs(spark, path)
-        for _, folder in parts[:-keep]:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(folder), True)
+
+def publish_snapshot(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of the snapshot table at ``path``."""
+    df.write.mode("errorifexists").parquet(_attempt(path, "version", version))
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as ``batch=<batch_id>``; a retry replaces it."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+    """Write one micro-batch's rows as batch ``batch_id`` of the append table at ``path``."""
+    df.write.mode("errorifexists").parquet(_attempt(path, "batch", batch_id))
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,15 +5,16 @@ Every job takes a streaming DataFrame of landed rows (``batch_file``,
 :func:`stationpulse.sources.ndjson.read_observations`), an output folder and a
 checkpoint folder, and returns the started ``StreamingQuery``.
 
-Sinks are idempotent by micro-batch id: append tables write ``batch=<id>/`` and
-snapshot tables ``version=<id>/``, so a micro-batch replayed after a failure
-replaces exactly its own output, and readers only see parts whose ``_SUCCESS``
-marker exists.
+Sinks are keyed by micro-batch id: append tables write ``batch=<id>/`` and
+snapshot tables ``version=<id>/``, each write into a new attempt folder, so a
+micro-batch replayed after a failure supersedes exactly its own output and
+readers only see complete attempts (see :mod:`stationpulse.sources.results`).
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -361,9 +362,9 @@ def ingest_polls(polls: DataFrame, ids: DataFrame, landing: str, rejects: str, c
     """Run the ingest job continuously over a stream of poll responses.
 
     Each micro-batch lands its accepted observations under
-    ``landing/batch=<id>/`` (no folder for a batch with none) and its refused
-    polls under ``rejects/batch=<id>/``; a replayed batch replaces its own
-    files, so no poll is landed twice.  With ``accepted_log`` the accepted rows
+    ``landing/batch=<id>/attempt=<id>/`` (nothing for a batch with none) and its
+    refused polls under ``rejects/batch=<id>/``; a replayed batch lands a newer
+    attempt and readers take the newest complete one, so no poll counts twice.  With ``accepted_log`` the accepted rows
     are also kept with their poll id, for audits.  The configured id list is
     read once, when the job starts.
     """
@@ -376,8 +377,8 @@ def ingest_polls(polls: DataFrame, ids: DataFrame, landing: str, rejects: str, c
         try:
             accepted = ing.accepted_observations(classified)
             if not accepted.isEmpty():
-                (accepted.drop("poll_id").write.mode("overwrite").option("ignoreNullFields", "false")
-                 .json(os.path.join(landing, f"batch={batch_id}")))
+                (accepted.drop("poll_id").write.mode("errorifexists").option("ignoreNullFields", "false")
+                 .json(os.path.join(landing, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")))
             if accepted_log:
                 append_batch(accepted, accepted_log, batch_id)
             append_batch(ing.payload_rejects(classified), rejects, batch_id)

@@ -1,9 +1,10 @@
 """Versioned state tables for ``foreachBatch`` jobs.
 
-A job that keeps its own state writes it as ``<path>/version=<batch_id>``.  A
-micro-batch reads the newest complete version below its own id, so a retried
-batch recomputes from the same state and overwrites its own outputs: together
-with batch-id-keyed outputs this makes the job exactly-once on restart.
+A job that keeps its own state writes it as version ``batch_id`` of a snapshot
+table.  A micro-batch reads the newest complete version below its own id, so a
+retried batch recomputes from the same state and writes a newer attempt of its
+own outputs: together with batch-id-keyed outputs this makes the job
+exactly-once on restart.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ def read_state(spark: SparkSession, path: str, batch_id: int, schema: StructType
     return spark.read.schema(schema).parquet(parts[-1])
 
 
-def write_state(df: DataFrame, path: str, batch_id: int, keep: int = 2) -> None:
+def write_state(df: DataFrame, path: str, batch_id: int) -> None:
     from stationpulse.sources.results import publish_snapshot
 
-    publish_snapshot(df, path, batch_id, keep=keep)
+    publish_snapshot(df, path, batch_id)
 
 
 def state_path(checkpoint: str, name: str) -> str:

@@ -219,3 +219,17 @@ def test_ndjson_round_trip_keeps_nulls_and_text(spark, tmp_path):
     write_observations(df, str(tmp_path / "land"))
     back = spark.read.schema(OBSERVATION_FIELDS).json(str(tmp_path / "land"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_retried_batch_counts_once_and_partial_attempts_are_ignored(spark, tmp_path):
+    from stationpulse.sources.results import append_batch, publish_snapshot, read_appended, read_snapshot
+    df = spark.createDataFrame([(1,)], "x int")
+    table = str(tmp_path / "t")
+    append_batch(df, table, 0)
+    append_batch(df, table, 0)
+    append_batch(df, table, 1)
+    assert read_appended(spark, table, df.schema).count() == 2
+    snap = str(tmp_path / "s")
+    publish_snapshot(df, snap, 3)
+    (tmp_path / "s" / "version=4" / "attempt=unfinished").mkdir(parents=True)
+    assert read_snapshot(spark, snap, df.schema).count() == 1
