@@ -114,52 +114,54 @@ def sliding_baselines_from_panes(p: DataFrame, pane: int = ONE_HOUR, duration_se
                                  slide_seconds: int = ONE_HOUR) -> DataFrame:
     """Turn pane sums (see :func:`panes`) into the sliding windows that contain them.
 
-    When the slide equals the pane, windows are differences of per-station
+    When the slide equals the pane, each window is a difference of per-station
     running sums over the panes: the window starting at pane ``s`` holds the
-    running sum at ``s + n - 1`` minus the one at ``s - 1`` (``n`` panes per
-    window).  Candidate starts are the union of ``[p - n + 1, p]`` over the
-    station's panes, built as merged runs, so the work is proportional to the
-    number of output windows, not to 168 copies of every pane.  The window
-    over a station holds one row per pane and per start, which grows with the
-    time span, not with the reading rate.
+    running sum through pane ``s + n - 1`` minus the running sum before ``s``
+    (``n`` panes per window).  Every pane "owns" the window starts between the
+    previous pane and itself (at most ``n`` back), so the starts are generated
+    once each and the work is proportional to the number of output windows,
+    not to ``n`` copies of every pane.  Both windows run over one station's
+    panes (its station-hours), which grow with the time span, not with the
+    reading rate; the second reuses the first one's partitioning.
     """
     if slide_seconds != pane or duration_seconds % pane:
         return _expanded_windows(p, pane, duration_seconds, slide_seconds)
     n = duration_seconds // pane
-    idx = (F.unix_seconds(F.col("pane_start")) / F.lit(pane)).cast("long")
     cols = ("t_sum", "t_n", "h_sum", "h_n")
+    idx = (F.unix_seconds(F.col("pane_start")) / F.lit(pane)).cast("long")
     base = p.select("station_id", idx.alias("i"), *cols)
     by_station = Window.partitionBy("station_id").orderBy("i")
-    runs = base.select(
-        "station_id", "i",
-        F.coalesce((F.col("i") - F.lag("i").over(by_station)) > F.lit(n), F.lit(True)).alias("_new"),
-    ).withColumn("_run", F.sum(F.col("_new").cast("long")).over(by_station.rowsBetween(Window.unboundedPreceding, 0)))
-    starts = (
-        runs.groupBy("station_id", "_run").agg((F.min("i") - F.lit(n - 1)).alias("lo"), F.max("i").alias("hi"))
-        .select("station_id", F.explode(F.sequence("lo", "hi")).alias("s"))
+    before = by_station.rowsBetween(Window.unboundedPreceding, -1)
+    b1 = base.select(
+        "station_id", "i", *cols,
+        F.lag("i").over(by_station).alias("_prev"),
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in cols],
     )
-    # Each start asks for the running sums at s + n - 1 (added) and s - 1 (subtracted).
-    asks = starts.select(
-        "station_id", "s",
-        F.explode(F.array(
-            F.struct((F.col("s") + F.lit(n - 1)).alias("i"), F.lit(1.0).alias("sign")),
-            F.struct((F.col("s") - F.lit(1)).alias("i"), F.lit(-1.0).alias("sign")),
-        )).alias("a"),
-    ).select("station_id", "s", F.col("a.i").alias("i"), F.col("a.sign").alias("sign"), F.lit(1).alias("_ask"))
-    events = base.withColumn("_ask", F.lit(0)).unionByName(asks, allowMissingColumns=True)
-    running = Window.partitionBy("station_id").orderBy("i", "_ask").rowsBetween(Window.unboundedPreceding, 0)
-    summed = events.select(
-        "station_id", "s", "sign", "_ask",
-        *[F.coalesce(F.sum(F.when(F.col("_ask") == 0, F.col(c))).over(running), F.lit(0)).alias(c) for c in cols],
-    ).where(F.col("_ask") == 1)
-    windows = summed.groupBy("station_id", "s").agg(
-        *[F.sum(F.col(c) * F.col("sign")).alias(c) for c in cols]
+    first_owned = F.greatest(F.col("i") - F.lit(n - 1), F.coalesce(F.col("_prev") + 1, F.col("i") - F.lit(n - 1)))
+
+    def event(pos, kind, start, adds, subs):
+        return F.struct(
+            pos.alias("pos"), F.lit(kind).alias("kind"), start.alias("s"),
+            *[a.alias(f"add_{c}") for a, c in zip(adds, cols)],
+            *[x.alias(f"sub_{c}") for x, c in zip(subs, cols)],
+        )
+
+    null_d, null_l = F.lit(None).cast("double"), F.lit(None).cast("long")
+    nulls = [null_d, null_l, null_d, null_l]
+    pane_event = event(F.col("i"), 0, null_l, [F.col(c) for c in cols], nulls)
+    asks = F.transform(
+        F.sequence(first_owned, F.col("i")),
+        lambda st: event(st + F.lit(n - 1), 1, st, nulls, [F.col(f"_before_{c}") for c in cols]),
     )
+    events = b1.select("station_id", F.explode(F.concat(F.array(pane_event), asks)).alias("e")).select("station_id", "e.*")
+    running = Window.partitionBy("station_id").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    through = {c: F.coalesce(F.sum(f"add_{c}").over(running), F.lit(0)) - F.col(f"sub_{c}") for c in cols}
+    windows = events.select("station_id", "s", "kind", *[v.alias(c) for c, v in through.items()]).where(F.col("kind") == 1)
     start = F.timestamp_seconds(F.col("s") * F.lit(pane))
     return windows.select(
         "station_id",
-        F.try_divide(F.col("t_sum"), F.col("t_n")).alias("avg_temperature_7d"),
-        F.try_divide(F.col("h_sum"), F.col("h_n")).alias("avg_humidity_7d"),
+        F.try_divide(F.col("t_sum"), F.col("t_n").cast("double")).alias("avg_temperature_7d"),
+        F.try_divide(F.col("h_sum"), F.col("h_n").cast("double")).alias("avg_humidity_7d"),
         start.alias("window_start"),
         (start + F.make_dt_interval(secs=F.lit(duration_seconds))).alias("window_end"),
     ).select(*BASELINE_COLUMNS)
