@@ -16,11 +16,13 @@ def write_observations(obs: DataFrame, path: str, group_by: str | None = None) -
     Every one of the six fields is written, NULL as ``null``.  Each call adds one
     new file set and never rewrites earlier files (append mode); an empty input
     writes no data file.  With ``group_by`` the rows of each value (such as a
-    landed batch) are clustered into the same file and written contiguously.
+    landed batch) are written contiguously within each task's file.  Rows are
+    not shuffled to gather a value into one file, so a very large batch is
+    still written by many tasks.
     """
     out = obs
     if group_by:
-        out = out.repartition(F.col(group_by)).sortWithinPartitions(group_by)
+        out = out.sortWithinPartitions(group_by)
     out = out.select(*OBSERVATION_NAMES)
     (
         out.write.mode("append")
