@@ -16,7 +16,7 @@ from stationpulse.config import work_dir
 from stationpulse.operators import alerts as al
 from stationpulse.operators import ingest as ing
 from stationpulse.operators.observations import parse_event_time
-from stationpulse.schema import OBSERVATION_FIELDS
+from stationpulse.schema import ACCEPTED_POLLS, OBSERVATION_FIELDS
 from stationpulse.sources import ndjson, tables
 
 INGEST_LIST = "default"
@@ -44,33 +44,38 @@ def poll_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     return ing.poll_failure_rates(ing.classify_polls(tables.raw_polls(spark, folder)))
 
 
-def run_ingest(polls: DataFrame, ids: DataFrame, landing_path: str, rejects_path: str) -> DataFrame:
+def run_ingest(polls: DataFrame, ids: DataFrame, landing_path: str, rejects_path: str,
+               accepted_path: str | None = None) -> None:
     """The ingest job over one batch of poll responses.
 
     Selects the configured stations, validates each body once, lands accepted
     observations as NDJSON under ``landing_path`` (nothing is written when none
     is accepted) and appends the refused polls with their reason to
-    ``rejects_path``.  Returns the accepted rows.  The classified batch is
-    persisted so both outputs come from one pass over the bodies; a lost
-    executor only recomputes its own partitions.
+    ``rejects_path``; with ``accepted_path`` the accepted rows are also kept
+    with their poll id.  The classified batch (without bodies) is persisted so
+    every output comes from one pass over the bodies; a lost executor only
+    recomputes its own partitions.
     """
     classified = ing.classify_polls(ing.select_stations(polls, ids)).drop("payload")
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = ing.accepted_observations(classified)
-        ndjson.write_observations(accepted, landing_path)
+        if not accepted.isEmpty():
+            ndjson.write_observations(accepted, landing_path)
+        if accepted_path:
+            accepted.write.mode("append").parquet(accepted_path)
         ing.payload_rejects(classified).write.mode("append").parquet(rejects_path)
     finally:
         classified.unpersist()
-    return accepted
 
 
 def ingest_station_observations(spark: SparkSession, folder: str, list_name: str = INGEST_LIST) -> DataFrame:
+    """Run the ingest job for one list and return the accepted rows as landed."""
     out = work_dir(spark, "ingest")
     ids = ing.station_list(tables.station_lists(spark, folder), list_name)
-    run_ingest(tables.raw_polls(spark, folder), ids, os.path.join(out, "landed"), os.path.join(out, "rejects"))
-    polls = tables.raw_polls(spark, folder)
-    return ing.accepted_observations(ing.classify_polls(ing.select_stations(polls, ids)))
+    accepted = os.path.join(out, "accepted")
+    run_ingest(tables.raw_polls(spark, folder), ids, os.path.join(out, "landed"), os.path.join(out, "rejects"), accepted)
+    return spark.read.schema(ACCEPTED_POLLS).parquet(accepted)
 
 
 def alerts_from_polls(spark: SparkSession, folder: str, list_name: str = INGEST_LIST) -> DataFrame:

@@ -107,3 +107,9 @@ ENRICHED_COLUMNS = CRITICAL_COLUMNS + [
     "temp_vs_7d",
     "humidity_vs_7d",
 ]
+
+# Accepted poll responses: the six observation fields with the poll they came from.
+ACCEPTED_POLLS = StructType(
+    [StructField("poll_id", LongType())]
+    + [StructField(f.name, f.dataType) for f in OBSERVATION_FIELDS.fields]
+)

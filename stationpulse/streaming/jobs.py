@@ -33,7 +33,7 @@ from stationpulse.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, hour
 from stationpulse.operators import aggregates as agg
 from stationpulse.operators import alerts as al
 from stationpulse.operators.observations import parse_event_time
-from stationpulse.schema import AVERAGE_COLUMNS, BASELINE_COLUMNS, ENRICHED_COLUMNS, OBSERVATIONS
+from stationpulse.schema import ACCEPTED_POLLS, AVERAGE_COLUMNS, BASELINE_COLUMNS, ENRICHED_COLUMNS, OBSERVATIONS
 from stationpulse.sources.results import append_batch, publish_snapshot
 from stationpulse.streaming.state import read_state, state_path, write_state
 
@@ -349,12 +349,7 @@ def alert_enrichment(landed: DataFrame, output: str, checkpoint: str, trigger: d
     return _start(parse_event_time(landed), "AlertEnrichment", "append", sink, checkpoint, trigger)
 
 
-ACCEPTED_SCHEMA = StructType([
-    StructField("poll_id", LongType()), StructField("station_id", StringType()),
-    StructField("temperature", DoubleType()), StructField("humidity", DoubleType()),
-    StructField("timestamp", StringType()), StructField("latitude", DoubleType()),
-    StructField("longitude", DoubleType()),
-])
+ACCEPTED_SCHEMA = ACCEPTED_POLLS
 
 
 def ingest_polls(polls: DataFrame, ids: DataFrame, landing: str, rejects: str, checkpoint: str,
