@@ -35,6 +35,11 @@ def epoch_micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def plus_seconds(ts: Column, seconds: int) -> Column:
+    """``ts`` moved by an exact number of seconds (no calendar or zone rules)."""
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(int(seconds) * MICROS_PER_SECOND))
+
+
 def floor_instant(ts: Column, micros: int) -> Column:
     """Start of the epoch-aligned bucket of ``micros`` that holds ``ts``."""
     m = F.unix_micros(ts)

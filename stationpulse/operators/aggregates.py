@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stationpulse.config import DEFAULT_THRESHOLDS, Thresholds
 from stationpulse.functions.alerts import out_of_humidity_band
-from stationpulse.functions.time import MICROS_PER_SECOND, floor_instant
+from stationpulse.functions.time import MICROS_PER_SECOND, floor_instant, plus_seconds
 from stationpulse.schema import AVERAGE_COLUMNS, BASELINE_COLUMNS, HUMIDITY_COLUMNS
 
 SEVEN_DAYS = 7 * 24 * 3600
@@ -163,7 +163,7 @@ def sliding_baselines_from_panes(p: DataFrame, pane: int = ONE_HOUR, duration_se
         F.try_divide(F.col("t_sum"), F.col("t_n").cast("double")).alias("avg_temperature_7d"),
         F.try_divide(F.col("h_sum"), F.col("h_n").cast("double")).alias("avg_humidity_7d"),
         start.alias("window_start"),
-        (start + F.make_dt_interval(secs=F.lit(duration_seconds))).alias("window_end"),
+        plus_seconds(start, duration_seconds).alias("window_end"),
     ).select(*BASELINE_COLUMNS)
 
 
@@ -190,7 +190,7 @@ def _expanded_windows(p: DataFrame, pane: int, duration_seconds: int, slide_seco
             "station_id",
             *_means(F.col("t_sum"), F.col("t_n"), F.col("h_sum"), F.col("h_n")),
             "window_start",
-            (F.col("window_start") + F.make_dt_interval(secs=F.lit(duration_seconds))).alias("window_end"),
+            plus_seconds(F.col("window_start"), duration_seconds).alias("window_end"),
         )
         .select(*BASELINE_COLUMNS)
     )
@@ -212,7 +212,7 @@ def latest_baselines(obs: DataFrame, duration_seconds: int = SEVEN_DAYS) -> Data
             "station_id",
             *_means(F.col("t_sum"), F.col("t_n"), F.col("h_sum"), F.col("h_n")),
             F.col("pane_start").alias("window_start"),
-            (F.col("pane_start") + F.make_dt_interval(secs=F.lit(duration_seconds))).alias("window_end"),
+            plus_seconds(F.col("pane_start"), duration_seconds).alias("window_end"),
         )
     )
 
@@ -226,7 +226,7 @@ def trailing_baselines(obs: DataFrame, duration_seconds: int = SEVEN_DAYS) -> Da
     p = panes(obs, ONE_HOUR)
     station = Window.partitionBy("station_id")
     span = duration_seconds - ONE_HOUR
-    start = F.max("pane_start").over(station) - F.make_dt_interval(secs=F.lit(span))
+    start = plus_seconds(F.max("pane_start").over(station), -span)
     return (
         p.withColumn("window_start", start)
         .where(F.col("pane_start") >= F.col("window_start"))
@@ -237,6 +237,6 @@ def trailing_baselines(obs: DataFrame, duration_seconds: int = SEVEN_DAYS) -> Da
             "station_id",
             *_means(F.col("t_sum"), F.col("t_n"), F.col("h_sum"), F.col("h_n")),
             "window_start",
-            (F.col("window_start") + F.make_dt_interval(secs=F.lit(duration_seconds))).alias("window_end"),
+            plus_seconds(F.col("window_start"), duration_seconds).alias("window_end"),
         )
     )

@@ -141,8 +141,12 @@ CLUSTER_FEATURES = ["mean_temperature", "sd_temperature", "mean_humidity", "sd_h
 
 
 def climate_clusters(obs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Group stations into ``k`` climate types by k-means on standardised profiles."""
-    profiles = station_profiles(obs)
+    """Group stations into ``k`` climate types by k-means on standardised profiles.
+
+    Profiles (one row per station) are laid out by a fixed hash partitioning and
+    sorted, so the seeded initialisation, and the clusters, repeat run to run.
+    """
+    profiles = station_profiles(obs).repartition(8, "station_id").sortWithinPartitions("station_id")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

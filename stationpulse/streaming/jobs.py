@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 )
 
 from stationpulse.config import DEFAULT_THRESHOLDS, Thresholds
-from stationpulse.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, hour_start
+from stationpulse.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, plus_seconds
 from stationpulse.operators import aggregates as agg
 from stationpulse.operators import alerts as al
 from stationpulse.operators.observations import parse_event_time
@@ -224,7 +224,7 @@ def minute_averages_watermarked(landed: DataFrame, output: str, checkpoint: str,
             "station_id", F.col("lat.v").alias("latitude"), F.col("lon.v").alias("longitude"),
             F.try_divide(F.col("t_sum"), F.col("t_n").cast("double")).alias("avg_temperature"),
             F.try_divide(F.col("h_sum"), F.col("h_n").cast("double")).alias("avg_humidity"),
-            "window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
+            "window_start", plus_seconds(F.col("window_start"), 60).alias("window_end"),
         )
         append_batch(finished, output, batch_id)
         write_state(merged.where(~F.col("_final")).drop("_final"), open_path, batch_id)
