@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time with seconds, an optional fraction and an optional zone.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -27,7 +26,10 @@ def parse_instant(text: Column) -> Column:
     result never depends on the session zone.  Calendar-invalid values such as
     February 30 or hour 24 give NULL; nothing raises under ANSI mode.
     """
-    zoned = F.when(text.rlike(ZONE_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    # Once the pattern matched, a zone is a final 'Z' or a sign six characters
+    # from the end (fraction digits are never signs), so no second regex is needed.
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 
