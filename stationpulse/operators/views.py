@@ -93,25 +93,42 @@ def metric_cards(extremes: DataFrame, alert_count: DataFrame) -> DataFrame:
     ).withColumn("active_alerts", alert_count.select("active_alerts").scalar())
 
 
-def alert_feed(enriched: DataFrame) -> DataFrame:
-    return enriched.orderBy(
+def _ordered(df: DataFrame, order: list, limit: int | None) -> DataFrame:
+    """A distributed sort, or a top-k (no full sort) when ``limit`` is given."""
+    out = df.orderBy(*order)
+    return out.limit(limit) if limit is not None else out
+
+
+def alert_feed(enriched: DataFrame, limit: int | None = None) -> DataFrame:
+    """Enriched alerts, newest first (then station, hotter, more humid)."""
+    return _ordered(enriched, [
         F.col("timestamp").desc_nulls_last(),
         F.col("station_id").asc_nulls_last(),
         F.col("temperature").desc_nulls_last(),
         F.col("humidity").desc_nulls_last(),
-    )
+    ], limit)
+
 
+def averages_feed(avg: DataFrame, limit: int | None = None) -> DataFrame:
+    return _ordered(avg, [F.col("window_start").desc_nulls_last(), F.col("station_id").asc_nulls_last()], limit)
 
-def averages_feed(avg: DataFrame) -> DataFrame:
-    return avg.orderBy(F.col("window_start").desc_nulls_last(), F.col("station_id").asc_nulls_last())
 
+def humidity_ranking(humidity: DataFrame, limit: int | None = None) -> DataFrame:
+    """Stations by out-of-band count ascending, so the worst station comes last."""
+    return _ordered(humidity, [F.col("critical_readings").asc_nulls_last(), F.col("station_id").asc_nulls_last()], limit)
 
-def humidity_ranking(humidity: DataFrame) -> DataFrame:
-    return humidity.orderBy(F.col("critical_readings").asc_nulls_last(), F.col("station_id").asc_nulls_last())
 
+def baseline_feed(latest: DataFrame, limit: int | None = None) -> DataFrame:
+    return _ordered(latest, [F.col("window_start").desc_nulls_last(), F.col("station_id").asc_nulls_last()], limit)
 
-def baseline_feed(latest: DataFrame) -> DataFrame:
-    return latest.orderBy(F.col("window_start").desc_nulls_last(), F.col("station_id").asc_nulls_last())
+
+def with_local_time(df: DataFrame, columns: list[str], tz: str = "UTC") -> DataFrame:
+    """Add ``<c>_local``, the wall-clock time in zone ``tz``, for each listed column present.
+
+    Columns that are absent are skipped, so one call serves several tables.
+    """
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({f"{c}_local": local_wall_clock(F.col(c), tz) for c in present})
 
 
 def alert_timeline(critical: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -124,13 +141,8 @@ def alert_timeline(critical: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def local_time_averages(avg: DataFrame, tz: str = "UTC") -> DataFrame:
-    return avg.select(
-        "station_id",
-        "avg_temperature",
-        "avg_humidity",
-        "window_start",
-        local_wall_clock(F.col("window_start"), tz).alias("window_start_local"),
-        local_wall_clock(F.col("window_end"), tz).alias("window_end_local"),
+    return with_local_time(avg, ["window_start", "window_end"], tz).select(
+        "station_id", "avg_temperature", "avg_humidity", "window_start", "window_start_local", "window_end_local",
     )
 
 

@@ -233,3 +233,16 @@ def test_retried_batch_counts_once_and_partial_attempts_are_ignored(spark, tmp_p
     publish_snapshot(df, snap, 3)
     (tmp_path / "s" / "version=4" / "attempt=unfinished").mkdir(parents=True)
     assert read_snapshot(spark, snap, df.schema).count() == 1
+
+
+def test_feed_limit_is_a_prefix_of_the_full_order(obs):
+    avg = agg.window_averages(obs)
+    full = [tuple(r) for r in vw.averages_feed(avg).collect()]
+    assert [tuple(r) for r in vw.averages_feed(avg, limit=3).collect()] == full[:3]
+
+
+def test_with_local_time_skips_absent_columns(obs):
+    out = vw.with_local_time(agg.window_averages(obs), ["window_start", "no_such_column"], "America/Chicago")
+    assert "window_start_local" in out.columns and "no_such_column_local" not in out.columns
+    r = out.where(F.col("station_id") == "A").orderBy("window_start").first()
+    assert r["window_start_local"] == dt.datetime(2024, 7, 1, 7, 0)
