@@ -201,3 +201,33 @@ def landing_throughput(readings: DataFrame) -> DataFrame:
             F.max(seconds_between(F.col("landed_at"), F.col("_ts"))).alias("max_event_lag_seconds"),
         )
     )
+
+
+def humidity_band_episodes(obs: DataFrame, low: float = 45.0, high: float = 75.0) -> DataFrame:
+    """Runs of consecutive out-of-band humidity instants per station.
+
+    Each station's distinct instants with a humidity value (the mean of their
+    non-NULL values) are classed 'dry' (below ``low``), 'humid' (above
+    ``high``) or in band; an episode is a maximal run of consecutive instants
+    on the same side, so an in-band instant or a change of side ends it.
+    """
+    h = F.col("humidity")
+    points = obs.where(h.isNotNull()).groupBy("station_id", "timestamp").agg(F.avg(h).alias("humidity"))
+    side = F.when(F.col("humidity") < F.lit(low), F.lit("dry")).when(F.col("humidity") > F.lit(high), F.lit("humid")).otherwise(F.lit("ok"))
+    paired = with_previous(points.withColumn("side", side), ["station_id"], "timestamp", ["side"])
+    starts = paired.withColumn("_start", ~F.col("side").eqNullSafe(F.col("prev_side")))
+    runs = with_run_start(starts, ["station_id"], "timestamp", "_start")
+    return (
+        runs.where(F.col("side") != "ok")
+        .groupBy("station_id", "side", "run_start")
+        .agg(
+            F.max("timestamp").alias("episode_end"),
+            F.count(F.lit(1)).alias("readings"),
+            F.min("humidity").alias("_low"),
+            F.max("humidity").alias("_high"),
+        )
+        .select(
+            "station_id", "side", F.col("run_start").alias("episode_start"), "episode_end", "readings",
+            F.when(F.col("side") == "dry", F.col("_low")).otherwise(F.col("_high")).alias("extreme_humidity"),
+        )
+    )

@@ -88,3 +88,7 @@ def station_activity_span(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_throughput(spark: SparkSession, folder: str) -> DataFrame:
     return q.landing_throughput(tables.readings(spark, folder))
+
+
+def humidity_band_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return q.humidity_band_episodes(_obs(spark, folder))
