@@ -170,17 +170,20 @@ def humidity_features(obs: DataFrame, known: DataFrame) -> DataFrame:
     ts = F.col("timestamp")
     hour = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("long")
     rows = obs.withColumn("_hour", hour).withColumn("_hod", utc_hour_of_day(ts))
-    k = known.withColumn("_hour", hour).withColumn("_hod", utc_hour_of_day(ts))
-    station = k.groupBy("station_id").agg(F.avg("humidity").alias("station_humidity"))
-    station_hour = k.groupBy("station_id", "_hod").agg(F.avg("humidity").alias("station_hour_humidity"))
-    pane = k.groupBy("station_id", "_hour").agg(F.sum("humidity").alias("_ps"), F.count(F.lit(1)).alias("_pn"))
+    # One aggregation of the known readings per station-hour; the station and
+    # hour-of-day profiles and the overall mean are rolled up from it.
+    pane = known.groupBy("station_id", hour.alias("_hour")).agg(
+        F.sum("humidity").alias("_ps"), F.count(F.lit(1)).alias("_pn"))
+    station = pane.groupBy("station_id").agg((F.sum("_ps") / F.sum("_pn")).alias("station_humidity"))
+    station_hour = pane.groupBy("station_id", F.pmod(F.col("_hour"), F.lit(24)).cast("int").alias("_hod")).agg(
+        (F.sum("_ps") / F.sum("_pn")).alias("station_hour_humidity"))
+    global_mean = pane.agg(F.sum("_ps") / F.sum("_pn")).scalar()
     own = F.when(F.col("_known"), F.col("humidity"))
     f = (rows.join(station, "station_id", "left").join(station_hour, ["station_id", "_hod"], "left")
          .join(pane, ["station_id", "_hour"], "left"))
     others_n = F.coalesce(F.col("_pn"), F.lit(0)) - F.when(F.col("_known"), 1).otherwise(0)
     others_s = F.coalesce(F.col("_ps"), F.lit(0.0)) - F.coalesce(own, F.lit(0.0))
     s, c = _cyclic(F.col("_hod"))
-    global_mean = known.agg(F.avg("humidity")).scalar()
     f = f.withColumns({"hod_sin": s, "hod_cos": c})
     f = f.withColumn("station_humidity", F.coalesce(F.col("station_humidity"), global_mean))
     f = f.withColumn("station_hour_humidity", F.coalesce(F.col("station_hour_humidity"), F.col("station_humidity")))
