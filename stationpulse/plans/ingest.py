@@ -23,23 +23,28 @@ WATCH_LIST = "heat_watch"
 
 
 def configured_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean station ids of every configured list, with their first position."""
     return ing.configured_stations(tables.station_lists(spark, folder))
 
 
 def select_station_polls(spark: SparkSession, folder: str, list_name: str = WATCH_LIST) -> DataFrame:
+    """Poll responses of the stations configured in one list."""
     ids = ing.station_list(tables.station_lists(spark, folder), list_name)
     return ing.select_stations(tables.raw_polls(spark, folder), ids)
 
 
 def flatten_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation fields of every successful GeoJSON response, unjudged."""
     return ing.flatten_payloads(tables.raw_polls(spark, folder))
 
 
 def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every poll response the ingest job refuses, with the first reason."""
     return ing.payload_rejects(ing.classify_polls(tables.raw_polls(spark, folder)))
 
 
 def poll_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: polls, fetch failures, refusals and the failure rate."""
     return ing.poll_failure_rates(ing.classify_polls(tables.raw_polls(spark, folder)))
 
 
@@ -89,10 +94,12 @@ def alerts_from_polls(spark: SparkSession, folder: str, list_name: str = INGEST_
 
 
 def read_landed_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed NDJSON lines read with the fixed schema; unusable lines dropped."""
     return ing.read_landed_observations(tables.landed_lines(spark, folder))
 
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: lines, blank, malformed, bad-time and kept lines."""
     return ing.landing_file_audit(tables.landed_lines(spark, folder))
 
 

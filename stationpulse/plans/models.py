@@ -14,16 +14,20 @@ def _obs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_hour_temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's forecast mean temperature for the next hour."""
     return md.next_hour_forecast(_obs(spark, folder))
 
 
 def station_climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations grouped into climate types by k-means."""
     return md.climate_clusters(_obs(spark, folder))
 
 
 def humidity_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing humidity values estimated by a trained model."""
     return md.humidity_gap_fill(_obs(spark, folder))
 
 
 def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading scored against its station's hour-of-day profile."""
     return md.anomaly_scores(_obs(spark, folder))
