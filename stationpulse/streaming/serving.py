@@ -49,6 +49,27 @@ def published_results(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     }
 
 
+def published_summary(spark: SparkSession, output: str) -> DataFrame:
+    """One row per streaming job: its newest complete version (or batch count for the
+    append table) and the number of rows a reader sees there."""
+    from pyspark.sql import functions as F
+
+    from stationpulse.sources.results import complete_parts
+
+    results = published_results(spark, output)
+    parts = []
+    for name, df in results.items():
+        done = complete_parts(spark, os.path.join(output, name))
+        version = done[-1][0] if done else None
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), F.lit(version).cast("long").alias("latest_version"),
+            F.lit(len(done)).cast("long").alias("complete_parts"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def freshest_baselines(baselines: DataFrame) -> DataFrame:
     """Each station's baseline row with the latest window start."""
     w = Window.partitionBy("station_id").orderBy(F.col("window_start").desc())
