@@ -6,12 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, DoubleType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from stationpulse.operators import alerts as al
 from stationpulse.operators import baselines as bl
 from stationpulse.operators import views as vw
-from stationpulse.sources.results import read_appended, read_snapshot
+from stationpulse.sources.results import complete_parts, read_appended, read_snapshot
 
 _T = TimestampType()
 CRITICAL_SCHEMA = StructType([
@@ -52,10 +52,6 @@ def published_results(spark: SparkSession, output: str) -> dict[str, DataFrame]:
 def published_summary(spark: SparkSession, output: str) -> DataFrame:
     """One row per streaming job: its newest complete version (or batch count for the
     append table) and the number of rows a reader sees there."""
-    from pyspark.sql import functions as F
-
-    from stationpulse.sources.results import complete_parts
-
     results = published_results(spark, output)
     parts = []
     for name, df in results.items():
