@@ -55,6 +55,11 @@ def complete_parts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
+def has_complete(spark: SparkSession, path: str, number: int) -> bool:
+    """Whether batch or version ``number`` under ``path`` already has a complete attempt."""
+    return any(n == number for n, _ in complete_parts(spark, path))
+
+
 def _attempt(path: str, kind: str, number: int) -> str:
     return os.path.join(path, f"{kind}={number}", f"attempt={uuid.uuid4().hex}")
 

@@ -34,7 +34,7 @@ from stationpulse.operators import aggregates as agg
 from stationpulse.operators import alerts as al
 from stationpulse.operators.observations import parse_event_time
 from stationpulse.schema import ACCEPTED_POLLS, AVERAGE_COLUMNS, BASELINE_COLUMNS, ENRICHED_COLUMNS, OBSERVATIONS
-from stationpulse.sources.results import append_batch, publish_snapshot
+from stationpulse.sources.results import append_batch, has_complete, publish_snapshot
 from stationpulse.streaming.state import read_state, state_path, write_state
 
 QUERY_NAMES = {
@@ -358,8 +358,10 @@ def ingest_polls(polls: DataFrame, ids: DataFrame, landing: str, rejects: str, c
 
     Each micro-batch lands its accepted observations under
     ``landing/batch=<id>/attempt=<id>/`` (nothing for a batch with none) and its
-    refused polls under ``rejects/batch=<id>/``; a replayed batch lands a newer
-    attempt and readers take the newest complete one, so no poll counts twice.  With ``accepted_log`` the accepted rows
+    refused polls under ``rejects/batch=<id>/``.  A replayed batch lands nothing
+    if its observations already landed completely (downstream file streams
+    read every landed file), and its reject and audit rows go to a newer
+    attempt that readers prefer, so no poll counts twice.  With ``accepted_log`` the accepted rows
     are also kept with their poll id, for audits.  The configured id list is
     read once, when the job starts.
     """
@@ -371,7 +373,9 @@ def ingest_polls(polls: DataFrame, ids: DataFrame, landing: str, rejects: str, c
         classified = ing.classify_polls(ing.select_stations(batch, ids)).drop("payload").cache()
         try:
             accepted = ing.accepted_observations(classified)
-            if not accepted.isEmpty():
+            # Landed files are read by other streams, which see every file: a
+            # replayed batch that already landed completely is not landed again.
+            if not has_complete(batch.sparkSession, landing, batch_id) and not accepted.isEmpty():
                 (accepted.drop("poll_id").write.mode("errorifexists").option("ignoreNullFields", "false")
                  .json(os.path.join(landing, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")))
             if accepted_log:

@@ -1,6 +1,7 @@
 """Operators on small rows built here, including odd ones (NULLs, edges, repeats)."""
 
 import datetime as dt
+import os
 import math
 
 import pytest
@@ -246,3 +247,24 @@ def test_with_local_time_skips_absent_columns(obs):
     assert "window_start_local" in out.columns and "no_such_column_local" not in out.columns
     r = out.where(F.col("station_id") == "A").orderBy("window_start").first()
     assert r["window_start_local"] == dt.datetime(2024, 7, 1, 7, 0)
+
+
+def test_replayed_ingest_batch_lands_once(spark, tmp_path):
+    from stationpulse.sources.results import complete_parts
+    from stationpulse.streaming import jobs
+    polls = spark.createDataFrame(
+        [(1, "KXYZ", dt.datetime(2024, 7, 1), 200, GOOD)],
+        "poll_id long, station_id string, polled_at timestamp, http_status int, payload string")
+    ids = spark.createDataFrame([("KXYZ",)], "station_id string")
+    src = tmp_path / "polls"
+    polls.write.parquet(str(src))
+    landing, ck = str(tmp_path / "landing"), str(tmp_path / "ck")
+    stream = spark.readStream.schema(polls.schema).parquet(str(src))
+    jobs.ingest_polls(stream, ids, landing, str(tmp_path / "rejects"), ck, {"availableNow": True}).awaitTermination()
+    # Replay batch 0 as a restarted job would after losing its commit.
+    import shutil
+    shutil.rmtree(os.path.join(ck, "commits"))
+    stream = spark.readStream.schema(polls.schema).parquet(str(src))
+    jobs.ingest_polls(stream, ids, landing, str(tmp_path / "rejects"), ck, {"availableNow": True}).awaitTermination()
+    assert len(complete_parts(spark, landing)) == 1
+    assert spark.read.schema(OBSERVATION_FIELDS).option("recursiveFileLookup", "true").json(landing).count() == 1
