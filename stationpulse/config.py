@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -67,44 +65,29 @@ EARTH_RADIUS_KM = 6371.0
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-_LOCAL_BASE: dict[int, str] = {}
-
-
 def _base_dir(spark: SparkSession) -> str:
-    """The shared checkpoint location, or a private one when none is configured."""
+    """The shared checkpoint location, or a folder of the warehouse when none is configured."""
     base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if base:
         return base
-    key = id(spark)
-    if key not in _LOCAL_BASE:
-        _LOCAL_BASE[key] = tempfile.mkdtemp(prefix="stationpulse-")
-        try:
-            spark.conf.set(CHECKPOINT_DIR_KEY, _LOCAL_BASE[key])
-        except Exception:  # core settings may be read-only at runtime
-            pass
-    return _LOCAL_BASE[key]
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the cluster's shared checkpoint location.
 
-    The location comes from the session setting ``spark.checkpoint.dir``.  When
-    it is unset (local runs and tests) a private temporary folder is used.  The
-    location is also registered as the checkpoint directory, so
-    ``DataFrame.checkpoint()`` works.  Each call returns a new, unique
-    sub-folder path (not yet created).
+    The location comes from the session setting ``spark.checkpoint.dir``; when
+    that is unset, a folder of the warehouse (``spark.sql.warehouse.dir``) is
+    used, which all executors share too.  The location is also registered as
+    the checkpoint directory, so ``DataFrame.checkpoint()`` works.  Each call
+    returns a new, unique sub-folder path (not yet created).
     """
-    base = _base_dir(spark)
     ensure_checkpoint_dir(spark)
-    return os.path.join(base, *parts, uuid.uuid4().hex)
+    return "/".join([_base_dir(spark).rstrip("/"), *parts, uuid.uuid4().hex])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the checkpoint location with the SparkContext if it is not yet."""
-    base = _base_dir(spark)
-    try:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(base)
-    except Exception:  # Spark Connect sessions have no SparkContext
-        pass
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(_base_dir(spark))

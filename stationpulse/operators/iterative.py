@@ -19,83 +19,81 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sigma_clipped_baselines(obs: DataFrame, k: float = 3.0, max_passes: int = 1000) -> DataFrame:
+def sigma_clipped_baselines(obs: DataFrame, k: float = 3.0) -> DataFrame:
     """Per-station mean and spread after repeatedly dropping values beyond ``k`` sd.
 
     Each pass takes the population mean and standard deviation of the current
     set and drops every value with ``|value - mean| > k * sd``; a station stops
-    when a pass drops nothing.  The kept set is always a value interval, so the
-    state is (lo, hi) per station, and the passes run over a histogram of
-    (station, value, count) rather than over the readings.
+    when a pass drops nothing, and the loop ends when all have stopped.  The
+    kept set is always an interval of values, so a pass only carries each
+    station's bounds: it aggregates the histogram of (station, value, count)
+    with map-side combining and never gathers a station's values in one task.
     """
-    hist = (
+    hist = _cut(
         obs.where(F.col("temperature").isNotNull())
         .groupBy("station_id", F.col("temperature").alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
-        .withColumn("_in", F.lit(True))
-        .withColumn("_iterations", F.lit(0))
-    )
-    hist = _cut(hist)
-    station = Window.partitionBy("station_id")
-    for _ in range(max_passes):
-        cur_c = F.when(F.col("_in"), F.col("c"))
-        h = hist.withColumn("_n", F.sum(cur_c).over(station))
-        h = h.withColumn("_mean", F.sum(cur_c * F.col("v")).over(station) / F.col("_n"))
-        h = h.withColumn(
-            "_sd", F.sqrt(F.sum(cur_c * (F.col("v") - F.col("_mean")) * (F.col("v") - F.col("_mean"))).over(station) / F.col("_n"))
-        )
-        drop = F.col("_in") & (F.abs(F.col("v") - F.col("_mean")) > F.lit(k) * F.col("_sd"))
-        h = h.withColumn("_drop", drop)
-        h = h.withColumn("_dropped_any", F.max(F.col("_drop").cast("int")).over(station) == 1)
-        nxt = h.select(
-            "station_id", "v", "c",
-            (F.col("_in") & ~F.col("_drop")).alias("_in"),
-            (F.col("_iterations") + F.col("_dropped_any").cast("int")).alias("_iterations"),
-            F.col("_dropped_any"),
-        )
-        nxt = _cut(nxt)
-        if nxt.where("_dropped_any").isEmpty():
-            hist = nxt
-            break
-        hist = nxt
-    kept_c = F.when(F.col("_in"), F.col("c"))
-    mean = F.sum(kept_c * F.col("v")).over(station) / F.sum(kept_c).over(station)
-    dev = F.when(F.col("_in"), F.col("c") * (F.col("v") - F.col("_mean")) * (F.col("v") - F.col("_mean")))
-    return (
-        hist.withColumn("_mean", mean)
-        .groupBy("station_id")
-        .agg(
-            F.first("_mean").alias("mean_temperature"),
-            F.sqrt(F.sum(dev) / F.sum(kept_c)).alias("sd_temperature"),
-            F.coalesce(F.sum(kept_c), F.lit(0)).cast("long").alias("kept"),
-            F.coalesce(F.sum(F.when(~F.col("_in"), F.col("c"))), F.lit(0)).cast("long").alias("removed"),
-            F.max("_iterations").cast("int").alias("iterations"),
-        )
     )
+    bounds = _cut(hist.groupBy("station_id").agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("total"),
+        F.sum("c").alias("n"), F.lit(0).alias("iterations"), F.lit(True).alias("open")))
+
+    def within(b: DataFrame) -> DataFrame:
+        return hist.join(b, F.equal_null(hist["station_id"], b["station_id"])).drop(hist["station_id"]).where(
+            F.col("v").between(F.col("lo"), F.col("hi")))
+
+    state = ["station_id", "lo", "hi", "total", "n", "iterations"]
+    while not bounds.where("open").isEmpty():
+        mean = within(bounds.where("open")).groupBy(*state).agg(
+            (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("mean"))
+        spread = within(mean).groupBy(*state, "mean").agg(F.sqrt(
+            F.sum(F.col("c") * (F.col("v") - F.col("mean")) * (F.col("v") - F.col("mean"))) / F.sum("c")).alias("sd"))
+        keep = F.abs(F.col("v") - F.col("mean")) <= F.lit(k) * F.col("sd")
+        clipped = within(spread).groupBy("station_id", "total", "iterations", F.col("n").alias("before")).agg(
+            F.min(F.when(keep, F.col("v"))).alias("lo"), F.max(F.when(keep, F.col("v"))).alias("hi"),
+            F.sum(F.when(keep, F.col("c"))).alias("n"))
+        drops = F.col("n") < F.col("before")
+        bounds = _cut(bounds.where("not open").unionByName(clipped.select(
+            "station_id", "lo", "hi", "total", "n",
+            (F.col("iterations") + drops.cast("int")).alias("iterations"), drops.alias("open"))))
+    kept = within(bounds).groupBy(*state).agg((F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("mean_temperature"))
+    dev = F.col("v") - F.col("mean_temperature")
+    return within(kept).groupBy(*state, "mean_temperature").agg(
+        F.sqrt(F.sum(F.col("c") * dev * dev) / F.sum("c")).alias("sd_temperature")
+    ).select("station_id", "mean_temperature", "sd_temperature", F.col("n").alias("kept"),
+             (F.col("total") - F.col("n")).alias("removed"), F.col("iterations").cast("int").alias("iterations"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str], node: str = "node",
-                         max_passes: int = 10_000) -> DataFrame:
-    """Label every node with the smallest node id of its component.
+def connected_components(edges: DataFrame, keys: list[str] = []) -> DataFrame:
+    """Label every node that has an edge with the smallest node id of its component.
 
-    ``nodes`` has ``keys + [node]``; ``edges`` has ``keys + ["src", "dst"]``
-    (either direction).  Components never cross ``keys`` (such as an hour).
-    Labels spread one hop per pass (min-label propagation) until no label
-    changes; each pass is two joins and an aggregation keyed by node.
+    ``edges`` has ``keys + ["src", "dst"]`` in either direction; components
+    never cross ``keys`` (such as an hour).  Returns ``keys + ["node",
+    "label"]``.  Each pass turns the graph into flatter stars: every node first
+    hands its larger neighbours to its smallest one, then its smaller ones.
+    Chains shorten by a factor each pass, so the passes grow with the logarithm
+    of the longest chain, and the loop ends only when a pass changes nothing.
     """
-    both = edges.select(*keys, "src", "dst").unionByName(
-        edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    both = _cut(both)
-    labels = _cut(nodes.select(*keys, node, F.col(node).alias("label")))
-    for _ in range(max_passes):
-        offers = both.join(labels.withColumnRenamed(node, "src"), keys + ["src"]).select(
-            *keys, F.col("dst").alias(node), "label"
-        )
-        nxt = labels.unionByName(offers).groupBy(*keys, node).agg(F.min("label").alias("label"))
-        nxt = _cut(nxt)
-        changed = nxt.alias("n").join(labels.alias("o"), keys + [node]).where(F.col("n.label") != F.col("o.label"))
-        labels = nxt
-        if changed.isEmpty():
+    def distinct(df: DataFrame) -> DataFrame:
+        return df.where(F.col("u") != F.col("v")).select(*keys, "u", "v").distinct()
+
+    def state(df: DataFrame):
+        return df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*keys, "u", "v"))).first()
+
+    links = _cut(distinct(edges.select(
+        *keys, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))))
+    before = state(links)
+    while True:
+        both = links.unionByName(links.select(*keys, F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy(*keys, "u").agg(F.min(F.least("u", "v")).alias("m"))
+        larger = both.where(F.col("v") > F.col("u")).join(least, keys + ["u"])
+        stars = distinct(larger.select(*keys, F.col("v").alias("u"), F.col("m").alias("v")))
+        least = stars.groupBy(*keys, "u").agg(F.min("v").alias("m"))
+        smaller = stars.join(least, keys + ["u"]).select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
+        links = _cut(distinct(smaller.unionByName(least.withColumnRenamed("m", "v"))))
+        after = state(links)
+        if tuple(after) == tuple(before):
             break
-    return labels
+        before = after
+    roots = links.select(*keys, F.col("v").alias("node"), F.col("v").alias("label")).distinct()
+    return links.select(*keys, F.col("u").alias("node"), F.col("v").alias("label")).unionByName(roots)

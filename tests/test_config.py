@@ -1,21 +1,14 @@
-"""The shared work folder: taken from the session, or private when unset."""
-
-import os
+"""The shared work folder: taken from the session, or under the warehouse when unset."""
 
 from stationpulse import config
 
 
 class _Conf:
-    def __init__(self, value=None, writable=True):
-        self.value, self.writable = value, writable
+    def __init__(self, value=None):
+        self.values = {"spark.sql.warehouse.dir": "hdfs://shared/warehouse", config.CHECKPOINT_DIR_KEY: value}
 
     def get(self, key, default=None):
-        return self.value if key == config.CHECKPOINT_DIR_KEY and self.value else default
-
-    def set(self, key, value):
-        if not self.writable:
-            raise RuntimeError("read-only setting")  # made up: a session that refuses the change
-        self.value = value
+        return self.values[key] or default
 
 
 class _Context:
@@ -40,8 +33,8 @@ def test_uses_configured_location():
     assert p.startswith("/shared/checkpoints/jobs/") and s.sparkContext.dir == "/shared/checkpoints"
 
 
-def test_private_location_when_unset_even_if_setting_is_read_only():
-    s = _Session(_Conf(None, writable=False))
+def test_warehouse_folder_when_unset():
+    s = _Session(_Conf(None))
     a, b = config.work_dir(s, "x"), config.work_dir(s, "x")
-    assert a != b and os.path.dirname(os.path.dirname(a)) == os.path.dirname(os.path.dirname(b))
-    assert os.path.isdir(s.sparkContext.dir)
+    assert a != b and a.startswith("hdfs://shared/warehouse/_work/x/")
+    assert s.sparkContext.dir == "hdfs://shared/warehouse/_work"
