@@ -8,8 +8,8 @@ documents are linked when their sets have a Jaccard similarity of at least
 1. Documents with the same set are one class; only the class's smallest id goes on.
 2. Every tree of the forest orders the classes by its own sequence of minimum
    hashes.  Neighbours in that order that agree on a long enough prefix form a
-   region.  With twelve trees and a prefix of four, a pair at 0.85 shares no
-   region with a probability of 0.0001.
+   region.  With sixteen trees and a prefix of four, a pair at 0.8 shares no
+   region with a probability of 0.0002.
 3. The members of a region are compared on their full sets.  A region of more
    than ``block`` members is cut into blocks, and all pairs of blocks are compared, in
    tasks of their own.  Cutting it by a deeper prefix instead would lose links.
@@ -33,7 +33,7 @@ from stationpulse.operators.iterative import connected_components
 from stationpulse.sources.tables import read_table
 
 WORDS = 5
-TREES = 12
+TREES = 16
 DEPTH = 4
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, (TREES * DEPTH, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -110,6 +110,10 @@ def best_fit(sizes: list[int], length: int) -> list[tuple[int, int]]:
     return placed
 
 
+def _bucketed(pieces: DataFrame, groups: int) -> DataFrame:
+    return pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int"))
+
+
 def assign_sequences(pieces: DataFrame, groups: int, length: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces, which need ``doc_id, start, length``."""
     def pack(group: pd.DataFrame) -> pd.DataFrame:
@@ -119,17 +123,29 @@ def assign_sequences(pieces: DataFrame, groups: int, length: int = 2048) -> Data
         return group.assign(sequence_id=first + placed[:, 0], offset=placed[:, 1])
 
     kinds = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
-    return pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int")).groupBy(
-        "bucket").applyInPandas(pack, f"{kinds}, sequence_id long, offset long")
+    return _bucketed(pieces, groups).groupBy("bucket").applyInPandas(pack, f"{kinds}, sequence_id long, offset long")
 
 
-def group_count(docs: DataFrame) -> int:
-    return docs.count() // GROUP + 1
+def packed_sequences(docs: DataFrame, ranks_file: str, length: int = 2048) -> DataFrame:
+    """Training sequences: ``sequence_id, tokens``, and for each piece in them its ``doc_ids``, ``starts`` and ``lengths``."""
+    def build(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
+        sequence, offset = np.array(best_fit(group["length"].tolist(), length), np.int64).reshape(-1, 2).T
+        group = group.iloc[np.lexsort((offset, sequence))]
+        ends = np.cumsum(np.bincount(sequence))
+        first, rows = int(group["bucket"].iloc[0]) << 32, []
+        for i, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
+            part = group.iloc[a:b]
+            rows.append((first + i, np.frombuffer(b"".join(part["ids"]), "<u4").astype("i4"),
+                         part["doc_id"].to_numpy(), part["start"].to_numpy(), part["length"].to_numpy()))
+        return pd.DataFrame(rows, columns=["sequence_id", "tokens", "doc_ids", "starts", "lengths"])
+
+    return _bucketed(token_pieces(docs, ranks_file, length), group_count(docs)).groupBy("bucket").applyInPandas(
+        build, "sequence_id long, tokens array<int>, doc_ids array<long>, starts array<long>, lengths array<long>")
 
 
-def packed_pieces(docs: DataFrame, ranks_file: str, length: int = 2048) -> DataFrame:
-    """All documents' pieces with their ids and their places in the training sequences."""
-    return assign_sequences(token_pieces(docs, ranks_file, length), group_count(docs), length)
+def group_count(docs: DataFrame) -> int:
+    return docs.count() // GROUP + 1
 
 
 def ranks_path() -> str:
