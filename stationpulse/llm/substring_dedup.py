@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationpulse.config import ensure_checkpoint_dir
+from stationpulse.config import work_dir
 from stationpulse.llm.shingles import WordHashes, chunks
 from stationpulse.sources.tables import read_table
 
@@ -102,18 +102,24 @@ def _each(texts) -> Iterator[tuple[int, list[bytes]]]:
         yield from enumerate(documents, at)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The same rows from a Parquet table in the shared work folder, which takes less room than a checkpoint."""
+    path = work_dir(df.sparkSession, "passages")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, text``; ``text`` holds the words that are left, one space apart, in UTF-8.
 
     ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns are
     ignored.  A null text has no words.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     anchors = docs.mapInPandas(_anchors, "doc_id long, start int, size int, anchor long, extension long")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where(
         "least < most").select("anchor")
-    anchors = anchors.join(shared, "anchor").checkpoint()
+    anchors = _stored(anchors.join(shared, "anchor"))
 
     same = ["anchor", "size", "extension"]
     earliest = anchors.groupBy(*same).agg(F.min("doc_id").alias("earliest"))
@@ -123,7 +129,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     several = earliest.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     open_runs = runs.where("doc_id = earliest").join(several, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "size")).alias("runs"))
-    windows = docs.join(open_runs, "doc_id").mapInPandas(_windows, "doc_id long, start int, window long").checkpoint()
+    windows = _stored(docs.join(open_runs, "doc_id").mapInPandas(_windows, "doc_id long, start int, window long"))
     first = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     single = windows.join(first, "window").where("doc_id > least").select("doc_id", "start", F.lit(1).alias("size"))
 
