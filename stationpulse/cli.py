@@ -73,7 +73,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> str
 
         landed = read_observations(spark, args.landing, streaming=True, max_files_per_trigger=args.max_files)
         trigger = {"availableNow": True} if args.once else None
-        jobs.await_pipeline(spark, jobs.start_pipeline(landed, args.output, args.checkpoint, trigger))
+        jobs.await_pipeline(jobs.start_pipeline(landed, args.output, args.checkpoint, trigger))
         return args.output
     from stationpulse.streaming.serving import dashboard_views
 

@@ -78,6 +78,9 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def local_wall_clock(ts: Column, tz: str) -> Column:
     """Wall-clock date-time of an instant in zone ``tz``, as ``TIMESTAMP_NTZ``.
 
-    Uses the zone's rules at each instant (daylight saving included).
+    Uses the zone's rules at each instant (daylight saving included), whatever
+    the session's zone is: the instant is first written as UTC clock time.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit(tz), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
+    utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)

@@ -50,7 +50,10 @@ def select_stations(df: DataFrame, ids: DataFrame, column: str = "station_id") -
 
 
 def _with_nodes(polls: DataFrame) -> DataFrame:
-    return polls.withColumn("_v", F.try_parse_json(F.col("payload"))).select(
+    # The parser ignores what follows a value; within a list, anything but the closing 0 shows.
+    listed = polls.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(",0]"))))
+    whole = (P.json_text(P.node(F.col("_list"), "$[1]")) == "0") & P.node(F.col("_list"), "$[2]").isNull()
+    return listed.withColumn("_v", F.when(whole, P.node(F.col("_list"), "$[0]"))).drop("_list").select(
         "*",
         P.node(F.col("_v"), "$.properties.temperature.value").alias("_t"),
         P.node(F.col("_v"), "$.properties.temperature.unitCode").alias("_unit"),

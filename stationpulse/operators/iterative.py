@@ -80,8 +80,8 @@ def connected_components(edges: DataFrame, keys: list[str] = []) -> DataFrame:
     def state(df: DataFrame):
         return df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*keys, "u", "v"))).first()
 
-    links = _cut(distinct(edges.select(
-        *keys, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))))
+    links = _cut(edges.where(F.col("src") != F.col("dst")).select(
+        *keys, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
     before = state(links)
     while True:
         both = links.unionByName(links.select(*keys, F.col("v").alias("u"), F.col("u").alias("v")))

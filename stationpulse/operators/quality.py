@@ -99,11 +99,15 @@ def landing_delay_by_station(obs: DataFrame) -> DataFrame:
 
 
 def temperature_points(obs: DataFrame) -> DataFrame:
-    """Per station and distinct instant, the mean of its non-NULL temperatures."""
+    """Per station and distinct instant, the mean of its non-NULL temperatures.
+
+    Equal temperatures give exactly that value; a computed mean can differ in its last digit.
+    """
+    least, most = F.min("temperature"), F.max("temperature")
     return (
         obs.where(F.col("temperature").isNotNull())
         .groupBy("station_id", "timestamp")
-        .agg(F.avg("temperature").alias("temperature"))
+        .agg(F.when(least == most, least).otherwise(F.avg("temperature")).alias("temperature"))
     )
 
 

@@ -7,7 +7,7 @@ WITH obs AS (
                              ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) END AS ts FROM readings)
   WHERE ts IS NOT NULL
 ),
-pts AS (SELECT station_id, ts, avg(temperature) AS temperature FROM obs WHERE temperature IS NOT NULL GROUP BY station_id, ts),
+pts AS (SELECT station_id, ts, CASE WHEN min(temperature) = max(temperature) THEN min(temperature) ELSE avg(temperature) END AS temperature FROM obs WHERE temperature IS NOT NULL GROUP BY station_id, ts),
 f AS (SELECT *, CASE WHEN lag(temperature) OVER w IS NULL OR lag(temperature) OVER w IS DISTINCT FROM temperature THEN 1 ELSE 0 END AS s
       FROM pts WINDOW w AS (PARTITION BY station_id ORDER BY ts)),
 g AS (SELECT *, sum(s) OVER (PARTITION BY station_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM f)

@@ -14,6 +14,7 @@ readers only see complete attempts (see :mod:`stationpulse.sources.results`).
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -120,21 +121,18 @@ def start_pipeline(landed: DataFrame, output: str, checkpoint: str, trigger: dic
     }
 
 
-def await_pipeline(spark: SparkSession, queries: dict[str, StreamingQuery]) -> None:
-    """Block until every query has stopped; re-raise the first failure at once."""
-    active = dict(queries)
-    while active:
-        spark.streams.awaitAnyTermination()
-        for name, q in list(active.items()):
-            if not q.isActive:
-                exc = q.exception()
-                if exc is not None:
-                    for other in active.values():
-                        if other.isActive:
-                            other.stop()
-                    raise exc
-                del active[name]
-        spark.streams.resetTerminated()
+def await_pipeline(queries: dict[str, StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Block until every query has stopped; if one fails, stop the others and raise its error."""
+    while True:
+        running = [q for q in queries.values() if q.isActive]
+        failures = [q.exception() for q in queries.values() if not q.isActive and q.exception() is not None]
+        if failures:
+            for q in running:
+                q.stop()
+            raise failures[0]
+        if not running:
+            return
+        time.sleep(poll_seconds)
 
 
 # ---- order-dependent jobs: exact per-file semantics inside each micro-batch ----

@@ -35,7 +35,7 @@ def test_pipeline_over_landed_ndjson_equals_batch(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     stream = read_observations(spark, landing, streaming=True, max_files_per_trigger=1)
     queries = jobs.start_pipeline(stream, out, ck, {"availableNow": True})
-    jobs.await_pipeline(spark, queries)
+    jobs.await_pipeline(queries)
 
     batch = parse_event_time(read_observations(spark, landing))
     got = serving.published_results(spark, out)
