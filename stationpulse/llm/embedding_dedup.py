@@ -48,9 +48,10 @@ def codebook(points: np.ndarray, codes: int, rounds: int = 10) -> np.ndarray:
 
 def border_distances(half: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's own code, and its distance to the border of every other code's region."""
-    squares = (half**2).sum(1)[:, None] + (centres**2).sum(1) - 2 * half @ centres.T
+    lengths = (centres**2).sum(1)
+    squares = (half**2).sum(1)[:, None] + lengths - 2 * half @ centres.T
     own = squares.argmin(axis=1)
-    apart = np.sqrt(((centres[own][:, None] - centres[None]) ** 2).sum(axis=2))
+    apart = np.sqrt(np.maximum(lengths[own][:, None] + lengths - 2 * centres[own] @ centres.T, 0))
     return own, (squares - squares[np.arange(len(half)), own][:, None]) / np.maximum(2 * apart, 1e-12)
 
 
