@@ -114,57 +114,44 @@ def sliding_baselines_from_panes(p: DataFrame, pane: int = ONE_HOUR, duration_se
                                  slide_seconds: int = ONE_HOUR) -> DataFrame:
     """Turn pane sums (see :func:`panes`) into the sliding windows that contain them.
 
-    When the slide equals the pane, each window is a difference of per-station
-    running sums over the panes: the window starting at pane ``s`` holds the
-    running sum through pane ``s + n - 1`` minus the running sum before ``s``
-    (``n`` panes per window).  Every pane "owns" the window starts between the
-    previous pane and itself (at most ``n`` back), so the starts are generated
-    once each and the work is proportional to the number of output windows,
-    not to ``n`` copies of every pane.  Both windows run over one station's
-    panes (its station-hours), which grow with the time span, not with the
-    reading rate; the second reuses the first one's partitioning.
+    When the slide equals the pane, each station's panes are cut into blocks as
+    long as a window.  A window is then the end of one block plus the start of the
+    next, so its sums are two running sums added up: nothing is subtracted, and
+    a NaN or a huge value only touches the windows that hold it.  A
+    running sum is kept once for each window start it serves, so the work grows
+    with the output, and one task holds a block of a station, not its history.
     """
     if slide_seconds != pane or duration_seconds % pane:
         return _expanded_windows(p, pane, duration_seconds, slide_seconds)
     n = duration_seconds // pane
     cols = ("t_sum", "t_n", "h_sum", "h_n")
-    idx = (F.unix_seconds(F.col("pane_start")) / F.lit(pane)).cast("long")
-    base = p.select("station_id", idx.alias("i"), *cols)
-    by_station = Window.partitionBy("station_id").orderBy("i")
-    before = by_station.rowsBetween(Window.unboundedPreceding, -1)
-    b1 = base.select(
-        "station_id", "i", *cols,
-        F.lag("i").over(by_station).alias("_prev"),
-        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in cols],
+    i, block = F.col("i"), F.col("block")
+    rows = p.select("station_id", F.floor(F.unix_seconds("pane_start") / F.lit(pane)).cast("long").alias("i"), *cols)
+    rows = rows.withColumn("block", i - F.pmod(i, F.lit(n)))
+    onward = Window.partitionBy("station_id", "block").orderBy("i")
+    back = Window.partitionBy("station_id", "block").orderBy(F.desc("i"))
+    rows = rows.select(
+        "station_id", "i", "block",
+        F.coalesce(F.lag("i").over(onward) + 1, block).alias("since"),
+        F.coalesce(F.lead("i").over(onward), block + n).alias("until"),
+        F.struct(*[F.sum(c).over(onward).alias(c) for c in cols]).alias("head"),
+        F.struct(*[F.sum(c).over(back).alias(c) for c in cols]).alias("tail"),
     )
-    first_owned = F.greatest(F.col("i") - F.lit(n - 1), F.coalesce(F.col("_prev") + 1, F.col("i") - F.lit(n - 1)))
-
-    def event(pos, kind, start, adds, subs):
-        return F.struct(
-            pos.alias("pos"), F.lit(kind).alias("kind"), start.alias("s"),
-            *[a.alias(f"add_{c}") for a, c in zip(adds, cols)],
-            *[x.alias(f"sub_{c}") for x, c in zip(subs, cols)],
-        )
-
-    null_d, null_l = F.lit(None).cast("double"), F.lit(None).cast("long")
-    nulls = [null_d, null_l, null_d, null_l]
-    pane_event = event(F.col("i"), 0, null_l, [F.col(c) for c in cols], nulls)
-    asks = F.transform(
-        F.sequence(first_owned, F.col("i")),
-        lambda st: event(st + F.lit(n - 1), 1, st, nulls, [F.col(f"_before_{c}") for c in cols]),
+    # The window that starts with a block is that whole block and needs no head.
+    last_head = F.least(F.col("until"), block + n - 1) - n
+    served = F.array(
+        F.struct(F.sequence("since", i).alias("starts"), F.col("tail").alias("sums")),
+        F.struct(F.when(i - n + 1 <= last_head, F.sequence(i - n + 1, last_head)).alias("starts"), F.col("head").alias("sums")),
     )
-    events = b1.select("station_id", F.explode(F.concat(F.array(pane_event), asks)).alias("e")).select("station_id", "e.*")
-    running = Window.partitionBy("station_id").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    through = {c: F.coalesce(F.sum(f"add_{c}").over(running), F.lit(0)) - F.col(f"sub_{c}") for c in cols}
-    windows = events.select("station_id", "s", "kind", *[v.alias(c) for c, v in through.items()]).where(F.col("kind") == 1)
     start = F.timestamp_seconds(F.col("s") * F.lit(pane))
-    return windows.select(
-        "station_id",
-        F.try_divide(F.col("t_sum"), F.col("t_n").cast("double")).alias("avg_temperature_7d"),
-        F.try_divide(F.col("h_sum"), F.col("h_n").cast("double")).alias("avg_humidity_7d"),
-        start.alias("window_start"),
-        plus_seconds(start, duration_seconds).alias("window_end"),
-    ).select(*BASELINE_COLUMNS)
+    return (
+        rows.select("station_id", F.explode(served).alias("part"))
+        .select("station_id", F.explode("part.starts").alias("s"), "part.sums.*")
+        .groupBy("station_id", "s").agg(*[F.sum(c).alias(c) for c in cols])
+        .select("station_id", *_means(*[F.col(c) for c in cols]), start.alias("window_start"),
+                plus_seconds(start, duration_seconds).alias("window_end"))
+        .select(*BASELINE_COLUMNS)
+    )
 
 
 def _expanded_windows(p: DataFrame, pane: int, duration_seconds: int, slide_seconds: int) -> DataFrame:

@@ -150,31 +150,38 @@ def is_blank_line(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
+def _without_bare_nan(line: Column) -> Column:
+    """The line with 0 in place of the number tokens NaN and Infinity; texts stay as they are."""
+    token = r'\G((?:[^"NI-]++|-(?!I)|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|-?Infinity)'
+    return F.when(line.rlike("NaN|Infinity"), F.regexp_replace(line, token, "$10")).otherwise(line)
+
+
 def is_json_object_line(line: Column) -> Column:
     """The line, ignoring surrounding white space, is one complete JSON object.
 
     Bare ``NaN``/``Infinity`` number tokens are accepted, as the JSON reader does.
     """
     s = _stripped(line)
-    neutral = F.regexp_replace(s, r"(:\s*)-?(NaN|Infinity)(\s*[,}\]])", "$1 0$3")
-    return s.startswith("{") & s.endswith("}") & F.json_object_keys(neutral).isNotNull()
+    # The reader ignores what follows a value; within a list, anything but the closing number shows.
+    end = F.length(s).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), s, F.lit(","), end, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return s.startswith("{") & F.coalesce((F.size(listed) == 2) & (F.get(listed, F.lit(1)) == end), F.lit(False))
 
 
 def parse_landed_line(line: Column):
     """The six observation fields of a line read with the fixed schema.
 
-    A value of the wrong JSON kind gives NULL (the reader already does this for
-    numbers; a non-text station id is nulled here).
+    A value of the wrong JSON kind gives NULL.  The reader takes the text "NaN"
+    for a number and any value for a text, so the kinds come from a second look.
     """
     o = F.from_json(line, OBSERVATION_FIELDS)
-    sid_is_text = line.rlike(r'"station_id"\s*:\s*"')
+    numbers = ("temperature", "humidity", "latitude", "longitude")
+    kinds = F.from_json(_without_bare_nan(line), "station_id variant, " + ", ".join(f"{c} double" for c in numbers),
+                        {"allowNonNumericNumbers": "false"})
     return {
-        "station_id": F.when(sid_is_text, o["station_id"]),
-        "temperature": o["temperature"],
-        "humidity": o["humidity"],
+        "station_id": F.when(P.is_string(kinds["station_id"]), o["station_id"]),
         "timestamp": o["timestamp"],
-        "latitude": o["latitude"],
-        "longitude": o["longitude"],
+        **{c: F.when(kinds[c].isNotNull(), o[c]) for c in numbers},
     }
 
 

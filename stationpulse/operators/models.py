@@ -158,7 +158,7 @@ def climate_clusters(obs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
 # ---- humidity gap fill ----------------------------------------------------------
 
-GAP_FEATURES = ["temperature", "hod_sin", "hod_cos", "station_humidity", "station_hour_humidity", "nearby_humidity"]
+GAP_FEATURES = ["usable_temperature", "hod_sin", "hod_cos", "station_humidity", "station_hour_humidity", "nearby_humidity"]
 
 
 def humidity_features(obs: DataFrame, known: DataFrame) -> DataFrame:
@@ -184,7 +184,8 @@ def humidity_features(obs: DataFrame, known: DataFrame) -> DataFrame:
     others_n = F.coalesce(F.col("_pn"), F.lit(0)) - F.when(F.col("_known"), 1).otherwise(0)
     others_s = F.coalesce(F.col("_ps"), F.lit(0.0)) - F.coalesce(own, F.lit(0.0))
     s, c = _cyclic(F.col("_hod"))
-    f = f.withColumns({"hod_sin": s, "hod_cos": c})
+    t = F.col("temperature")
+    f = f.withColumns({"hod_sin": s, "hod_cos": c, "usable_temperature": F.when(plausible_temperature(t), t).otherwise(F.lit(0.0))})
     f = f.withColumn("station_humidity", F.coalesce(F.col("station_humidity"), global_mean))
     f = f.withColumn("station_hour_humidity", F.coalesce(F.col("station_hour_humidity"), F.col("station_humidity")))
     return f.withColumn(
@@ -202,17 +203,21 @@ def fit_humidity_model(features: DataFrame):
 
 
 def humidity_gap_fill(obs: DataFrame) -> DataFrame:
-    """Fill missing humidity of readings with a plausible temperature, from a trained model."""
+    """Fill every missing humidity from a trained model.
+
+    Readings without a plausible temperature, which the model needs, get the
+    mean of the nearby readings (``nearby_humidity``) instead.
+    """
     t, h = F.col("temperature"), F.col("humidity")
-    usable = obs.where(t.isNotNull() & plausible_temperature(t))
-    marked = usable.withColumn("_known", h.isNotNull() & plausible_humidity(h))
+    usable = F.coalesce(plausible_temperature(t), F.lit(False))
+    marked = obs.withColumns({"_usable": usable, "_known": usable & h.isNotNull() & plausible_humidity(h)})
     known = marked.where("_known")
     feats = humidity_features(marked, known)
     model = fit_humidity_model(feats)
-    missing = feats.where(h.isNull())
-    return model.transform(missing).select(
+    filled = F.when(F.col("_usable"), F.col("prediction")).otherwise(F.col("nearby_humidity"))
+    return model.transform(feats.where(h.isNull())).select(
         "batch_file", "station_id", "timestamp", "temperature",
-        F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(100.0)).alias("humidity_filled"),
+        F.least(F.greatest(filled, F.lit(0.0)), F.lit(100.0)).alias("humidity_filled"),
         "nearby_humidity",
     )
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationpulse.functions.time import local_wall_clock
-from stationpulse.operators import ingest, quality
+from stationpulse.operators import aggregates, ingest, models, quality
 from stationpulse.operators.iterative import connected_components, sigma_clipped_baselines
 from stationpulse.streaming.jobs import await_pipeline
 
@@ -81,3 +81,38 @@ def test_clipping_many_distinct_values(spark):
         values, passes = kept, passes + 1
     row = sigma_clipped_baselines(obs).first()
     assert (row["kept"], row["removed"], row["iterations"]) == (values.size, 3000 - values.size, passes)
+
+
+@pytest.mark.parametrize("line, temperature, station", [
+    ('{"station_id": "A", "timestamp": "2026-03-01T00:00:00Z", "temperature": NaN}', "nan", "A"),
+    ('{"station_id": "A", "timestamp": "2026-03-01T00:00:00Z", "temperature": "NaN"}', "None", "A"),
+    ('{"station_id": "a\\": NaN, b", "timestamp": "2026-03-01T00:00:00Z", "temperature": -1.5, "x": -Infinity}', "-1.5", 'a": NaN, b'),
+    ('{"x": {"station_id": "B"}, "station_id": 7, "timestamp": "2026-03-01T00:00:00Z", "temperature": 2}', "2.0", None),
+    ('{"timestamp": "2026-03-01T00:00:00Z", "temperature": "2", "x": "' + "long " * 5000 + '", "y": NaN}', "None", None),
+])
+def test_fields_of_landed_lines_keep_their_json_kind(spark, line, temperature, station):
+    after = ["", "}", ' {"x": 1}', ',0],{"x":1}']
+    lines = spark.createDataFrame([("f", i, line + text) for i, text in enumerate(after)], "batch_file string, line_no int, line string")
+    rows = ingest.read_landed_observations(lines).collect()
+    assert [(r["line_no"], str(r["temperature"]), r["station_id"]) for r in rows] == [(0, temperature, station)]
+
+
+def test_sliding_means_are_not_spoilt_by_other_windows(spark):
+    start = dt.datetime(2026, 3, 1)
+    values = {5: 1e17, 40: float("nan"), 170: float("inf")}
+    rows = [("A", start + dt.timedelta(hours=h), values.get(h, 20.0 + h % 7), 50.0) for h in [*range(0, 200, 5), 600, 601, 937]]
+    obs = spark.createDataFrame(rows, "station_id string, timestamp timestamp, temperature double, humidity double")
+    want = obs.groupBy("station_id", F.window("timestamp", "7 days", "1 hour").alias("w")).agg(F.avg("temperature").alias("t")).collect()
+    got = aggregates.sliding_baselines(obs).collect()
+    means = {r["window_start"]: r["avg_temperature_7d"] for r in got}
+    assert means == pytest.approx({r["w"]["start"]: r["t"] for r in want}, nan_ok=True)
+    assert len(got) == len(want) and {r["avg_humidity_7d"] for r in got} == {50.0}
+
+
+def test_gaps_are_filled_without_a_usable_temperature(spark):
+    start = dt.datetime(2026, 3, 1)
+    rows = [("f", "A", start + dt.timedelta(minutes=20 * i), 10.0 + i % 9, 60.0 + i % 5) for i in range(100)]
+    rows += [("f", "A", start, t, None) for t in (None, 999.9, 12.0)]
+    obs = spark.createDataFrame(rows, "batch_file string, station_id string, timestamp timestamp, temperature double, humidity double")
+    filled = models.humidity_gap_fill(obs).collect()
+    assert len(filled) == 3 and all(55 < r["humidity_filled"] < 70 for r in filled)
