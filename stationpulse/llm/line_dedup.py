@@ -80,7 +80,7 @@ def _one_word_apart(a: Column, b: Column) -> Column:
 def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``at`` of the distinct lines that have an earlier line one word apart."""
     halves = distinct.where("half_a is not null").select("at", F.explode(F.array_distinct(F.array(*_HALVES))).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("at").alias("least"), F.max("at").alias("most")).where("least < most")
+    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     candidates = halves.join(shared.select("half"), "half").select("at").distinct()
     wanted = candidates.groupBy(F.floor(F.col("at") / 2**32).cast("long").alias("doc_id")).agg(
         F.collect_list(F.pmod("at", F.lit(2**32)).cast("int")).alias("places"))
@@ -90,8 +90,8 @@ def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     ).select(_at("doc_id", "place"), F.split(_trimmed(F.get("lines", "place")), " ").alias("words")).checkpoint()
     keys = _variants(lines)
     earliest = keys.groupBy("key").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.min(F.when(F.col("whole"), F.col("at"))).alias("first_whole")
-    ).where("first < last")
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("whole"), F.col("at"))).alias("first_whole")
+    ).where("n > 1")
     earlier = F.when(F.col("whole"), F.col("first")).otherwise(F.col("first_whole"))
     pairs = keys.join(earliest, "key").select("at", earlier.alias("earlier")).where("earlier < at").distinct()
     other = lines.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words"))
