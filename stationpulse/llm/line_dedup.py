@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationpulse.config import ensure_checkpoint_dir
+from stationpulse.config import work_dir
 from stationpulse.sources.tables import read_table
 
 _HALVES = ["half_a", "half_b", "half_c", "half_d"]
@@ -65,7 +65,7 @@ def _variants(lines: DataFrame) -> DataFrame:
         F.transform(places, lambda i: key(without(i), n - 1, F.lit(0), False)),
         F.array(key(F.col("total"), n, F.lit(0), True)))
     # The padded words are a column of their own, as a lambda would build them anew for each word.
-    padded = lines.select("at", F.concat(F.array(F.lit("")), "words", F.array(F.lit(""))).alias("ends"))
+    padded = lines.select("at", F.concat(F.array(F.lit("")), F.split("line", " "), F.array(F.lit(""))).alias("ends"))
     return padded.withColumn("total", total).select("at", F.explode(variants).alias("v")).select("at", "v.*")
 
 
@@ -84,19 +84,27 @@ def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     candidates = halves.join(shared.select("half"), "half").select("at").distinct()
     wanted = candidates.groupBy(F.floor(F.col("at") / 2**32).cast("long").alias("doc_id")).agg(
         F.collect_list(F.pmod("at", F.lit(2**32)).cast("int")).alias("places"))
-    ensure_checkpoint_dir(docs.sparkSession)
-    lines = docs.join(wanted, "doc_id").select("doc_id", _lines(F.col("text")).alias("lines"), "places").select(
+    lines = _stored(docs.join(wanted, "doc_id").select("doc_id", _lines(F.col("text")).alias("lines"), "places").select(
         "doc_id", "lines", F.explode("places").alias("place")
-    ).select(_at("doc_id", "place"), F.split(_trimmed(F.get("lines", "place")), " ").alias("words")).checkpoint()
+    ).select(_at("doc_id", "place"), _trimmed(F.get("lines", "place")).alias("line")))
     keys = _variants(lines)
     earliest = keys.groupBy("key").agg(
         F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("whole"), F.col("at"))).alias("first_whole")
     ).where("n > 1")
     earlier = F.when(F.col("whole"), F.col("first")).otherwise(F.col("first_whole"))
     pairs = keys.join(earliest, "key").select("at", earlier.alias("earlier")).where("earlier < at").distinct()
-    other = lines.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words"))
-    return pairs.join(lines, "at").join(other, "earlier").where(
-        _one_word_apart(F.col("words"), F.col("earlier_words"))).select("at").distinct()
+    other = lines.select(F.col("at").alias("earlier"), F.col("line").alias("earlier_line"))
+    # The words come from a generator of one row, as a filter would split the lines anew for each word.
+    words = F.struct(F.split("line", " ").alias("a"), F.split("earlier_line", " ").alias("b"))
+    return pairs.join(lines, "at").join(other, "earlier").select("at", F.explode(F.array(words)).alias("words")).where(
+        _one_word_apart(F.col("words.a"), F.col("words.b"))).select("at").distinct()
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder as compressed Parquet and read again."""
+    path = work_dir(rows.sparkSession, "lines")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _at(doc_id: str, place: str) -> Column:
@@ -120,8 +128,7 @@ def deduplicate_lines(docs: DataFrame, near_words: int = 8) -> DataFrame:
         _at("doc_id", "place"), F.xxhash64(line).alias("h"), F.hash(line).alias("g"), words.alias("words"), near.alias("near")
     ).select("at", "h", "g", *(F.when(F.col("near"), k).alias(name) for name, k in zip(_HALVES, _halves(F.col("words")), strict=True)))
     distinct = distinct.groupBy("h", "g").agg(F.min("at").alias("at"), *(F.first(k).alias(k) for k in _HALVES))
-    ensure_checkpoint_dir(docs.sparkSession)
-    distinct = distinct.select("at", *_HALVES).checkpoint()
+    distinct = _stored(distinct.select("at", *_HALVES))
     kept = distinct.select("at").join(_near_lines(text, distinct), "at", "left_anti").groupBy(
         F.floor(F.col("at") / 2**32).cast("long").alias("_doc")).agg(
         F.collect_list(F.pmod("at", F.lit(2**32)).cast("int")).alias("_kept"))
