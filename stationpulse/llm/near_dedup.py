@@ -7,13 +7,15 @@ documents are linked when their sets have a Jaccard similarity of at least
 
 1. Documents with the same set are one class; only the class's smallest id goes on.
 2. Every tree of the forest orders the classes by its own sequence of minimum
-   hashes.  Neighbours in that order that agree on a long enough prefix form a
-   region.  With sixteen trees and a prefix of four, a pair at 0.8 shares no
-   region with a probability of 0.0002.
-3. The members of a region are compared on their full sets.  A region of more
-   than ``block`` members is cut into blocks, and all pairs of blocks are compared, in
-   tasks of their own.  Cutting it by a deeper prefix instead would lose links.
-4. Each comparison returns the links that connect its members, at most one for
+   hashes.  Neighbours in that order that agree on the first four form a
+   region.  With sixteen trees, a pair at 0.8 shares no region with a probability of 0.0002.
+3. A region of up to ``block`` members is compared as a whole, on full sets.  In a
+   denser one the order goes deeper, to eight hashes: it is cut into runs of neighbours, and
+   each run is compared.  That connects most members of a group of near copies.
+4. What a run may have missed is then made good: members of a dense region that are not
+   connected with its largest group are compared with all of the region, in blocks
+   that are tasks of their own.  Members that are connected already need no more comparisons.
+5. Each comparison returns the links that connect its members, at most one for
    each member, and the components follow from these.
 """
 
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationpulse.config import ensure_checkpoint_dir
@@ -131,6 +133,56 @@ def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "shingles": [s.tobytes() for s in shingle_sets(part["text"])]})
 
 
+def _links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links ``src, dst`` that connect what is linked within each unit of ``members`` (``doc_id, unit``)."""
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids = group["doc_id"].to_numpy()
+        links = spanning_links([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["src", "dst"], dtype="int64")
+
+    # Trees often find the same members: compare them once.
+    seen = F.xxhash64("doc_id")
+    units = members.groupBy("unit").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(seen).alias("a"), F.sum(F.shiftright(seen, 24)).alias("b")
+    ).where("n > 1").groupBy("n", "a", "b").agg(F.min("unit").alias("unit"))
+    wanted = members.join(units.select("unit"), "unit").groupBy("doc_id").agg(F.collect_list("unit").alias("units"))
+    return (
+        docs.join(wanted, "doc_id")
+        .mapInPandas(_with_sets, "doc_id long, units array<long>, shingles binary")
+        .select("doc_id", "shingles", F.explode("units").alias("unit"))
+        .groupBy("unit").applyInPandas(compare, "src long, dst long")
+    )
+
+
+def _runs(placed: DataFrame, block: int) -> DataFrame:
+    """``doc_id, unit``: sparse regions as they are, dense ones cut into runs of neighbours."""
+    dense = placed.where(F.col("size") > block).withColumn(
+        "run", F.floor((F.col("deeper") / 2.0**64 + 0.5) * F.ceil(F.col("size") / block)))
+    # Many members may agree on the deeper prefix too.
+    parts = dense.groupBy("region", "run").agg(F.ceil(F.count(F.lit(1)) / (2 * block)).alias("parts"))
+    dense = dense.join(parts, ["region", "run"]).select("doc_id", F.xxhash64(
+        "region", "run", F.pmod(F.xxhash64("doc_id", "region"), "parts")).alias("unit"))
+    return placed.where(F.col("size") <= block).select("doc_id", F.col("region").alias("unit")).unionByName(dense)
+
+
+def _unconnected(dense: DataFrame, labels: DataFrame, block: int) -> DataFrame:
+    """``doc_id, unit``: members outside the largest group of their region, beside all of that region."""
+    dense = dense.join(labels, "doc_id", "left").select("doc_id", "region", F.coalesce("label", "doc_id").alias("label"))
+    groups = dense.groupBy("region", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("region").agg(
+        F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("size"))
+    groups = groups.where("size > main.n").select(
+        "region", F.col("main.label").alias("main"), F.ceil(F.col("size") / block).alias("all_blocks"),
+        F.ceil((F.col("size") - F.col("main.n")) / block).alias("rest_blocks"))
+    dense, own = dense.join(groups, "region"), F.xxhash64("doc_id")
+
+    def beside(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    rest = dense.where("label != main").select("doc_id", "region", F.pmod(own, "rest_blocks").alias("a"), beside("all_blocks").alias("b"))
+    every = dense.select("doc_id", "region", beside("rest_blocks").alias("a"), F.pmod(own, "all_blocks").alias("b"))
+    return rest.unionByName(every).select("doc_id", F.xxhash64("region", "a", "b").alias("unit")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, block: int = 256) -> DataFrame:
     """One row for each document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -148,34 +200,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, block: int = 256) -> Dat
 
     classes = signed.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(t).alias(t) for t in trees))
-    members = classes.select("doc_id", F.explode(F.array(*trees)).alias("region"))
+    # A tree's order goes on with the hashes of the next tree.
+    members = classes.select("doc_id", F.explode(F.array(*(
+        F.struct(F.col(t).alias("region"), F.col(after).alias("deeper"))
+        for t, after in zip(trees, trees[1:] + trees[:1], strict=True)))).alias("place")).select("doc_id", "place.*")
     regions = members.groupBy("region").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    own, blocks = F.col("own"), F.ceil(F.col("size") / block).cast("int")
-    members = members.join(regions, "region").withColumn(
-        "own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    ).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "doc_id", F.xxhash64("region", F.least(own, "other"), F.greatest(own, "other")).alias("unit")
-    ).checkpoint()
-    # Trees often find the same members: compare them once.
-    seen = F.xxhash64("doc_id")
-    units = members.groupBy("unit").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(seen).alias("a"), F.sum(F.shiftright(seen, 24)).alias("b")
-    ).where("n > 1").groupBy("n", "a", "b").agg(F.min("unit").alias("unit"))
-    wanted = members.join(units.select("unit"), "unit").groupBy("doc_id").agg(F.collect_list("unit").alias("units"))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["doc_id"].to_numpy()
-        links = spanning_links([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["src", "dst"], dtype="int64")
-
-    links = (
-        docs.join(wanted, "doc_id")
-        .mapInPandas(_with_sets, "doc_id long, units array<long>, shingles binary")
-        .select("doc_id", "shingles", F.explode("units").alias("unit"))
-        .groupBy("unit").applyInPandas(compare, "src long, dst long")
-    )
-    labels = connected_components(links).withColumnRenamed("node", "doc_id")
-    components = classes.select("digest", "doc_id").join(labels, "doc_id", "left").select(
+    placed = members.join(regions, "region").checkpoint()
+
+    labels = connected_components(_links(docs, _runs(placed, block), percent))
+    missing = _unconnected(placed.where(F.col("size") > block), labels.withColumnRenamed("node", "doc_id"), block).checkpoint()
+    if not missing.isEmpty():
+        labels = connected_components(_links(docs, missing, percent).unionByName(
+            labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))))
+    components = classes.select("digest", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("label", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return signed.select("doc_id", "n_shingles", "digest").join(components, "digest", "left").select(

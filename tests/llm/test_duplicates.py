@@ -57,6 +57,17 @@ def test_near_duplicates_match_all_pairs(spark):
         assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (want[i] == i) for i, r in got.items())
 
 
+def test_dense_regions_lose_no_links(spark):
+    # One large group of near copies, some of them only linked through others, beside texts that share half of it.
+    rows = list(enumerate(variations(21, copies=90)))
+    rows += [(200 + i, " ".join(t.split()[:60] + [f"z{i}_{k % 50}" for k in range(9 * i, 9 * i + 60)])) for i, t in rows[:20]]
+    sets = {i: {tuple(w[j : j + 5]) for j in range(len(w) - 4)} for i, t in rows for w in [t.split()]}
+    want = components(sets, [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])])
+    for block in (256, 6):
+        got = {r["doc_id"]: r["component_id"] for r in near_duplicates(frame(spark, rows), block=block).collect()}
+        assert got == want
+
+
 def test_links_of_large_groups_match_those_of_small_ones():
     draw = np.random.default_rng(1)
     base = draw.integers(0, 2**60, 200).astype(np.uint64)
