@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationpulse.config import ensure_checkpoint_dir
+from stationpulse.config import ensure_checkpoint_dir, work_dir
 from stationpulse.llm.shingles import WordHashes, chunks
 from stationpulse.operators.iterative import connected_components
 from stationpulse.sources.tables import read_table
@@ -133,21 +133,26 @@ def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "shingles": [s.tobytes() for s in shingle_sets(part["text"])]})
 
 
-def _links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links ``src, dst`` that connect what is linked within each unit of ``members`` (``doc_id, unit``)."""
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["doc_id"].to_numpy()
-        links = spanning_links([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["src", "dst"], dtype="int64")
-
+def _with_units(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents in ``members`` (``doc_id, unit``), each with the array of its ``units`` to compare."""
     # Trees often find the same members: compare them once.
     seen = F.xxhash64("doc_id")
     units = members.groupBy("unit").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(seen).alias("a"), F.sum(F.shiftright(seen, 24)).alias("b")
     ).where("n > 1").groupBy("n", "a", "b").agg(F.min("unit").alias("unit"))
-    wanted = members.join(units.select("unit"), "unit").groupBy("doc_id").agg(F.collect_list("unit").alias("units"))
+    units = units.select("unit", F.col("unit").alias("compared"))
+    return docs.join(members.join(units, "unit", "left").groupBy("doc_id").agg(F.collect_list("compared").alias("units")), "doc_id")
+
+
+def _links(texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``src, dst`` that connect what is linked within each of the ``units``."""
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids = group["doc_id"].to_numpy()
+        links = spanning_links([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["src", "dst"], dtype="int64")
+
     return (
-        docs.join(wanted, "doc_id")
+        texts.where(F.size("units") > 0)
         .mapInPandas(_with_sets, "doc_id long, units array<long>, shingles binary")
         .select("doc_id", "shingles", F.explode("units").alias("unit"))
         .groupBy("unit").applyInPandas(compare, "src long, dst long")
@@ -207,10 +212,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, block: int = 256) -> Dat
     regions = members.groupBy("region").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     placed = members.join(regions, "region").checkpoint()
 
-    labels = connected_components(_links(docs, _runs(placed, block), percent))
+    # Both comparisons read these texts, so that the rest of the corpus is shuffled only once.
+    path = work_dir(spark, "texts")
+    _with_units(docs, _runs(placed, block)).write.parquet(path)
+    texts = spark.read.schema("doc_id long, text string, units array<long>").parquet(path)
+    labels = connected_components(_links(texts, percent))
     missing = _unconnected(placed.where(F.col("size") > block), labels.withColumnRenamed("node", "doc_id"), block).checkpoint()
     if not missing.isEmpty():
-        labels = connected_components(_links(docs, missing, percent).unionByName(
+        labels = connected_components(_links(_with_units(texts.drop("units"), missing), percent).unionByName(
             labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))))
     components = classes.select("digest", "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("label", "doc_id").alias("component_id"))
