@@ -37,9 +37,10 @@ _FOUND = re.compile("|".join((
     r"(?<![\w-])(?P<card>[3-6]\d{3}(?:[ -]?\d{3,6}){2,4}|\d{4}(?:[ -]?\d{4}){3})(?![\w-])",
     r"(?<!\w)(?P<iban>[A-Z]{2}\d{2}[A-Z0-9]{11,30})(?!\w)",
     r"(?<!\w)(?P<access>AKIA[0-9A-Z]{16})(?!\w)",
-    r"(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?P<secret>(?=[^\s\"']{0,200}\d)[^\s\"']{6,200})",
     rf"(?<!\w)(?P<title>{'|'.join(_MALE + _FEMALE + _OTHER)})\.? (?:(?P<given>{_NAME}) )?(?P<surname>{_NAME})",
 )))
+#: A secret runs to the next space or quote. Whether it holds a digit is tested afterwards, so that no run is read twice.
+_SECRET = re.compile(r"(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?P<secret>[^\s\"']{6,})")
 #: A cheap test: texts without any of these hold nothing to replace.
 _MAYBE = re.compile(r"\d|@|AKIA|(?<!\w)(?:" + "|".join(_MALE + _FEMALE + _OTHER) + r")(?!\w)")
 
@@ -48,7 +49,18 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str]]:
     """Start, end and kind of each value to replace, in order."""
     if not isinstance(text, str) or not _MAYBE.search(text):
         return
-    for m in _FOUND.finditer(text):
+    at = 0
+    for secret in _SECRET.finditer(text):
+        if re.search(r"\d", secret["secret"]):
+            yield from _others(text, at, secret.start("secret"))
+            yield *secret.span("secret"), "secret"
+            at = secret.end()
+    yield from _others(text, at, len(text))
+
+
+def _others(text: str, start: int, stop: int) -> Iterator[tuple[int, int, str]]:
+    """What ``entities`` finds in a part of the text without secrets."""
+    for m in _FOUND.finditer(text, start, stop):
         if m["surname"]:
             gender = "m" if m["title"] in _MALE else "f" if m["title"] in _FEMALE else ""
             if m["given"]:

@@ -109,6 +109,14 @@ def test_surrogates_keep_form_and_tell_values_apart(spark):
     assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4} and 4\d{15}", got[911]["text"]) and got[911]["n_replaced"] == 2
 
 
+def test_long_secrets_are_found_whole():
+    # Invented secrets.
+    for secret in ("aB3." * 150, "x" * 300 + "7" + "y" * 300):
+        text = f"token = {secret} and password: 'nodigits' of anna@a.example.com"
+        assert [(text[a:b], kind) for a, b, kind in pii.entities(text)] == [(secret, "secret"), ("anna@a.example.com", "email")]
+    assert [kind for *_, kind in pii.entities("token=" * 200_000 + " 10.0.0.7")] == ["ip"]
+
+
 def test_leaks_with_replaced_words(spark):
     draw = random.Random(5)
     item = words(draw, 30).split()
