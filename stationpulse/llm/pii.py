@@ -5,6 +5,10 @@ numbers, passwords and tokens after their name, access keys, and people's names
 A surrogate keeps length, punctuation, letter case and script; names keep their gender,
 as far as the title tells it.
 
+A name after a title goes on over initials, particles such as "van" and all further capitalised
+words, up to a word that is never part of a name ("The").  Each of its words is then replaced wherever the
+document has it, with or without a title, by the same surrogate.  Initials and particles stay.
+
 The same value gets the same surrogate in every document, drawn from a hash with
 the secret ``key``.  Surrogates of all distinct values are checked together: two
 values never share one, and none is a value that occurs itself.  Whichever fails is drawn again.
@@ -24,10 +28,20 @@ from stationpulse.config import ensure_checkpoint_dir
 from stationpulse.sources.tables import read_table
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_NAME = r"[A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+(?:-[A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+)?"
+_CAPITAL = f"[{''.join(c for c in map(chr, range(0x530)) if c.isupper())}]"
 _MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н")
 _FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа")
 _OTHER = ("Dr", "Prof")
+_TITLE = rf"(?:{'|'.join(_MALE + _FEMALE + _OTHER)})(?!\w)\.?[ \u00a0]"
+#: Capitalised in headings and at the start of sentences, but hardly ever part of a name. They end a name, except right after a title.
+_NO_NAME = (
+    "The|And|Or|But|If|Of|On|In|At|By|For|From|With|About|As|Is|Was|Are|Were|Has|Had|Have|He|She|It|We|You|They|His|Her|Their|Our|"
+    "This|That|These|Those|Who|What|When|Where|Why|How|Not|Der|Die|Ein|Eine|Und|Oder|Ist|War|Hat|Mit|Er|Sie|Es|Wir|Ich|"
+    "Les|Une|Et|Est|Il|Elle|Dans|Pour|Avec|Los|Las|Una|Para|Por|И|В|На|Он|Она|Не|Что|Это")
+#: One word of a name; the parts of "Meier-Schmidt" and "O'Brien" count as words of their own.
+_WORD = rf"(?!{_TITLE})(?:{_CAPITAL}['’])?{_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)*"
+_BETWEEN = rf"(?:{_CAPITAL}(?:\.[ \u00a0]?|[ \u00a0])|(?:van|von|vom|der|den|de|del|della|di|da|do|dos|du|la|le|zu|zur|ten|ter|bin|ibn|al|el)[ \u00a0])*"
+_NAME_WORD = re.compile(rf"(?<![^\W\d_]){_CAPITAL}[^\W\d_]+")
 #: Each pattern's group of the same name is what gets replaced. Repetitions are bounded, as texts may be one long word.
 _FOUND = re.compile("|".join((
     r"(?<![\w.+-])(?P<email>[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8})",
@@ -37,7 +51,7 @@ _FOUND = re.compile("|".join((
     r"(?<![\w-])(?P<card>[3-6]\d{3}(?:[ -]?\d{3,6}){2,4}|\d{4}(?:[ -]?\d{4}){3})(?![\w-])",
     r"(?<!\w)(?P<iban>[A-Z]{2}\d{2}[A-Z0-9]{11,30})(?!\w)",
     r"(?<!\w)(?P<access>AKIA[0-9A-Z]{16})(?!\w)",
-    rf"(?<!\w)(?P<title>{'|'.join(_MALE + _FEMALE + _OTHER)})\.? (?:(?P<given>{_NAME}) )?(?P<surname>{_NAME})",
+    rf"(?<!\w)(?P<titles>(?:{_TITLE}){{1,4}})(?P<name>{_BETWEEN}{_WORD}(?:[ \u00a0]{_BETWEEN}(?!(?:{_NO_NAME})(?!\w)){_WORD})*)",
 )))
 #: A secret runs to the next space or quote. Whether it holds a digit is tested afterwards, so that no run is read twice.
 _SECRET = re.compile(r"(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?P<secret>[^\s\"']{6,})")
@@ -45,30 +59,41 @@ _SECRET = re.compile(r"(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\
 _MAYBE = re.compile(r"\d|@|AKIA|(?<!\w)(?:" + "|".join(_MALE + _FEMALE + _OTHER) + r")(?!\w)")
 
 
-def entities(text: str | None) -> Iterator[tuple[int, int, str]]:
-    """Start, end and kind of each value to replace, in order."""
+def entities(text: str | None) -> list[tuple[int, int, str, str]]:
+    """Start, end, kind and value of each place to replace, in order."""
     if not isinstance(text, str) or not _MAYBE.search(text):
-        return
-    at = 0
+        return []
+    found, at = [], 0
     for secret in _SECRET.finditer(text):
         if re.search(r"\d", secret["secret"]):
-            yield from _others(text, at, secret.start("secret"))
-            yield *secret.span("secret"), "secret"
+            found += _FOUND.finditer(text, at, secret.start("secret"))
+            found.append(secret)
             at = secret.end()
-    yield from _others(text, at, len(text))
-
-
-def _others(text: str, start: int, stop: int) -> Iterator[tuple[int, int, str]]:
-    """What ``entities`` finds in a part of the text without secrets."""
-    for m in _FOUND.finditer(text, start, stop):
-        if m["surname"]:
-            gender = "m" if m["title"] in _MALE else "f" if m["title"] in _FEMALE else ""
-            if m["given"]:
-                yield *m.span("given"), f"given {gender}".strip()
-            yield *m.span("surname"), "surname"
-        else:
-            kind = m.lastgroup
-            yield *m.span(kind), kind
+    found += _FOUND.finditer(text, at)
+
+    names: dict[str, tuple[str, str]] = {}
+    for m in found:
+        if m.lastgroup == "name":
+            titles = re.findall(r"[^\s.]+", m["titles"])
+            gender = " m" if any(t in _MALE for t in titles) else " f" if any(t in _FEMALE for t in titles) else ""
+            words = _NAME_WORD.findall(m["name"])
+            last = re.split(r"[ \u00a0]", m["name"])[-1]
+            for k, word in enumerate(words):
+                kind = "surname" if k >= len(words) - len(_NAME_WORD.findall(last)) else f"given{gender}"
+                # A word has one surrogate in a document; a title that tells the gender decides.
+                if names.get(word.upper(), ("given",))[0] == "given":
+                    names[word.upper()] = kind, word.capitalize() if word.isupper() else word
+    places = [(*m.span(m.lastgroup), m.lastgroup, m[m.lastgroup]) for m in found if m.lastgroup != "name"]
+    if not names:
+        return places
+    out, at = [], 0
+    for place in [*places, (len(text), len(text), "", "")]:
+        for m in _NAME_WORD.finditer(text, at, place[0]):
+            if m[0].upper() in names:
+                out.append((*m.span(), *names[m[0].upper()]))
+        out.append(place)
+        at = place[1]
+    return out[:-1]
 
 
 def _name(draw: Iterator[int], like: str, kind: str, syllables: int) -> str:
@@ -134,13 +159,14 @@ def _surrogates(values: DataFrame, key: str) -> DataFrame:
 def _detect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame([(d, *e) for d, t in zip(batch["doc_id"], batch["text"], strict=True)
-                            for e in sorted({(kind, t[a:b]) for a, b, kind in entities(t)})], columns=["doc_id", "kind", "value"])
+                            for e in sorted({e[2:] for e in entities(t)})], columns=["doc_id", "kind", "value"])
 
 
 def _replace(text: str, known: dict[tuple[str, str], str]) -> tuple[str, int]:
     parts, last, n = [], 0, 0
-    for a, b, kind in entities(text):
-        parts += text[last:a], known[kind, text[a:b]]
+    for a, b, kind, value in entities(text):
+        new = known[kind, value]
+        parts += text[last:a], new.upper() if text[a:b].isupper() else new
         last, n = b, n + 1
     return "".join(parts) + text[last:], n
 

@@ -113,8 +113,27 @@ def test_long_secrets_are_found_whole():
     # Invented secrets.
     for secret in ("aB3." * 150, "x" * 300 + "7" + "y" * 300):
         text = f"token = {secret} and password: 'nodigits' of anna@a.example.com"
-        assert [(text[a:b], kind) for a, b, kind in pii.entities(text)] == [(secret, "secret"), ("anna@a.example.com", "email")]
-    assert [kind for *_, kind in pii.entities("token=" * 200_000 + " 10.0.0.7")] == ["ip"]
+        assert [(text[a:b], kind) for a, b, kind, _ in pii.entities(text)] == [(secret, "secret"), ("anna@a.example.com", "email")]
+    assert [kind for _, _, kind, _ in pii.entities("token=" * 200_000 + " 10.0.0.7")] == ["ip"]
+
+
+def test_every_mention_of_a_name_gets_its_surrogate(spark):
+    # Invented people.
+    texts = [
+        "Mrs. Anna Meier called. Meier left, and MEIER wrote. The Meierhof is open.",
+        "Dr. Anna Maria Schmidt and Mr. J. Smith met Prof. Dr. Jan van der Berg-Stein. Smith, Berg and Maria left.",
+        "Yes, Novak: Ms. Eva Novak The Writer. The end of Novak's book, by Dr. Eva Novak.",
+        "Herr O'Brien, Mr. Šimon Říha, Dr. DAS: Das",
+    ]
+    got = [r["text"] for r in pii.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    m = re.fullmatch(r"Mrs\. (\w+a) (\w+) called\. (\w+) left, and (\w+) wrote\. The Meierhof is open\.", got[0])
+    assert m and m[2] == m[3] != "Meier" and m[4] == m[2].upper()
+    m = re.fullmatch(r"Dr\. (\w+) (\w+) (\w+) and Mr\. J\. (\w+) met Prof\. Dr\. (\w+) van der (\w+)-(\w+)\. (\w+), (\w+) and (\w+) left\.", got[1])
+    assert m and (m[4], m[6], m[2]) == m.group(8, 9, 10)
+    assert not set(m.groups()) & {"Anna", "Maria", "Schmidt", "Smith", "Jan", "Berg", "Stein"}
+    m = re.fullmatch(r"Yes, (\w+): Ms\. (\w+a) (\w+) The Writer\. The end of (\w+)'s book, by Dr\. (\w+) (\w+)\.", got[2])
+    assert m and m[1] == m[3] == m[4] == m[6] != "Novak" and m[2] == m[5] != "Eva"
+    assert not re.search("Brien|Šimon|Říha|(?i:das)", got[3])
 
 
 def test_leaks_with_replaced_words(spark):
