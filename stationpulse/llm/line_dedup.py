@@ -4,21 +4,26 @@ A line is removed when an earlier one (by ``doc_id``, then line number) has the
 same text, or, for lines of at least ``near_words`` words, differs from it by one word
 replaced, added or left out.  Blank lines stay.
 
-Near lines come from a deletion-neighbourhood join: every variant of a line with
-one word left out becomes a hashed key, and lines with an equal key are compared
-word by word.  Only distinct lines that share a half with another line make
+Near lines come from a deletion-neighbourhood join: each gap in a line becomes a
+key, a hash of the words before and after it in their order.  A gap is the place of a
+word left out, or lies between two words.  All lines with an equal key are one word apart,
+so the earliest of them stands for the others.  Only distinct lines that share a half with another line make
 variants: a single edit leaves the first or the last half of a line as it is.
 Every group of equal keys is reduced to its earliest line, never to its pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationpulse.config import work_dir
 from stationpulse.sources.tables import read_table
 
+#: Words of a line are hashed in blocks of 2 to this power.
+_BLOCK_BITS = 6
 _HALVES = ["half_a", "half_b", "half_c", "half_d"]
 
 
@@ -38,35 +43,38 @@ def _halves(words: Column) -> list[Column]:
             F.xxhash64(F.slice(words, a + 1, n), F.lit(2)), F.xxhash64(F.slice(words, b + 2, n), F.lit(2))]
 
 
-def _variants(lines: DataFrame) -> DataFrame:
-    """Rows ``at, key, whole`` for each line: one word replaced, one word left out, and the line itself.
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed only once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    A word sequence is hashed as the sum over its pairs of neighbouring words, so
-    leaving one word out changes three terms.
-    """
-    n, ends = F.size("ends") - 2, F.col("ends")
 
-    def pair(a, b) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(a, b), 24)
+def _starts(words: Column) -> Column:
+    """Hashes of the first 0, 1, 2, … words, in blocks so that long lines take little more than their share."""
+    blocks = F.sequence(F.lit(0), F.shiftright(F.size(words), _BLOCK_BITS))
 
-    total = F.aggregate(F.sequence(F.lit(0), n), F.lit(0).cast("long"),
-                        lambda total, i: total + pair(F.get(ends, i), F.get(ends, i + 1)))
+    def all_starts(before: Column) -> Column:
+        def start(i: Column) -> Column:
+            block = F.shiftright(i, _BLOCK_BITS)
+            first = F.shiftleft(block, _BLOCK_BITS)
+            return F.xxhash64(F.get(before, block), F.slice(words, first + 1, i - first))
 
-    def without(i: Column) -> Column:
-        before, word, after = F.get(ends, i - 1), F.get(ends, i), F.get(ends, i + 1)
-        return F.col("total") - pair(before, word) - pair(word, after) + pair(before, after)
+        return F.transform(F.sequence(F.lit(0), F.size(words)), start)
 
-    def key(value: Column, length: Column, place: Column, whole: bool) -> Column:
-        return F.struct(F.xxhash64(value, length, place).alias("key"), F.lit(whole).alias("whole"))
+    hashes = F.transform(blocks, lambda k: F.xxhash64(F.slice(words, F.shiftleft(k, _BLOCK_BITS) + 1, F.lit(1 << _BLOCK_BITS))))
+    return _with(hashes, lambda whole: _with(F.transform(blocks, lambda k: F.xxhash64(F.slice(whole, F.lit(1), k))), all_starts))
+
+
+def _variants(lines: DataFrame) -> DataFrame:
+    """Rows ``at, key`` for each gap of a line: in place of each word, and between words."""
+    def keys(words: Column, starts: Column, ends: Column) -> Column:
+        n = F.size(words)
+        return F.concat(
+            F.transform(F.sequence(F.lit(1), n), lambda i: F.xxhash64(F.get(starts, i - 1), F.get(ends, n - i), i)),
+            F.transform(F.sequence(F.lit(1), n + 1), lambda i: F.xxhash64(F.get(starts, i - 1), F.get(ends, n - i + 1), i)))
 
-    places = F.sequence(F.lit(1), n)
-    variants = F.concat(
-        F.transform(places, lambda i: key(without(i), n, i, True)),
-        F.transform(places, lambda i: key(without(i), n - 1, F.lit(0), False)),
-        F.array(key(F.col("total"), n, F.lit(0), True)))
-    # The padded words are a column of their own, as a lambda would build them anew for each word.
-    padded = lines.select("at", F.concat(F.array(F.lit("")), F.split("line", " "), F.array(F.lit(""))).alias("ends"))
-    return padded.withColumn("total", total).select("at", F.explode(variants).alias("v")).select("at", "v.*")
+    variants = _with(F.split("line", " "), lambda words: _with(_starts(words), lambda starts: _with(
+        F.reverse(words), lambda back: _with(_starts(back), lambda ends: keys(words, starts, ends)))))
+    return lines.select("at", F.explode(variants).alias("key"))
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -88,11 +96,8 @@ def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         "doc_id", "lines", F.explode("places").alias("place")
     ).select(_at("doc_id", "place"), _trimmed(F.get("lines", "place")).alias("line")))
     keys = _variants(lines)
-    earliest = keys.groupBy("key").agg(
-        F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("whole"), F.col("at"))).alias("first_whole")
-    ).where("n > 1")
-    earlier = F.when(F.col("whole"), F.col("first")).otherwise(F.col("first_whole"))
-    pairs = keys.join(earliest, "key").select("at", earlier.alias("earlier")).where("earlier < at").distinct()
+    earliest = keys.groupBy("key").agg(F.min("at").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = keys.join(earliest, "key").where("earlier < at").select("at", "earlier").distinct()
     other = lines.select(F.col("at").alias("earlier"), F.col("line").alias("earlier_line"))
     # The words come from a generator of one row, as a filter would split the lines anew for each word.
     words = F.struct(F.split("line", " ").alias("a"), F.split("earlier_line", " ").alias("b"))

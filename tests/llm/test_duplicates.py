@@ -134,6 +134,14 @@ def test_lines_match_word_edit_distance(spark):
     assert {r["doc_id"]: r["text"] for r in result.collect()} == want
 
 
+def test_reordered_lines_hide_no_near_line(spark):
+    menu = ["Home | News | Sport | Help | 2019", "Home | Sport | News | Help | 2019", "Home | Sport | News | Help | 2020"]
+    long = [f"w{k % 50}" for k in range(300)]
+    lines = [*menu, " ".join(long), " ".join(long[:200] + long[201:]), " ".join([*long[:130], "new", *long[131:]]), " ".join(long[1:] + long[:1])]
+    got = {r["doc_id"]: r["n_removed"] for r in deduplicate_lines(frame(spark, list(enumerate(lines)))).collect()}
+    assert got == {0: 0, 1: 0, 2: 1, 3: 0, 4: 1, 5: 1, 6: 0}
+
+
 def test_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(6, 32))
