@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stationpulse.config import work_dir
 from stationpulse.llm import decontamination, line_dedup, near_dedup, packing, quality
+from stationpulse.llm.documents import without_repeated_rows
 from stationpulse.sources.tables import read_table
 
 
@@ -31,8 +32,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group that is linked at a similarity of 0.8."""
-    kept = near_dedup.near_duplicates(docs, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    docs = without_repeated_rows(docs)
+    dropped = near_dedup.near_duplicates(docs, percent=80).where("not kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

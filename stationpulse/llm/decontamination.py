@@ -84,8 +84,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that overlap no benchmark item, unchanged."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that overlap no benchmark item, unchanged.  Those without an id are told apart by their text."""
+    named = docs.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text")))
+    leaks = contaminated(named.select(F.col("_id").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_id")).distinct()
+    return named.join(leaks, "_id", "left_anti").select(docs.columns)
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:

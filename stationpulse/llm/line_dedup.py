@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationpulse.config import work_dir
+from stationpulse.llm.documents import without_repeated_rows
 from stationpulse.sources.tables import read_table
 
 #: Words of a line are hashed in blocks of 2 to this power.
@@ -120,11 +121,13 @@ def _at(doc_id: str, place: str) -> Column:
 def deduplicate_lines(docs: DataFrame, near_words: int = 8) -> DataFrame:
     """Documents without their repeated lines, and with ``n_lines`` and ``n_removed``.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns stay as
-    they are, but for ``n_lines`` and ``n_removed``, which are replaced.  Blank lines
+    ``docs`` needs ``doc_id`` and ``text``; other columns stay as
+    they are, but for ``n_lines`` and ``n_removed``, which are replaced.  Rows with the same id and
+    text become one; a document without an id has no place in the order and keeps all its lines.  Blank lines
     count in neither.  A null text stays null; a text may end up empty.
     """
-    text = docs.select("doc_id", "text")
+    docs = without_repeated_rows(docs)
+    text = docs.where("doc_id is not null").select("doc_id", "text")
     line = _trimmed(F.col("line"))
     words = F.split(line, " ")
     near = F.size(words) >= near_words
@@ -144,8 +147,10 @@ def deduplicate_lines(docs: DataFrame, near_words: int = 8) -> DataFrame:
     found = F.coalesce("_kept", F.array().cast("array<int>"))
     rest = F.array_join(F.transform(F.array_sort(F.concat(found, blank)), lambda i: F.get("_lines", i)), "\n")
     total = F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines") - F.size(blank))
+    unnamed = F.col("doc_id").isNull()
     return joined.withColumns({
-        "text": F.when(F.col("text").isNotNull(), rest), "n_lines": total, "n_removed": total - F.size(found),
+        "text": F.when(unnamed, F.col("text")).when(F.col("text").isNotNull(), rest),
+        "n_lines": total, "n_removed": F.when(unnamed, 0).otherwise(total - F.size(found)),
     }).drop("_doc", "_kept", "_lines")
 
 

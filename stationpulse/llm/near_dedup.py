@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationpulse.config import ensure_checkpoint_dir, work_dir
+from stationpulse.llm.documents import without_repeated_rows
 from stationpulse.llm.shingles import WordHashes, chunks
 from stationpulse.operators.iterative import connected_components
 from stationpulse.sources.tables import read_table
@@ -81,6 +82,11 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
+def _sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"n_shingles": [len(s) for s in shingle_sets(batch["text"])]}, dtype="int64")
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Positions of linked sets: enough links to connect all that are connected, without cycles."""
     root = list(range(len(sets)))
@@ -191,14 +197,19 @@ def _unconnected(dense: DataFrame, labels: DataFrame, block: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, percent: int = 85, block: int = 256) -> DataFrame:
     """One row for each document: ``doc_id, n_shingles, component_id, kept``.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns are
-    ignored.  A null or blank text has no shingles and is linked with nothing.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are
+    ignored.  Rows with the same id and text count as one; a document without an id is kept and has no component.  A null or blank text has no shingles and is linked with nothing.
     ``component_id`` is the smallest ``doc_id`` reachable by links, itself included.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     trees = [f"t{i}" for i in range(TREES)]
-    docs = docs.select("doc_id", "text")
+    docs = without_repeated_rows(docs.select("doc_id", "text"))
+    # These are read apart, as pandas would turn ids beside a null into inexact floats.
+    unnamed = docs.where("doc_id is null").select("text").mapInPandas(
+        _sizes, "n_shingles long").select(
+        F.lit(None).cast("long").alias("doc_id"), "n_shingles", F.lit(None).cast("long").alias("component_id"), F.lit(True).alias("kept"))
+    docs = docs.where("doc_id is not null")
     signed = docs.mapInPandas(
         _signatures, "doc_id long, n_shingles long, digest binary, " + ", ".join(f"{t} long" for t in trees)
     ).checkpoint()
@@ -225,7 +236,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, block: int = 256) -> Dat
         "digest", F.coalesce("label", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return signed.select("doc_id", "n_shingles", "digest").join(components, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")).unionByName(unnamed)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

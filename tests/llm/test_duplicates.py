@@ -6,6 +6,8 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
+from stationpulse.llm.decontamination import decontaminate
 from stationpulse.llm.embedding_dedup import near_vectors
 from stationpulse.llm.line_dedup import deduplicate_lines
 from stationpulse.llm.near_dedup import near_duplicates, spanning_links
@@ -142,6 +144,25 @@ def test_reordered_lines_hide_no_near_line(spark):
     assert got == {0: 0, 1: 0, 2: 1, 3: 0, 4: 1, 5: 1, 6: 0}
 
 
+def test_documents_without_id_and_repeated_rows(spark):
+    big = 2**60 + 1
+    own = " ".join(f"w{k}" for k in range(40))
+    rows = [(None, own), (None, "one\ntwo"), (big, own), (big, own), (7, "one\nthree"), (7, "one\nthree"), (8, "one")]
+    lines = [(r["doc_id"], r["text"], r["n_lines"], r["n_removed"]) for r in deduplicate_lines(frame(spark, rows)).collect()]
+    assert sorted(lines, key=str) == sorted(
+        [(None, own, 1, 0), (None, "one\ntwo", 2, 0), (big, own, 1, 0), (7, "one\nthree", 2, 0), (8, "", 1, 1)], key=str)
+    near = [tuple(r) for r in near_duplicates(frame(spark, rows)).collect()]
+    assert sorted(near, key=str) == sorted(
+        [(None, 36, None, True), (None, 1, None, True), (big, 36, big, True), (7, 1, 7, True), (8, 1, 8, True)], key=str)
+    docs = frame(spark, rows)
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.keep_one_of_near_duplicates):
+        docs = stage(spark, docs, "")
+    assert sorted((r["doc_id"] or 0) for r in docs.collect()) == [0, 0, 7, big]
+    benchmark = spark.createDataFrame([(1, own)], "item_id long, text string")
+    assert [(r["doc_id"], r["text"]) for r in decontaminate(docs, benchmark).orderBy("doc_id").collect()] == [
+        (None, "one\ntwo"), (7, "one\nthree")]
+
+
 def test_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(6, 32))
