@@ -1,6 +1,7 @@
 """Documents that hold benchmark passages, found with spaced-seed hashes.
 
-Texts become words: runs of letters and digits, lower-cased.  A fixed mask picks
+Texts become words: runs of letters and digits, lower-cased; in scripts written without
+spaces each letter is a word.  A fixed mask picks
 some of the words at each place and ignores the others, so that a
 passage still gives equal hashes after words in it were replaced.  Hashes of all
 documents are joined with those of the benchmark, and around each hit the
@@ -8,12 +9,15 @@ document and the item are compared word by word.
 
 A document overlaps an item where ``WINDOW`` words in a row (or the whole item, if
 shorter) agree in at least ``MATCHING`` percent of their places.  The masks find
-every such window with up to two replaced words.  Items with fewer words than a mask spans are
-too short to tell a leak from chance, and match nothing.
+every such window with up to two replaced words, and shorter items have masks of their own
+that do the same.  Items of fewer than ``SHORTEST`` words say too little with a word replaced: they
+must occur word for word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,31 +25,37 @@ from stationpulse.sources.tables import read_table
 
 WINDOW = 13
 MATCHING = 80
-#: Places of the words that each mask looks at.
+SHORTEST = 8
+#: Places of the words that each mask looks at: for items of at least ``WINDOW`` words, and for shorter ones.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
-SPAN = max(m[-1] for m in MASKS) + 1
+SHORT_MASKS = ((0, 1, 2, 4, 5), (0, 1, 5, 6, 7), (0, 1, 3, 4, 9))
+_UNSPACED = "[" + "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")) + "]"
 #: The benchmark is broadcast in parts of at most this many items' hashes.
 PART = 500_000
 
 
 def _word_hashes(text: Column) -> Column:
     """The text's words as hashes, made by a generator of one row so that no later filter makes them again."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    spaced = F.regexp_replace(F.lower(text), _UNSPACED, " $0 ")
+    words = F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "")
     return F.explode(F.array(F.transform(words, lambda w: F.xxhash64(w))))
 
 
-def _seeds(words: str) -> Column:
-    """Structs ``at, key`` for every place of a word array and every mask that fits there."""
-    at = F.col("at")
-    return F.array(*(
-        F.when(at + mask[-1] < F.size(words), F.xxhash64(F.lit(number), *(F.get(words, at + i) for i in mask)))
-        for number, mask in enumerate(MASKS)))
+def masks_for(n: int) -> tuple[tuple[int, ...], ...]:
+    """The masks that find an item of ``n`` words."""
+    if n < SHORTEST:
+        return (tuple(range(n)),)
+    return MASKS if n >= WINDOW else tuple(m for m in SHORT_MASKS if m[-1] < n)
 
 
-def _places(df: DataFrame, words: str) -> DataFrame:
-    last = F.size(words) - min(m[-1] + 1 for m in MASKS)
+def _places(df: DataFrame, words: str, masks: Iterable[tuple[int, ...]]) -> DataFrame:
+    """A row with ``at`` and ``key`` for every place of a word array and every mask that fits there."""
+    at, last = F.col("at"), F.size(words) - min(m[-1] + 1 for m in masks)
+    keys = F.array(*(
+        F.when(at + m[-1] < F.size(words), F.xxhash64(F.lit(",".join(map(str, m))), *(F.get(words, at + i) for i in m)))
+        for m in masks))
     return df.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last))).withColumn(
-        "key", F.explode(_seeds(words))).where("key is not null")
+        "key", F.explode(keys)).where("key is not null")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -58,7 +68,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.where("item_id is not null").select(
         "item_id", _word_hashes(F.col("text")).alias("item")).distinct()
-    seeds = _places(items, "item").select("key", "item_id", F.col("at").alias("item_at"), "item")
+    lengths = items.where(F.size("item") > 0).select(F.least(F.size("item"), F.lit(WINDOW)).alias("n")).distinct()
+    masks = {r["n"]: masks_for(r["n"]) for r in lengths.collect()}
+    used = sorted({m for own in masks.values() for m in own})
+    if not used:
+        return docs.select("doc_id").crossJoin(items.select("item_id")).select(
+            "doc_id", "item_id", F.lit(0).alias("start"), F.lit(0).alias("matching")).where(F.lit(False))
+    seeds = None
+    for n, own in masks.items():
+        part = _places(items.where(F.least(F.size("item"), F.lit(WINDOW)) == n), "item", own)
+        seeds = part if seeds is None else seeds.unionByName(part)
+    seeds = seeds.select("key", "item_id", F.col("at").alias("item_at"), "item")
     parts = seeds.count() // PART + 1
     words = docs.select("doc_id", _word_hashes(F.col("text")).alias("words"))
 
@@ -76,7 +96,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for part in range(parts):
         own = seeds.where(F.pmod(F.hash("item_id"), F.lit(parts)) == part)
         # The check is a generator too: as a filter it would join the key comparison and slow down every place.
-        hits = _places(words, "words").join(F.broadcast(own), "key").withColumn(
+        hits = _places(words, "words", used).join(F.broadcast(own), "key").withColumn(
             "start", F.col("at") - F.col("item_at")
         ).select("doc_id", "item_id", "start", F.explode(F.when(overlap, F.array(matching))).alias("matching"))
         found = hits if found is None else found.unionByName(hits)

@@ -1,5 +1,6 @@
 """Models, packing, surrogates, leaks and URL rules, on small texts made up for the tests."""
 
+import itertools
 import os
 import random
 import re
@@ -155,6 +156,23 @@ def test_leaks_with_replaced_words(spark):
     assert decontamination.contaminated(docs, benchmark.limit(0)).isEmpty()
 
 
+def test_masks_miss_no_short_item():
+    for n in range(decontamination.SHORTEST, decontamination.WINDOW):
+        replaced = n - -(-n * decontamination.MATCHING // 100)
+        for gone in itertools.combinations(range(n), replaced):
+            assert any(not {at + i for i in m} & set(gone) for m in decontamination.masks_for(n) for at in range(n - m[-1])), (n, gone)
+
+
+def test_leaks_of_short_items(spark):
+    items = ["alpha beta gamma", "a b c d e f g h", "k l m n o p q r s t", "今日はとても良い天気ですね、散歩に行きましょう", "!?"]
+    texts = ["so Alpha, beta gamma it is", "alpha beta delta", "x a b c zz e f g h", "x a b zz zz e f g h", "k l zz n o p zz r s t x",
+             "k l zz n zz p zz r s t x", "昨日と今日はとても良い天気でした", "彼は今日はとても良い天気ですね、散歩に行くと", "!?"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert got == {(0, 0), (2, 1), (4, 2), (6, 3), (7, 3)}
+
+
 def test_url_rules_match_a_plain_search(spark):
     draw = random.Random(6)
     hosts = ["org", "a.org", "b.a.org", "xa.org", "com", "A.COM", ""]
