@@ -1,4 +1,4 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
+"""Near-duplicate documents by bands of MinHash signatures.
 
 A document's set holds its distinct shingles of five words (letters A-Z
 lower-cased); with fewer words the whole sequence is the only shingle.  Two
