@@ -38,6 +38,8 @@ EXCESSIVE_HEAT = "Excessive Heat"
 HEAT_ADVISORY = "Heat Advisory"
 EXTREME_COLD_WARNING = "Extreme Cold Warning"
 WIND_CHILL_ALERT = "Wind Chill Alert"
+#: Alert level of a station whose current reading is no alert.
+NORMAL = "Normal"
 SEVERITIES = (EXCESSIVE_HEAT, HEAT_ADVISORY, EXTREME_COLD_WARNING, WIND_CHILL_ALERT)
 
 # Alert reasons; the minus sign is an ASCII hyphen-minus.

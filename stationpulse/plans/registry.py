@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from stationpulse.plans import core, ingest, models, quality, stations, summaries
+from stationpulse.plans import core, history, ingest, models, quality, stations, summaries
 
-_MODULES = (core, ingest, quality, summaries, stations, models)
+_MODULES = (core, history, ingest, quality, summaries, stations, models)
 _HELPERS = {"observations", "run_ingest", "run_quality_screen"}
 
 QUERIES = {

@@ -2,12 +2,13 @@
 
 A snapshot table is a folder of versions ``version=<n>/`` and an append table a
 folder of micro-batches ``batch=<n>/``.  Every write goes to a new
-``attempt=<id>/`` folder inside them, so nothing is ever overwritten or
-deleted: a micro-batch replayed after a failure simply writes a newer attempt.
+``attempt=<id>/`` folder inside them, so nothing is ever overwritten: a
+micro-batch replayed after a failure simply writes a newer attempt.
 An attempt is complete once its ``_SUCCESS`` marker exists (Spark's committer
 writes it last); readers take the newest complete attempt of each batch or
 version, so they never see a partial write and never count a retried batch
-twice.  Old versions are left for the storage's retention rules to expire.
+twice.  A :class:`SnapshotWriter` removes the versions that it has itself written and since
+replaced; those of earlier runs are left for the storage's retention rules to expire.
 """
 
 from __future__ import annotations
@@ -30,43 +31,85 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
-def complete_parts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(number, folder) of the newest complete attempt of every version or batch, sorted."""
-    fs, jpath, jvm = _hadoop_fs(spark, path)
+def _numbered_parts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(number, folder) of every version or batch, complete or not, in order: one listing."""
+    fs, jpath, _ = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
-    out = []
-    for status in fs.listStatus(jpath):
-        m = _PART.match(status.getPath().getName())
-        if not m or not status.isDirectory():
-            continue
-        best = None
-        for attempt in fs.listStatus(status.getPath()):
-            if not attempt.isDirectory() or not _ATTEMPT.match(attempt.getPath().getName()):
-                continue
+    found = [(_PART.match(s.getPath().getName()), s.getPath().toString()) for s in fs.listStatus(jpath) if s.isDirectory()]
+    return sorted((int(m.group(2)), folder) for m, folder in found if m)
+
+
+def complete_attempt(spark: SparkSession, part: str) -> str | None:
+    """Folder of the newest complete attempt in one version's or batch's folder, if there is one."""
+    fs, jpath, jvm = _hadoop_fs(spark, part)
+    if not fs.exists(jpath):
+        return None
+    done = []
+    for attempt in fs.listStatus(jpath):
+        if attempt.isDirectory() and _ATTEMPT.match(attempt.getPath().getName()):
             marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                stamp = fs.getFileStatus(marker).getModificationTime()
-                key = (stamp, attempt.getPath().getName())
-                if best is None or key > best[0]:
-                    best = (key, attempt.getPath().toString())
-        if best is not None:
-            out.append((int(m.group(2)), best[1]))
-    return sorted(out)
+                done.append((fs.getFileStatus(marker).getModificationTime(), attempt.getPath().getName(), attempt.getPath().toString()))
+    return max(done)[2] if done else None
+
+
+def complete_parts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(number, folder) of the newest complete attempt of every version or batch, sorted."""
+    found = [(number, complete_attempt(spark, part)) for number, part in _numbered_parts(spark, path)]
+    return [(number, attempt) for number, attempt in found if attempt]
+
 
+def newest_part(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """Newest complete version or batch (numbered below ``before``), looking no further back than needed."""
+    for number, part in reversed(_numbered_parts(spark, path)):
+        if before is None or number < before:
+            attempt = complete_attempt(spark, part)
+            if attempt:
+                return attempt
+    return None
 
-def has_complete(spark: SparkSession, path: str, number: int) -> bool:
-    """Whether batch or version ``number`` under ``path`` already has a complete attempt."""
-    return any(n == number for n, _ in complete_parts(spark, path))
+
+def has_complete(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether batch ``batch_id`` under ``path`` already has a complete attempt."""
+    return complete_attempt(spark, os.path.join(path, f"batch={batch_id}")) is not None
 
 
 def _attempt(path: str, kind: str, number: int) -> str:
     return os.path.join(path, f"{kind}={number}", f"attempt={uuid.uuid4().hex}")
 
 
-def publish_snapshot(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as version ``version`` of the snapshot table at ``path``."""
-    df.write.mode("errorifexists").parquet(_attempt(path, "version", version))
+def publish_snapshot(df: DataFrame, path: str, version: int) -> str:
+    """Write ``df`` as version ``version`` of the snapshot table at ``path``; returns the folder written."""
+    attempt = _attempt(path, "version", version)
+    df.write.mode("errorifexists").parquet(attempt)
+    return attempt
+
+
+class SnapshotWriter:
+    """Publishes the versions of one snapshot table, and removes those it has replaced.
+
+    Only folders that this object has written are removed, and only once ``keep`` newer
+    versions are complete.  With two or more, a reader that opened a version just
+    before it was replaced has a whole step to finish.
+    """
+
+    def __init__(self, path: str, keep: int = 2) -> None:
+        self.path, self.keep = path, keep
+        self._written: list[str] = []
+
+    def publish(self, df: DataFrame, version: int) -> None:
+        self._written.append(publish_snapshot(df, self.path, version))
+        self.expire(df.sparkSession, self.keep)
+
+    def expire(self, spark: SparkSession, keep: int = 1) -> None:
+        """Remove all but the newest ``keep`` versions written here."""
+        while len(self._written) > keep:
+            attempt = self._written.pop(0)
+            fs, jpath, _ = _hadoop_fs(spark, attempt)
+            fs.delete(jpath, True)
+            if not fs.listStatus(jpath.getParent()):  # no other attempt at this version
+                fs.delete(jpath.getParent(), False)
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -76,10 +119,10 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The newest complete version of a snapshot table; empty with ``schema`` if none."""
-    parts = complete_parts(spark, path)
-    if not parts:
+    part = newest_part(spark, path)
+    if part is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(parts[-1][1])
+    return spark.read.schema(schema).parquet(part)
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType,

@@ -9,6 +9,7 @@ Sinks are keyed by micro-batch id: append tables write ``batch=<id>/`` and
 snapshot tables ``version=<id>/``, each write into a new attempt folder, so a
 micro-batch replayed after a failure supersedes exactly its own output and
 readers only see complete attempts (see :mod:`stationpulse.sources.results`).
+Jobs that republish a full result take a ``writer``, which also removes replaced versions.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ from stationpulse.operators import aggregates as agg
 from stationpulse.operators import alerts as al
 from stationpulse.operators.observations import parse_event_time
 from stationpulse.schema import ACCEPTED_POLLS, AVERAGE_COLUMNS, BASELINE_COLUMNS, ENRICHED_COLUMNS, OBSERVATIONS
-from stationpulse.sources.results import append_batch, has_complete, publish_snapshot
-from stationpulse.streaming.state import read_state, state_path, write_state
+from stationpulse.sources.results import SnapshotWriter, append_batch, has_complete
+from stationpulse.streaming.state import StateTable
 
 QUERY_NAMES = {
     "critical": "CriticalTemperatures",
@@ -46,7 +47,7 @@ QUERY_NAMES = {
 }
 
 
-def _start(df: DataFrame, name: str, mode: str, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_query(df: DataFrame, name: str, mode: str, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = (
         df.writeStream.queryName(name)
         .outputMode(mode)
@@ -62,62 +63,80 @@ def critical_temperatures(landed: DataFrame, output: str, checkpoint: str, trigg
                           th: Thresholds = DEFAULT_THRESHOLDS) -> StreamingQuery:
     """Append each micro-batch's alerts to ``output`` (stateless filter and projection)."""
     alerts = al.critical_events(parse_event_time(landed), th)
-    return _start(alerts, QUERY_NAMES["critical"], "append",
-                  lambda df, bid: append_batch(df, output, bid), checkpoint, trigger)
+    return start_query(alerts, QUERY_NAMES["critical"], "append",
+                       lambda df, bid: append_batch(df, output, bid), checkpoint, trigger)
 
 
-def average_readings(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def average_readings(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                     writer: SnapshotWriter | None = None) -> StreamingQuery:
     """Keep per-station minute means up to date and republish the full table each step.
 
     No watermark: late rows revise their windows and no state is dropped.
     """
+    writer = writer or SnapshotWriter(output)
     avg = agg.window_averages(parse_event_time(landed), "1 minute")
-    return _start(avg, QUERY_NAMES["averages"], "complete",
-                  lambda df, bid: publish_snapshot(df.select(*AVERAGE_COLUMNS), output, bid), checkpoint, trigger)
+    return start_query(avg, QUERY_NAMES["averages"], "complete",
+                       lambda df, bid: writer.publish(df.select(*AVERAGE_COLUMNS), bid), checkpoint, trigger)
 
 
-def attention_needed(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def attention_needed(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                     writer: SnapshotWriter | None = None) -> StreamingQuery:
     """Running per-station count of out-of-band humidity readings, republished each step."""
+    writer = writer or SnapshotWriter(output)
     hum = agg.humidity_attention(parse_event_time(landed))
-    return _start(hum, QUERY_NAMES["attention"], "complete",
-                  lambda df, bid: publish_snapshot(df, output, bid), checkpoint, trigger)
+    return start_query(hum, QUERY_NAMES["attention"], "complete",
+                       lambda df, bid: writer.publish(df, bid), checkpoint, trigger)
 
 
-def _publish_baselines(panes: DataFrame, output: str, batch_id: int) -> None:
-    windows = agg.sliding_baselines_from_panes(panes)
-    publish_snapshot(windows.select(*BASELINE_COLUMNS), output, batch_id)
-
-
-def station_baseline(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def station_baseline(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                     writer: SnapshotWriter | None = None) -> StreamingQuery:
     """Seven-day sliding means per station, one window per hour, republished each step.
 
     The streaming state is the hourly panes (sums and counts per station-hour);
     each step expands the panes into their windows, so state grows with
     station-hours, not with windows.
     """
+    writer = writer or SnapshotWriter(output)
     panes = agg.panes(parse_event_time(landed), agg.ONE_HOUR)
-    return _start(panes, QUERY_NAMES["baselines"], "complete",
-                  lambda df, bid: _publish_baselines(df, output, bid), checkpoint, trigger)
+    return start_query(panes, QUERY_NAMES["baselines"], "complete",
+                       lambda df, bid: writer.publish(agg.sliding_baselines_from_panes(df).select(*BASELINE_COLUMNS), bid), checkpoint, trigger)
 
 
-def severity_counts(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def severity_counts(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                    writer: SnapshotWriter | None = None) -> StreamingQuery:
+    """Running number of alerts of each severity, republished each step."""
+    writer = writer or SnapshotWriter(output)
     counts = al.critical_events(parse_event_time(landed)).groupBy("severity").agg(F.count(F.lit(1)).alias("alerts"))
-    return _start(counts, "SeverityCounts", "complete",
-                  lambda df, bid: publish_snapshot(df, output, bid), checkpoint, trigger)
+    return start_query(counts, "SeverityCounts", "complete",
+                       lambda df, bid: writer.publish(df, bid), checkpoint, trigger)
+
 
+def snapshot_writers(output: str, keep: int = 2) -> dict[str, SnapshotWriter]:
+    """Writers of the three results that :func:`start_pipeline` republishes whole, by their folder's name."""
+    return {name: SnapshotWriter(os.path.join(output, name), keep) for name in ("avg", "humidity", "baselines")}
 
-def start_pipeline(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> dict[str, StreamingQuery]:
+
+def start_pipeline(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                   writers: dict[str, SnapshotWriter] | None = None) -> dict[str, StreamingQuery]:
     """Start the four streaming jobs on the same landed files.
 
+    ``writers`` (see :func:`snapshot_writers`) lets the caller remove the last replaced versions once
+    the queries have stopped, so that each result is stored once.
+
     Each query keeps its own checkpoint and source offsets, so one can fail and
     be restarted without the others; use :func:`await_pipeline` to block until
     one fails or all stop.
     """
+    writers = writers or snapshot_writers(output)
+
+    def folders(name: str) -> tuple[str, str]:
+        return os.path.join(output, name), os.path.join(checkpoint, name)
+
     return {
-        "critical": critical_temperatures(landed, os.path.join(output, "critical"), os.path.join(checkpoint, "critical"), trigger),
-        "averages": average_readings(landed, os.path.join(output, "avg"), os.path.join(checkpoint, "avg"), trigger),
-        "attention": attention_needed(landed, os.path.join(output, "humidity"), os.path.join(checkpoint, "humidity"), trigger),
-        "baselines": station_baseline(landed, os.path.join(output, "baselines"), os.path.join(checkpoint, "baselines"), trigger),
+        "critical": critical_temperatures(landed, *folders("critical"), trigger),
+        "averages": average_readings(landed, *folders("avg"), trigger, writers["avg"]),
+        "attention": attention_needed(landed, *folders("humidity"), trigger, writers["humidity"]),
+        "baselines": station_baseline(landed, *folders("baselines"), trigger, writers["baselines"]),
     }
 
 
@@ -157,18 +176,11 @@ def _file_watermarks(rows: DataFrame, prev_max, delay_micros: int) -> DataFrame:
     )
 
 
-def _prev_max(spark: SparkSession, path: str, batch_id: int):
-    rows = read_state(spark, path, batch_id, _SCALAR_STATE).collect()
+def _prev_max(spark: SparkSession, state: StateTable, batch_id: int):
+    rows = state.read(spark, batch_id).collect()
     return rows[0]["max_ts"] if rows else None
 
 
-def _write_max(spark: SparkSession, path: str, batch_id: int, prev_max, batch: DataFrame) -> None:
-    cur = batch.agg(F.max("timestamp").alias("max_ts"))
-    if prev_max is not None:
-        cur = cur.select(F.greatest(F.col("max_ts"), F.lit(prev_max)).alias("max_ts"))
-    write_state(cur, path, batch_id)
-
-
 def minute_averages_watermarked(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                                 delay_seconds: int = 600) -> StreamingQuery:
     """Minute averages emitted once, when final, with state bounded by a watermark.
@@ -180,19 +192,18 @@ def minute_averages_watermarked(landed: DataFrame, output: str, checkpoint: str,
     sums in a versioned state table.
     """
     delay = delay_seconds * 1_000_000
-    max_path = state_path(checkpoint, "max_ts")
-    open_path = state_path(checkpoint, "open_windows")
-    open_schema = StructType([
+    greatest = StateTable(checkpoint, "max_ts", _SCALAR_STATE)
+    open_windows = StateTable(checkpoint, "open_windows", StructType([
         StructField("station_id", StringType()), StructField("window_start", TimestampType()),
         StructField("t_sum", DoubleType()), StructField("t_n", LongType()),
         StructField("h_sum", DoubleType()), StructField("h_n", LongType()),
         StructField("lat", StructType([StructField("o", TimestampType()), StructField("v", DoubleType())])),
         StructField("lon", StructType([StructField("o", TimestampType()), StructField("v", DoubleType())])),
-    ])
+    ]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_max = _prev_max(spark, max_path, batch_id)
+        prev_max = _prev_max(spark, greatest, batch_id)
         wm = _file_watermarks(batch, prev_max, delay)
         start = F.window("timestamp", "1 minute").start
         rows = batch.join(F.broadcast(wm), "batch_file").withColumn("window_start", start)
@@ -206,7 +217,7 @@ def minute_averages_watermarked(landed: DataFrame, output: str, checkpoint: str,
             F.sum("humidity").alias("h_sum"), F.count("humidity").alias("h_n"),
             F.min(known("latitude")).alias("lat"), F.min(known("longitude")).alias("lon"),
         )
-        merged = read_state(spark, open_path, batch_id, open_schema).unionByName(partial).groupBy(
+        merged = open_windows.read(spark, batch_id).unionByName(partial).groupBy(
             "station_id", "window_start").agg(
             F.sum("t_sum").alias("t_sum"), F.sum("t_n").alias("t_n"), F.sum("h_sum").alias("h_sum"),
             F.sum("h_n").alias("h_n"), F.min("lat").alias("lat"), F.min("lon").alias("lon"))
@@ -225,10 +236,10 @@ def minute_averages_watermarked(landed: DataFrame, output: str, checkpoint: str,
             "window_start", plus_seconds(F.col("window_start"), 60).alias("window_end"),
         )
         append_batch(finished, output, batch_id)
-        write_state(merged.where(~F.col("_final")).drop("_final"), open_path, batch_id)
-        write_state(spark.createDataFrame([(cur_max,)], _SCALAR_STATE), max_path, batch_id)
+        open_windows.write(merged.where(~F.col("_final")).drop("_final"), batch_id)
+        greatest.write(spark.createDataFrame([(cur_max,)], _SCALAR_STATE), batch_id)
 
-    return _start(parse_event_time(landed), "MinuteAveragesWatermarked", "append", sink, checkpoint, trigger)
+    return start_query(parse_event_time(landed), "MinuteAveragesWatermarked", "append", sink, checkpoint, trigger)
 
 
 def dedup_readings(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
@@ -242,19 +253,19 @@ def dedup_readings(landed: DataFrame, output: str, checkpoint: str, trigger: dic
     them (any later copy would be late).
     """
     delay = delay_seconds * 1_000_000
-    max_path = state_path(checkpoint, "max_ts")
-    seen_path = state_path(checkpoint, "seen")
-    seen_schema = StructType([StructField("station_id", StringType()), StructField("timestamp", TimestampType())])
+    greatest = StateTable(checkpoint, "max_ts", _SCALAR_STATE)
+    seen_keys = StateTable(checkpoint, "seen", StructType([
+        StructField("station_id", StringType()), StructField("timestamp", TimestampType())]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_max = _prev_max(spark, max_path, batch_id)
+        prev_max = _prev_max(spark, greatest, batch_id)
         wm = _file_watermarks(batch, prev_max, delay)
         rows = batch.join(F.broadcast(wm), "batch_file")
         on_time = rows.where(F.col("_wm").isNull() | (F.col("timestamp") >= F.col("_wm"))).drop("_wm")
         first = Window.partitionBy("station_id", "timestamp").orderBy("batch_file")
         candidates = on_time.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
-        seen = read_state(spark, seen_path, batch_id, seen_schema)
+        seen = seen_keys.read(spark, batch_id)
         fresh = candidates.alias("c").join(
             seen.alias("s"),
             F.col("c.station_id").eqNullSafe(F.col("s.station_id")) & (F.col("c.timestamp") == F.col("s.timestamp")),
@@ -266,10 +277,10 @@ def dedup_readings(landed: DataFrame, output: str, checkpoint: str, trigger: dic
         keys = seen.unionByName(fresh.select("station_id", "timestamp"))
         if cur_max is not None:
             keys = keys.where(F.unix_micros(F.col("timestamp")) >= F.unix_micros(F.lit(cur_max)) - F.lit(delay))
-        write_state(keys, seen_path, batch_id)
-        write_state(spark.createDataFrame([(cur_max,)], _SCALAR_STATE), max_path, batch_id)
+        seen_keys.write(keys, batch_id)
+        greatest.write(spark.createDataFrame([(cur_max,)], _SCALAR_STATE), batch_id)
 
-    return _start(parse_event_time(landed), "DedupReadings", "append", sink, checkpoint, trigger)
+    return start_query(parse_event_time(landed), "DedupReadings", "append", sink, checkpoint, trigger)
 
 
 def alert_enrichment(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
@@ -283,16 +294,16 @@ def alert_enrichment(landed: DataFrame, output: str, checkpoint: str, trigger: d
     replayed in name order with running windows per station and per
     station-hour.
     """
-    state_p = state_path(checkpoint, "latest_pane")
     schema = StructType([
         StructField("station_id", StringType()), StructField("max_ts", TimestampType()),
         StructField("hour", LongType()), StructField("t_sum", DoubleType()), StructField("t_n", LongType()),
         StructField("h_sum", DoubleType()), StructField("h_n", LongType()),
     ])
+    latest_panes = StateTable(checkpoint, "latest_pane", schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = read_state(spark, state_p, batch_id, schema)
+        state = latest_panes.read(spark, batch_id)
         rows = batch.where(F.col("station_id").isNotNull()).withColumn(
             "hour", F.floor(F.unix_micros(F.col("timestamp")) / F.lit(MICROS_PER_HOUR)).cast("long"))
         # Station's greatest time through each file, carried over from the state.
@@ -342,9 +353,9 @@ def alert_enrichment(landed: DataFrame, output: str, checkpoint: str, trigger: d
         new_state = merged_max.join(pane_rows, ["station_id", "hour"], "left").groupBy("station_id", "max_ts", "hour").agg(
             F.sum("t_sum").alias("t_sum"), F.coalesce(F.sum("t_n"), F.lit(0)).alias("t_n"),
             F.sum("h_sum").alias("h_sum"), F.coalesce(F.sum("h_n"), F.lit(0)).alias("h_n"))
-        write_state(new_state.select(*[f.name for f in schema.fields]), state_p, batch_id)
+        latest_panes.write(new_state.select(*[f.name for f in schema.fields]), batch_id)
 
-    return _start(parse_event_time(landed), "AlertEnrichment", "append", sink, checkpoint, trigger)
+    return start_query(parse_event_time(landed), "AlertEnrichment", "append", sink, checkpoint, trigger)
 
 
 ACCEPTED_SCHEMA = ACCEPTED_POLLS
@@ -382,4 +393,4 @@ def ingest_polls(polls: DataFrame, ids: DataFrame, landing: str, rejects: str, c
         finally:
             classified.unpersist()
 
-    return _start(polls, "IngestPolls", "append", sink, checkpoint, trigger)
+    return start_query(polls, "IngestPolls", "append", sink, checkpoint, trigger)

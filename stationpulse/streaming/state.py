@@ -14,21 +14,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stationpulse.sources.results import complete_parts
+from stationpulse.sources.results import SnapshotWriter, complete_attempt, newest_part
 
 
-def read_state(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
-    parts = [p for n, p in complete_parts(spark, path) if n < batch_id]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(parts[-1])
+class StateTable:
+    """The state called ``name`` of the job with this checkpoint folder.
 
+    The version of the micro-batch just before is looked up by its name, so a step costs the
+    same however many came before it.  A replay needs at most the version before the
+    last one; older ones written in this run are removed.
+    """
 
-def write_state(df: DataFrame, path: str, batch_id: int) -> None:
-    from stationpulse.sources.results import publish_snapshot
+    def __init__(self, checkpoint: str, name: str, schema: StructType) -> None:
+        self.path, self.schema = os.path.join(checkpoint, "_state", name), schema
+        self._writer = SnapshotWriter(self.path, keep=3)
 
-    publish_snapshot(df, path, batch_id)
+    def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The state before micro-batch ``batch_id``; empty when there is none yet."""
+        part = complete_attempt(spark, os.path.join(self.path, f"version={batch_id - 1}")) if batch_id > 0 else None
+        if part is None and batch_id > 0:
+            part = newest_part(spark, self.path, before=batch_id)
+        if part is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(part)
 
-
-def state_path(checkpoint: str, name: str) -> str:
-    return os.path.join(checkpoint, "_state", name)
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Keep ``df`` as the state after micro-batch ``batch_id``."""
+        self._writer.publish(df, batch_id)
