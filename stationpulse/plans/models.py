@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationpulse.operators import models as md
+from stationpulse.operators import risk
 from stationpulse.operators.observations import parse_event_time
 from stationpulse.sources import tables
 
@@ -31,3 +32,8 @@ def humidity_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading scored against its station's hour-of-day profile."""
     return md.anomaly_scores(_obs(spark, folder))
+
+
+def next_day_alert_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each station was to raise an alert, for each of the last 14 days, forecast from the days before."""
+    return risk.alert_risk(_obs(spark, folder))
