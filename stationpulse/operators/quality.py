@@ -13,7 +13,7 @@ from stationpulse.functions.time import (
     seconds_between,
     utc_day,
 )
-from stationpulse.operators.sequences import with_previous, with_run_start
+from stationpulse.operators.sequences import merged_runs, with_previous
 from stationpulse.schema import OBSERVATIONS
 
 
@@ -140,18 +140,12 @@ def rapid_temperature_changes(obs: DataFrame, max_seconds: int = 3600, min_chang
 
 def stuck_sensor_runs(obs: DataFrame, min_points: int = 6, min_seconds: int = 3600) -> DataFrame:
     """Maximal runs of consecutive equal temperatures lasting at least an hour."""
-    paired = with_previous(temperature_points(obs), ["station_id"], "timestamp", ["temperature"])
-    starts = paired.withColumn(
-        "_start", F.col("prev_timestamp").isNull() | ~F.col("temperature").eqNullSafe(F.col("prev_temperature"))
-    )
-    runs = with_run_start(starts, ["station_id"], "timestamp", "_start")
-    agg = runs.groupBy("station_id", "run_start").agg(
-        F.max("timestamp").alias("run_end"),
-        F.count(F.lit(1)).alias("points"),
-        F.min("temperature").alias("temperature"),
-    )
+    runs = merged_runs(
+        temperature_points(obs), ["station_id"], "timestamp", ["temperature"],
+        lambda before, here: ~here("temperature").eqNullSafe(before("temperature")),
+        {"points": (F.sum, F.lit(1)), "temperature": (F.min, F.col("temperature"))})
     long_enough = F.unix_micros(F.col("run_end")) - F.unix_micros(F.col("run_start")) >= F.lit(min_seconds * 1_000_000)
-    return agg.where((F.col("points") >= min_points) & long_enough).select(
+    return runs.where((F.col("points") >= min_points) & long_enough).select(
         "station_id", "run_start", "run_end", "points", "temperature"
     )
 
@@ -218,20 +212,12 @@ def humidity_band_episodes(obs: DataFrame, low: float = 45.0, high: float = 75.0
     h = F.col("humidity")
     points = obs.where(h.isNotNull()).groupBy("station_id", "timestamp").agg(F.avg(h).alias("humidity"))
     side = F.when(F.col("humidity") < F.lit(low), F.lit("dry")).when(F.col("humidity") > F.lit(high), F.lit("humid")).otherwise(F.lit("ok"))
-    paired = with_previous(points.withColumn("side", side), ["station_id"], "timestamp", ["side"])
-    starts = paired.withColumn("_start", ~F.col("side").eqNullSafe(F.col("prev_side")))
-    runs = with_run_start(starts, ["station_id"], "timestamp", "_start")
-    return (
-        runs.where(F.col("side") != "ok")
-        .groupBy("station_id", "side", "run_start")
-        .agg(
-            F.max("timestamp").alias("episode_end"),
-            F.count(F.lit(1)).alias("readings"),
-            F.min("humidity").alias("_low"),
-            F.max("humidity").alias("_high"),
-        )
-        .select(
-            "station_id", "side", F.col("run_start").alias("episode_start"), "episode_end", "readings",
-            F.when(F.col("side") == "dry", F.col("_low")).otherwise(F.col("_high")).alias("extreme_humidity"),
-        )
+    runs = merged_runs(
+        points.withColumn("side", side), ["station_id"], "timestamp", ["side"],
+        lambda before, here: ~here("side").eqNullSafe(before("side")),
+        {"side": (F.max, F.col("side")), "readings": (F.sum, F.lit(1)), "_low": (F.min, F.col("humidity")),
+         "_high": (F.max, F.col("humidity"))})
+    return runs.where(F.col("side") != "ok").select(
+        "station_id", "side", F.col("run_start").alias("episode_start"), F.col("run_end").alias("episode_end"), "readings",
+        F.when(F.col("side") == "dry", F.col("_low")).otherwise(F.col("_high")).alias("extreme_humidity"),
     )
