@@ -161,13 +161,16 @@ def audit_sources(docs: DataFrame) -> DataFrame:
     sizes = stripes.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     used = stripes.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("one")).groupBy(
         "lang", F.col("one.sources").alias("source")).agg(F.sum("one.counts").alias("occurrences"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("terms") / TERMS_PER_BLOCK)).cast("int")
+    # At most one language for each TERMS_PER_BLOCK stripes is that large.
+    large = F.broadcast(sizes.where(F.col("terms") > TERMS_PER_BLOCK).select(
+        "lang", F.ceil(F.col("terms") / TERMS_PER_BLOCK).cast("int").alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1))
     groups = (
         docs.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(sizes, "lang", "left")
-        .fillna(0, ["occurrences", "terms"])
+        .fillna(0, ["occurrences", "terms"]).join(large, "lang", "left")
         .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     )
-    dealt = stripes.join(sizes, "lang").select(
+    dealt = stripes.join(large, "lang", "left").select(
         "lang", "term", "sources", "counts", F.pmod(F.xxhash64("term"), blocks).cast("int").alias("block"))
     found = dealt.groupBy("lang", "block").cogroup(groups.groupBy("lang", "block")).applyInPandas(_compare, _RESULT)
     ranked = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
