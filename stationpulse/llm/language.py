@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationpulse.sources.tables import read_table
@@ -27,7 +27,6 @@ PER_DOCUMENT = 4
 #: Windows that go through the filters at once; their responses stay in the processor's cache.
 BATCH = 32
 UNKNOWN = "und"
-_SPREAD = 1 << 30
 
 
 class Network:
@@ -117,10 +116,12 @@ def cut_windows(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def learn_languages(docs: DataFrame, sample: int = 4000) -> Network:
     """Fit a network on ``docs`` (``doc_id``, ``text``, ``lang``; rows with a null or empty text or a null id or ``lang`` are unused)."""
     docs = docs.where("doc_id is not null and lang is not null and length(text) > 0").select("doc_id", "text", "lang")
-    sizes = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    each = max(1, sample // max(1, sizes.count()))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(_SPREAD))
-    chosen = docs.join(sizes, "lang").withColumn("place", place * F.col("n")).where(F.col("place") < each * _SPREAD)
+    each = max(1, sample // max(1, docs.select("lang").distinct().count()))
+    place = F.xxhash64("doc_id")
+    # Only ids are ranked, and each task passes on no more than a language's share of the sample.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
+    chosen = docs.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= each).drop("rank").distinct().limit(sample)
+    chosen = docs.join(F.broadcast(chosen), ["doc_id", "lang"]).withColumn("place", place)
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
