@@ -6,11 +6,11 @@ of a grid.  Every vector is stored in its own cell and looks for its neighbours
 the cells nearest to it.
 
 A neighbour lies at most ``r = sqrt(2 - 2 * least)`` away, so its cell can only be one
-whose border is nearer than that.  The difference to a neighbour points in any
-direction of many, and crosses a border at a distance of ``d`` only if it is at least that
-long in the border's direction.  Cells are therefore visited in the order of the
-distance to their borders until ``REACH`` standard deviations of that length, which
-finds all but about one neighbour in a thousand.  What is found is verified in double precision.
+whose border is nearer than that.  Few neighbours need all of it: a difference crosses a border at a
+distance of ``d`` only if it is at least that long in the border's direction.  Cells are visited in the order of
+the distance to their borders until ``RECALL`` of the neighbours are reached.  How far that is gets
+measured, on linked pairs of the sample and on points at distance ``r`` in directions in which the sample varies.
+What is found is verified in double precision, and a pair that only one end finds counts for both.
 
 Cells only hold vectors with the same label.  Large cells are cut into blocks,
 which are compared in tasks of their own.  Equal vectors are compared once and counted.
@@ -30,7 +30,8 @@ from stationpulse.operators.iterative import connected_components
 from stationpulse.sources.tables import read_table
 
 SAMPLE = 20_000
-REACH = 3.5
+#: Share of neighbours that a vector must reach by itself; a pair is lost only if both ends miss it.
+RECALL = 0.999
 #: Vectors in a cell that the codebooks aim at, and in a block that one task compares at a time.
 CELL, BLOCK = 2048, 1024
 
@@ -72,6 +73,35 @@ def visited_cells(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray], rea
     return a * len(books[1]) + b, cells
 
 
+def measured_reach(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], least: float) -> float:
+    """Distance to a cell's border within which ``RECALL`` of the neighbours' cells lie; at most the link distance."""
+    radius = (2 - 2 * least) ** 0.5
+    draw = np.random.default_rng(9)
+    some = sample[draw.permutation(len(sample))[:4000]]
+    seekers, neighbours = [], []
+    for at in range(0, len(some), 1000):  # linked pairs
+        x, y = np.nonzero(some[at : at + 1000] @ some.T >= least)
+        other = x + at != y
+        x, y = x[other][:20_000], y[other][:20_000]
+        seekers.append(some[x + at])
+        neighbours.append(some[y])
+    for shift in range(1, min(len(some), 6)):  # points as far away as a neighbour can be
+        aim = np.roll(some, shift, axis=0) - some
+        aim -= (aim * some).sum(1, keepdims=True) * some
+        length = np.linalg.norm(aim, axis=1)
+        usable = length > 1e-9
+        seekers.append(some[usable])
+        neighbours.append(least * some[usable] + (1 - least**2) ** 0.5 * aim[usable] / length[usable, None])
+    seekers, neighbours = np.concatenate(seekers), np.concatenate(neighbours)
+    if not len(seekers):
+        return radius
+    middle, needed = sample.shape[1] // 2, np.zeros(len(seekers))
+    for half, centres in zip((slice(None, middle), slice(middle, None)), books, strict=True):
+        codes = border_distances(neighbours[:, half], centres)[0]
+        needed += np.maximum(border_distances(seekers[:, half], centres)[1][np.arange(len(seekers)), codes], 0) ** 2
+    return min(radius, float(np.quantile(needed, RECALL)) ** 0.5) + 1e-9
+
+
 def _unit(vectors) -> np.ndarray:
     rows = np.array([np.frombuffer(v, "<f8") for v in vectors])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -97,6 +127,16 @@ def _links(linked: np.ndarray, seekers: np.ndarray, stored: np.ndarray) -> list[
     return [(a, b) for a, b in pairs if a != b]
 
 
+def _visits(visits: pd.Series, homes: np.ndarray) -> np.ndarray:
+    """For each of ``homes``, which rows have it among their visited cells."""
+    known, place = np.unique(homes, return_inverse=True)
+    row, cell = np.repeat(np.arange(len(visits)), visits.map(len)), np.concatenate(visits.to_list())
+    wanted = np.isin(cell, known)
+    table = np.zeros((len(known), len(visits)), bool)
+    table[np.searchsorted(known, cell[wanted]), row[wanted]] = True
+    return table[place]
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each vector.
 
@@ -121,14 +161,14 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     for row in distinct.select("width", "vector").orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas().itertuples():
         sample.setdefault(row.width, []).append(row.vector)
     books = {w: (codebook(x[:, : w // 2], codes), codebook(x[:, w // 2 :], codes)) for w, v in sample.items() for x in [_unit(v)]}
-    radius = (2 - 2 * least) ** 0.5
+    reach = {w: measured_reach(_unit(v), books[w], least) for w, v in sample.items()}
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 for width, part in batch.iloc[at : at + 1000].groupby("width"):
                     if width in books:
-                        own, cells = visited_cells(_unit(part["vector"]), books[width], REACH * radius / width**0.5)
+                        own, cells = visited_cells(_unit(part["vector"]), books[width], reach[width])
                     else:  # a width that the sample has missed has a single cell
                         own, cells = np.zeros(len(part), np.int64), [np.zeros(1, np.int64)] * len(part)
                     yield part.assign(own=own, cells=cells)
@@ -136,7 +176,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     kinds = ", ".join(f"{n} {t}" for n, t in distinct.dtypes)
     placed = distinct.mapInPandas(place, f"{kinds}, own long, cells array<long>")
     rows = placed.withColumn("seeks", F.explode(F.array(F.lit(False), F.lit(True)))).select(
-        "id", "copies", "vector", "seeks", "label", "width",
+        "id", "copies", "vector", "seeks", "label", "width", F.col("own").alias("home"),
+        F.when(~F.col("seeks"), F.col("cells")).alias("visits"),
         F.explode(F.when(F.col("seeks"), F.col("cells")).otherwise(F.array("own"))).alias("place"))
     rows = rows.withColumn("cell", F.xxhash64("label", "width", "place")).drop("label", "place")
     blocks = rows.groupBy("cell").agg(*(
@@ -145,7 +186,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     own = F.pmod(F.xxhash64("id"), F.when(F.col("seeks"), F.col("seekers")).otherwise(F.col("stored")))
     others = F.sequence(F.lit(0), F.when(F.col("seeks"), F.col("stored")).otherwise(F.col("seekers")) - 1)
     dealt = rows.join(blocks, "cell").withColumn("own", own).withColumn("other", F.explode(others)).select(
-        "id", "copies", "vector", "seeks", F.xxhash64(
+        "id", "copies", "vector", "seeks", "home", "visits", F.xxhash64(
             "cell", F.when(F.col("seeks"), F.col("own")).otherwise(F.col("other")),
             F.when(F.col("seeks"), F.col("other")).otherwise(F.col("own"))).alias("unit"))
 
@@ -157,7 +198,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         a, b = seekers["id"].to_numpy(), stored["id"].to_numpy()
         linked[a[:, None] == b] = False
         found = linked @ stored["copies"].to_numpy()
-        counts = [(i, i, n) for i, n in zip(a.tolist(), found.tolist(), strict=True) if n]
+        # What does not visit the seeker's cell will not find it in turn.
+        alone = linked & ~_visits(stored["visits"], seekers["home"].to_numpy())
+        back = seekers["copies"].to_numpy() @ alone
+        counts = [(i, i, n) for i, n in zip([*a.tolist(), *b.tolist()], [*found.tolist(), *back.tolist()], strict=True) if n]
         return pd.DataFrame(counts + [(x, y, 0) for x, y in _links(linked, a, b)], columns=["src", "dst", "found"], dtype="int64")
 
     found = dealt.groupBy("unit").applyInPandas(compare, "src long, dst long, found long").checkpoint()

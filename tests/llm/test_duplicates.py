@@ -190,3 +190,19 @@ def test_empty_tables(spark, operator):
 
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_vectors_that_vary_in_few_directions_count_links_at_both_ends(spark, monkeypatch):
+    """Small cells, so that most links cross a border."""
+    monkeypatch.setattr("stationpulse.llm.embedding_dedup.CELL", 16)
+    draw = np.random.default_rng(6)
+    middle, directions = draw.normal(size=256), draw.normal(size=(4, 256))
+    vectors = middle + 0.25 * draw.normal(size=(500, 4)) @ directions
+    got = {r["vec_id"]: r for r in near_vectors(spark.createDataFrame(
+        [(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    np.fill_diagonal(linked, False)
+    assert 1000 < linked.sum() < 100_000
+    assert sum(r["n_links"] for r in got.values()) == linked.sum()
+    assert all(got[i]["n_links"] == n for i, n in enumerate(linked.sum(axis=1)))
