@@ -11,13 +11,15 @@ document has it, with or without a title, by the same surrogate.  Initials and p
 
 The same value gets the same surrogate in every document, drawn from a hash with
 the secret ``key``.  Surrogates of all distinct values are checked together: two
-values never share one, and none is a value that occurs itself.  Whichever fails is drawn again.
+values never share one, and none is a value that occurs itself.  Whichever fails is drawn again,
+and grows by a character after every ``SAME_LENGTH`` attempts, so that short forms do not run out.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Iterator
 
 import pandas as pd
@@ -53,10 +55,13 @@ _FOUND = re.compile("|".join((
     r"(?<!\w)(?P<access>AKIA[0-9A-Z]{16})(?!\w)",
     rf"(?<!\w)(?P<titles>(?:{_TITLE}){{1,4}})(?P<name>{_BETWEEN}{_WORD}(?:[ \u00a0]{_BETWEEN}(?!(?:{_NO_NAME})(?!\w)){_WORD})*)",
 )))
-#: A secret runs to the next space or quote. Whether it holds a digit is tested afterwards, so that no run is read twice.
-_SECRET = re.compile(r"(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?P<secret>[^\s\"']{6,})")
+#: A secret runs to the next space or quote. What it is made of is tested afterwards, so that no run is read twice.
+_SECRET = re.compile(r"(?i:(?P<password>password|passwd)|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?P<secret>[^\s\"']{6,})")
+#: What tells a password without a digit from a plain word.
+_MIXED = re.compile(r"[^\W\d_][^\w\s.,;:!?)]+\w|[a-z][A-Z]|\w_\w")
 #: A cheap test: texts without any of these hold nothing to replace.
-_MAYBE = re.compile(r"\d|@|AKIA|(?<!\w)(?:" + "|".join(_MALE + _FEMALE + _OTHER) + r")(?!\w)")
+_MAYBE = re.compile(r"\d|@|AKIA|(?i:passw)|(?<!\w)(?:" + "|".join(_MALE + _FEMALE + _OTHER) + r")(?!\w)")
+SAME_LENGTH = 8
 
 
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
@@ -65,7 +70,7 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
         return []
     found, at = [], 0
     for secret in _SECRET.finditer(text):
-        if re.search(r"\d", secret["secret"]):
+        if re.search(r"\d", secret["secret"]) or (secret["password"] and _MIXED.search(secret["secret"])):
             found += _FOUND.finditer(text, at, secret.start("secret"))
             found.append(secret)
             at = secret.end()
@@ -110,7 +115,8 @@ def _name(draw: Iterator[int], like: str, kind: str, syllables: int) -> str:
 def surrogate(key: str, kind: str, value: str, attempt: int) -> str:
     """A value of the same form, which depends on all arguments."""
     seed = hashlib.blake2b(f"{kind}\0{value}\0{attempt}".encode("utf-8", "surrogatepass"), key=key.encode()[:64]).digest()
-    draw = iter(hashlib.shake_256(seed).digest(4 * len(value) + 64))
+    longer = attempt // SAME_LENGTH
+    draw = iter(hashlib.shake_256(seed).digest(4 * (len(value) + longer) + 64))
     if kind == "surname" or kind.startswith("given"):
         return _name(draw, value, kind, 3 + attempt // 2)
     if kind == "ip":
@@ -119,8 +125,9 @@ def surrogate(key: str, kind: str, value: str, attempt: int) -> str:
     keep = {"phone": re.match(r"\+\d{1,3}(?=[ .(-])|", value).end(), "card": 1, "iban": 2, "access": 4}.get(kind, 0)
     end = value.rindex(".") if kind == "email" else len(value)
     hexadecimal = re.fullmatch(r"[0-9a-f]+", value) is not None
+    changes = value[keep:end]
     out = []
-    for c in value[keep:end]:
+    for c in next(filter(str.isalnum, changes), "") * longer + changes:
         n = next(draw) + 256 * next(draw)
         if c.isdigit():
             out.append(str(n % 10))
@@ -158,8 +165,8 @@ def _surrogates(values: DataFrame, key: str) -> DataFrame:
 
 def _detect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame([(d, *e) for d, t in zip(batch["doc_id"], batch["text"], strict=True)
-                            for e in sorted({e[2:] for e in entities(t)})], columns=["doc_id", "kind", "value"])
+        yield pd.DataFrame([(i, o, *e) for i, o, t in zip(batch["id"], batch["other"], batch["text"], strict=True)
+                            for e in sorted({e[2:] for e in entities(t)})], columns=["id", "other", "kind", "value"])
 
 
 def _replace(text: str, known: dict[tuple[str, str], str]) -> tuple[str, int]:
@@ -174,24 +181,30 @@ def _replace(text: str, known: dict[tuple[str, str], str]) -> tuple[str, int]:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, n_replaced``: the texts with surrogates, and how many places changed.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns are
-    ignored.  A null text stays null.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null text stays null.  Rows
+    without a ``doc_id`` and rows that share one are each replaced by what their text holds.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    found = docs.mapInPandas(_detect, "doc_id long, kind string, value string").checkpoint()
-    known = found.join(_surrogates(found.select("kind", "value").distinct(), key), ["kind", "value"]).groupBy("doc_id").agg(
-        F.collect_list(F.struct("kind", "value", "surrogate")).alias("known"))
+    # A row without an id is known by its text.
+    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).cast("long").alias("id"),
+                       F.when(F.col("doc_id").isNull(), F.coalesce(F.sha2("text", 256), F.lit("null"))).otherwise("").alias("other"))
+    found = docs.select("id", "other", "text").mapInPandas(_detect, "id long, other string, kind string, value string").checkpoint()
+    known = found.join(_surrogates(found.select("kind", "value").distinct(), key), ["kind", "value"]).groupBy("id", "other").agg(
+        F.collect_set(F.struct("kind", "value", "surrogate")).alias("known"))
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            done = [(t, 0) if k is None else _replace(t, {(x["kind"], x["value"]): x["surrogate"] for x in k})
-                    for t, k in zip(batch["text"], batch["known"], strict=True)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [t for t, _ in done], "n_replaced": [n for _, n in done]})
+    @F.pandas_udf("text string, n_replaced int")
+    def apply(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
+        done = [(t, 0) if k is None else _replace(t, {(x["kind"], x["value"]): x["surrogate"] for x in k})
+                for t, k in zip(texts, known, strict=True)]
+        return pd.DataFrame(done, columns=["text", "n_replaced"])
 
-    return docs.join(known, "doc_id", "left").mapInPandas(apply, "doc_id long, text string, n_replaced int")
+    return docs.join(known, ["id", "other"], "left").select("doc_id", apply("text", "known").alias("done")).select("doc_id", "done.*")
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with surrogates; the session setting ``stationpulse.surrogate.key`` holds the key."""
-    return pseudonymize(read_table(spark, folder, "documents"), spark.conf.get("stationpulse.surrogate.key", "not a secret"))
+    """All documents with surrogates; the session setting ``stationpulse.surrogate.key`` holds the key.
+
+    Without it each run draws a key of its own and keeps it nowhere, so its surrogates match no other run's.
+    """
+    key = spark.conf.get("stationpulse.surrogate.key", None) or secrets.token_hex(32)
+    return pseudonymize(read_table(spark, folder, "documents"), key)

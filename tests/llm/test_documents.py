@@ -189,3 +189,24 @@ def test_url_rules_match_a_plain_search(spark):
         fits = [(len(h + p), h + p, v) for v, h, p in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
         best = max(fits, default=(0, None, "allow"))
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == (host, path, *best[1:])
+
+
+def test_surrogates_of_a_full_short_form_grow(spark):
+    """All 676 addresses of one form occur (made up for the test), so none is left for a surrogate of that length."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    addresses = [f"{a}@{b}.com" for a in letters for b in letters]
+    got = pii.pseudonymize(spark.createDataFrame([(1, " ".join(addresses))], "doc_id long, text string"), "key").first()
+    new = got["text"].split()
+    assert got["n_replaced"] == len(set(new)) == 676
+    assert not set(new) & set(addresses) and all(re.fullmatch(r"[a-z]+@[a-z]+\.com", n) for n in new)
+
+
+def test_rows_without_an_id_and_with_a_shared_one(spark):
+    """Made-up addresses and passwords."""
+    rows = [(None, "write to anna@example.com"), (2**60 + 1, "write to anna@example.com"), (7, "10.1.2.3"), (7, "bob@example.com"),
+            (None, None), (8, "password: correct-horse-battery"), (9, "password: forgotten again")]
+    got = pii.pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    assert sorted((r["doc_id"] or 0, r["n_replaced"]) for r in got) == [(0, 0), (0, 1), (7, 1), (7, 1), (8, 1), (9, 0), (2**60 + 1, 1)]
+    left = " ".join(r["text"] or "" for r in got)
+    assert not any(old in left for old in ("anna@", "bob@", "10.1.2.3", "correct-horse"))
+    assert len({r["text"] for r in got if (r["text"] or "").startswith("write")}) == 1
