@@ -27,6 +27,7 @@ PER_DOCUMENT = 4
 #: Windows that go through the filters at once; their responses stay in the processor's cache.
 BATCH = 32
 UNKNOWN = "und"
+_SPREAD = 1 << 20
 
 
 class Network:
@@ -116,11 +117,17 @@ def cut_windows(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def learn_languages(docs: DataFrame, sample: int = 4000) -> Network:
     """Fit a network on ``docs`` (``doc_id``, ``text``, ``lang``; rows with a null or empty text or a null id or ``lang`` are unused)."""
     docs = docs.where("doc_id is not null and lang is not null and length(text) > 0").select("doc_id", "text", "lang")
-    each = max(1, sample // max(1, docs.select("lang").distinct().count()))
+    sizes = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    each = max(1, sample // max(1, sizes.count()))
     place = F.xxhash64("doc_id")
-    # Only ids are ranked, and each task passes on no more than a language's share of the sample.
+    # Ids of a large language are thinned out by their hash before they are ranked, to about ``some``.
+    # There is at most one such language for every ``some`` documents.
+    some = 5 * sample
+    large = F.broadcast(sizes.where(F.col("n") > some))
+    thinned = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(_SPREAD)) * F.col("n") < F.lit(some * _SPREAD), F.lit(True))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
-    chosen = docs.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= each).drop("rank").distinct().limit(sample)
+    chosen = docs.select("doc_id", "lang").join(large, "lang", "left").where(thinned).withColumn("rank", rank).where(
+        F.col("rank") <= each).select("doc_id", "lang").distinct().limit(sample)
     chosen = docs.join(F.broadcast(chosen), ["doc_id", "lang"]).withColumn("place", place)
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

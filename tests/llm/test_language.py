@@ -57,6 +57,14 @@ def test_odd_rows_keep_ids_and_other_columns(spark):
     assert found.count() == len(rows)
 
 
+def test_a_large_language_leaves_room_for_the_others(spark):
+    """One language has far more documents than the sample; each still gives its share."""
+    rows = [(i, "the thing shall", "xa") for i in range(400)] + [(1000 + i, "der schlig ung", "xb") for i in range(12)]
+    network = la.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=20)
+    found = la.identify_languages(spark.createDataFrame([(1, "the thing"), (2, "der schlig")], "doc_id long, text string"), network)
+    assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == ["xa", "xb"]
+
+
 def test_nothing_learned_gives_the_unknown_language(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     network = la.learn_languages(empty)
