@@ -137,21 +137,24 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> tup
 
 
 def score_quality(docs: DataFrame, field: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) to documents; a null text counts as one empty line."""
+    """Add ``score`` (0 to 1, higher is better) to documents; a null text counts as one empty line.
+
+    A column ``score`` of the input is replaced; all others stay as they are.
+    """
     weights, transition = field
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                features, length, lines = line_features(part["text"])
-                good, _ = marginals(features @ weights, lines, transition)
-                first = np.concatenate(([0], np.cumsum(lines)[:-1]))
-                weight = length + 1
-                yield part.assign(score=np.add.reduceat(good * weight, first) / np.add.reduceat(weight, first))
-
-    kinds = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
-    return docs.mapInPandas(score, f"{kinds}, score double")
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        scores = [np.zeros(0)]
+        for at in range(0, len(texts), 256):
+            features, length, lines = line_features(texts.iloc[at : at + 256])
+            good, _ = marginals(features @ weights, lines, transition)
+            first = np.concatenate(([0], np.cumsum(lines)[:-1]))
+            weight = length + 1
+            scores.append(np.add.reduceat(good * weight, first) / np.add.reduceat(weight, first))
+        return pd.Series(np.concatenate(scores))
+
+    return docs.withColumn("score", score("text"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

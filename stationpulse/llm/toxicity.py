@@ -124,18 +124,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Ma
 
 
 def score_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is more toxic) to documents; texts without words get the intercept's."""
+    """Add ``score`` (0 to 1, higher is more toxic) to documents; texts without words get the intercept's.
+
+    A column ``score`` of the input is replaced; all others stay as they are.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                found = [np.array(terms(t), np.int64) for t in part["text"]]
-                yield part.assign(score=shared.value.score(np.concatenate(found), np.array([len(f) for f in found])))
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        scores = [np.zeros(0)]
+        for at in range(0, len(texts), 256):
+            found = [np.array(terms(t), np.int64) for t in texts.iloc[at : at + 256]]
+            scores.append(shared.value.score(np.concatenate(found), np.array([len(f) for f in found])))
+        return pd.Series(np.concatenate(scores))
 
-    kinds = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
-    return docs.mapInPandas(score, f"{kinds}, score double")
+    return docs.withColumn("score", score("text"))
 
 
 def held_out() -> Column:

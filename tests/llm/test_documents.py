@@ -210,3 +210,11 @@ def test_rows_without_an_id_and_with_a_shared_one(spark):
     left = " ".join(r["text"] or "" for r in got)
     assert not any(old in left for old in ("anna@", "bob@", "10.1.2.3", "correct-horse"))
     assert len({r["text"] for r in got if (r["text"] or "").startswith("write")}) == 1
+
+
+def test_scores_keep_large_ids_beside_a_missing_one_and_replace_a_score(spark):
+    rows = [(None, "one two", "old"), (2**60 + 1, "one two", "old"), (2**60 + 1, "one two", "old"), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    field = np.zeros(quality.FEATURES), np.zeros((2, 2))
+    for scored in (quality.score_quality(docs, field), toxicity.score_toxicity(docs, toxicity.Machine())):
+        assert sorted((r["doc_id"] or 0, r["score"]) for r in scored.collect()) == [(0, 0.5), (3, 0.5), (2**60 + 1, 0.5), (2**60 + 1, 0.5)]
