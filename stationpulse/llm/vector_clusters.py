@@ -5,8 +5,8 @@ into one 64-bit word, the vector's plane ``i``.  The dot product of two vectors
 weighted sum of the number of bits that their planes share, over all pairs of planes, so
 distances are exact and a tie is a tie.
 
-Planes are packed once and kept as Parquet.  A round reads them, sends one row of sums a cluster
-and task to the driver's side of the aggregation, and only the centroids come back.
+Planes are packed once and kept as Parquet.  In each round a task adds up its vectors of every
+cluster, so only one row for each cluster and task is shuffled, and only one for each cluster is collected.
 """
 
 from __future__ import annotations
