@@ -30,8 +30,12 @@ SHORTEST = 8
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
 SHORT_MASKS = ((0, 1, 2, 4, 5), (0, 1, 5, 6, 7), (0, 1, 3, 4, 9))
 _UNSPACED = "[" + "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")) + "]"
-#: The benchmark is broadcast in parts of at most this many items' hashes.
+#: The benchmark is broadcast in parts of about this many hashes, each with the ``2 * WINDOW - 1`` words around its place.
 PART = 500_000
+#: Texts are searched in slices of this many words, so that a row never holds a whole long text.
+SLICE = 1000
+#: Words of its text that a slice has on either side.
+REACH = WINDOW - 1
 
 
 def _word_hashes(text: Column) -> Column:
@@ -49,22 +53,34 @@ def masks_for(n: int) -> tuple[tuple[int, ...], ...]:
 
 
 def _places(df: DataFrame, words: str, masks: Iterable[tuple[int, ...]]) -> DataFrame:
-    """A row with ``at`` and ``key`` for every place of a word array and every mask that fits there."""
-    at, last = F.col("at"), F.size(words) - min(m[-1] + 1 for m in masks)
+    """A row with ``at`` and ``key`` for every place of a word array and every mask that fits there.
+
+    In place of the array a row has ``words``, the slice around the place, which is word ``here`` of it.
+    """
+    def slice_from(first: Column) -> Column:
+        base = F.greatest(F.lit(0), first - REACH)
+        return F.struct(base.alias("base"), (first - base).alias("first"),
+                        F.slice(words, base + 1, F.lit(SLICE + 2 * REACH)).alias("words"))
+
+    slices = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(SLICE)), slice_from)
+    others = [c for c in df.columns if c != words]
+    parts = df.where(F.size(words) > 0).select(*others, F.explode(slices).alias("part")).select(*others, "part.*")
+    here = F.col("here")
     keys = F.array(*(
-        F.when(at + m[-1] < F.size(words), F.xxhash64(F.lit(",".join(map(str, m))), *(F.get(words, at + i) for i in m)))
+        F.when(here + m[-1] < F.size("words"), F.xxhash64(F.lit(",".join(map(str, m))), *(F.get("words", here + i) for i in m)))
         for m in masks))
-    return df.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last))).withColumn(
-        "key", F.explode(keys)).where("key is not null")
+    last = F.least(F.col("first") + SLICE, F.size("words")) - 1
+    return parts.withColumn("here", F.explode(F.sequence("first", last))).withColumn("key", F.explode(keys)).where(
+        "key is not null").withColumn("at", F.col("base") + here)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows ``doc_id, item_id, start, matching``: each overlap of a document with an item.
 
     ``start`` is the document's word (from 0) that lies on the item's first word, and may be
-    negative; ``matching`` counts the places in which the two agree there.
+    negative; ``matching`` counts the places, up to ``WINDOW - 1`` words around the hits of the overlap, in which the two agree.
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``.
-    Null and empty texts overlap nothing.
+    Null and empty texts overlap nothing.  Texts that share an id count as one.
     """
     items = benchmark.where("item_id is not null").select(
         "item_id", _word_hashes(F.col("text")).alias("item")).distinct()
@@ -72,42 +88,50 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     masks = {r["n"]: masks_for(r["n"]) for r in lengths.collect()}
     used = sorted({m for own in masks.values() for m in own})
     if not used:
-        return docs.select("doc_id").crossJoin(items.select("item_id")).select(
-            "doc_id", "item_id", F.lit(0).alias("start"), F.lit(0).alias("matching")).where(F.lit(False))
-    seeds = None
+        kinds = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "item_id": benchmark.schema["item_id"].dataType.simpleString()}
+        return docs.sparkSession.createDataFrame(
+            [], ", ".join(f"{name} {kind}" for name, kind in kinds.items()) + ", start int, matching long")
+    seeds, items = None, items.withColumn("item_size", F.size("item"))
     for n, own in masks.items():
-        part = _places(items.where(F.least(F.size("item"), F.lit(WINDOW)) == n), "item", own)
+        part = _places(items.where(F.least("item_size", F.lit(WINDOW)) == n), "item", own)
         seeds = part if seeds is None else seeds.unionByName(part)
-    seeds = seeds.select("key", "item_id", F.col("at").alias("item_at"), "item")
+    # A hash brings only the words near its place, so that long items take room by their length and not by its square.
+    around = F.sequence(F.lit(-REACH), F.lit(REACH))
+    seeds = seeds.select("key", "item_id", F.col("at").alias("item_at"), "item_size",
+                         F.transform(around, lambda i: F.get("words", F.col("here") + i)).alias("near"))
     parts = seeds.count() // PART + 1
-    words = docs.select("doc_id", _word_hashes(F.col("text")).alias("words"))
+    words = docs.select("doc_id", _word_hashes(F.col("text")).alias("text"))
 
-    size = F.least(F.lit(WINDOW), F.size("item"))
+    size = F.least(F.lit(WINDOW), "item_size")
 
     def agrees(i: Column) -> Column:
-        return F.coalesce(F.get("words", F.col("start") + i) == F.get("item", i), F.lit(False))
+        """Whether document and item agree ``i`` places after the hit."""
+        return F.coalesce(F.get("words", F.col("here") + i) == F.get("near", i + REACH), F.lit(False))
 
+    first = F.greatest(F.lit(-REACH), -F.col("item_at"))
     overlap = F.exists(
-        F.sequence(F.greatest(F.lit(0), F.col("item_at") - WINDOW + 1), F.least("item_at", F.size("item") - size)),
-        lambda first: F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0),
-                                  lambda n, i: n + agrees(first + i).cast("int")) * 100 >= size * MATCHING)
-    matching = F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1), agrees))
+        F.sequence(first, F.least(F.lit(0), F.col("item_size") - size - F.col("item_at"))),
+        lambda start: F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0),
+                                  lambda n, i: n + agrees(start + i).cast("int")) * 100 >= size * MATCHING)
+    same = F.transform(F.filter(around, agrees), lambda i: F.col("item_at") + i)
     found = None
     for part in range(parts):
-        own = seeds.where(F.pmod(F.hash("item_id"), F.lit(parts)) == part)
+        own = seeds.where(F.pmod(F.hash("item_id", "item_at"), F.lit(parts)) == part)
         # The check is a generator too: as a filter it would join the key comparison and slow down every place.
-        hits = _places(words, "words", used).join(F.broadcast(own), "key").withColumn(
-            "start", F.col("at") - F.col("item_at")
-        ).select("doc_id", "item_id", "start", F.explode(F.when(overlap, F.array(matching))).alias("matching"))
+        hits = _places(words, "text", used).join(F.broadcast(own), "key").select(
+            "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start"), F.explode(F.when(overlap, same)).alias("place"))
         found = hits if found is None else found.unionByName(hits)
-    return found.distinct()
+    return found.groupBy("doc_id", "item_id", "start").agg(F.count_distinct("place").alias("matching"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that overlap no benchmark item, unchanged.  Those without an id are told apart by their text."""
-    named = docs.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text")))
-    leaks = contaminated(named.select(F.col("_id").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_id")).distinct()
-    return named.join(leaks, "_id", "left_anti").select(docs.columns)
+    """The documents that overlap no benchmark item, unchanged.
+
+    Those without an id are told apart by their text; those with neither stay.  Rows with the same id go together.
+    """
+    own = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2("text", 256)))
+    leaks = contaminated(docs.select(own.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, own == leaks["leak"], "left_anti")
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:

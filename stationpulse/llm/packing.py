@@ -2,8 +2,8 @@
 
 Documents are cut into full windows of ``length`` tokens; what is left of each
 is packed, longest first, into the open sequence with the least room that still
-holds it.  Pieces are dealt out to groups of about ``GROUP`` documents by a hash,
-so that each task packs a bounded number of them and groups are packed in
+holds it.  Pieces are dealt out by a hash to groups of about ``GROUP_BYTES`` of text,
+so that each task packs a bounded amount and groups are packed in
 parallel; a group leaves at most a few sequences partly filled.
 """
 
@@ -14,13 +14,15 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationpulse.sources.tables import read_table
 
-GROUP = 2048
+GROUP_BYTES = 16 << 20
+#: What a document counts for beside its text, so that empty ones fill groups too.
+ROW_BYTES = 1 << 10
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _encoders: dict[str, object] = {}
@@ -38,27 +40,48 @@ def _encoder(ranks_file: str):
     return _encoders[ranks_file]
 
 
+def token_ids(text: str | None, ranks_file: str) -> list[int]:
+    """The ids of a text; none for null.
+
+    The fast tokenizer gives up on very long runs of white space.  Such texts are encoded with
+    the same vocabulary's ``.json`` file, which lies beside the rank file.
+    """
+    if text is None:
+        return []
+    try:
+        return _encoder(ranks_file).encode(text, allowed_special="all")
+    except ValueError:
+        vocabulary = os.path.splitext(ranks_file)[0] + ".json"
+        if vocabulary not in _encoders:
+            from tokenizers import Tokenizer
+
+            _encoders[vocabulary] = Tokenizer.from_file(vocabulary)
+        return _encoders[vocabulary].encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Cut each document's tokens and a closing ``end_id`` into pieces of at most ``length``.
 
     Returns ``doc_id, start, length, doc_tokens, ids``; ``ids`` holds the piece's
     ids as little-endian unsigned 32-bit numbers.  A null text counts as empty
-    and gives one piece with ``end_id`` alone.
+    and gives one piece with ``end_id`` alone.  Rows without a ``doc_id`` and repeated rows are cut like all others.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(ranks_file)
+    names = ["doc_id", "start", "length", "doc_tokens", "ids"]
+    kinds = pa.schema(list(zip(names, [pa.int64()] * 4 + [pa.binary()], strict=True)))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []
-                part = batch.iloc[at : at + 500]
-                for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                    ids = encoder.encode(text, allowed_special="all") if isinstance(text, str) else []
-                    ids = np.array([*ids, end_id], "<u4")
+                part = batch.slice(at, 500)
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"], strict=True):
+                    ids = np.array([*token_ids(text.as_py(), ranks_file), end_id], "<u4")
                     rows += [(doc_id, s, min(length, len(ids) - s), len(ids), ids[s : s + length].tobytes())
                              for s in range(0, len(ids), length)]
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k.type) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], schema=kinds)
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
@@ -114,38 +137,50 @@ def _bucketed(pieces: DataFrame, groups: int) -> DataFrame:
     return pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int"))
 
 
+def _packed(group: pa.Table, length: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The pieces of a group, longest first, with the sequence and offset of each."""
+    group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+    placed = np.array(best_fit(group["length"].to_pylist(), length), np.int64).reshape(-1, 2)
+    return group, placed[:, 0] + (group["bucket"][0].as_py() << 32), placed[:, 1]
+
+
 def assign_sequences(pieces: DataFrame, groups: int, length: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces, which need ``doc_id, start, length``."""
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
-        placed = np.array(best_fit(group["length"].tolist(), length), np.int64).reshape(-1, 2)
-        first = int(group.pop("bucket").iloc[0]) << 32
-        return group.assign(sequence_id=first + placed[:, 0], offset=placed[:, 1])
+    def pack(group: pa.Table) -> pa.Table:
+        group, sequence, offset = _packed(group, length)
+        return group.drop_columns("bucket").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     kinds = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
-    return _bucketed(pieces, groups).groupBy("bucket").applyInPandas(pack, f"{kinds}, sequence_id long, offset long")
+    return _bucketed(pieces, groups).groupBy("bucket").applyInArrow(pack, f"{kinds}, sequence_id long, offset long")
 
 
 def packed_sequences(docs: DataFrame, ranks_file: str, length: int = 2048) -> DataFrame:
     """Training sequences: ``sequence_id, tokens``, and for each piece in them its ``doc_ids``, ``starts`` and ``lengths``."""
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
-        sequence, offset = np.array(best_fit(group["length"].tolist(), length), np.int64).reshape(-1, 2).T
-        group = group.iloc[np.lexsort((offset, sequence))]
-        ends = np.cumsum(np.bincount(sequence))
-        first, rows = int(group["bucket"].iloc[0]) << 32, []
-        for i, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
-            part = group.iloc[a:b]
-            rows.append((first + i, np.frombuffer(b"".join(part["ids"]), "<u4").astype("i4"),
-                         part["doc_id"].to_numpy(), part["start"].to_numpy(), part["length"].to_numpy()))
-        return pd.DataFrame(rows, columns=["sequence_id", "tokens", "doc_ids", "starts", "lengths"])
-
-    return _bucketed(token_pieces(docs, ranks_file, length), group_count(docs)).groupBy("bucket").applyInPandas(
+    def build(group: pa.Table) -> pa.Table:
+        group, sequence, offset = _packed(group, length)
+        order = np.lexsort((offset, sequence))
+        group, sequence = group.take(order), sequence[order]
+        first = np.flatnonzero(np.diff(sequence, prepend=-1))
+        pieces = np.append(first, len(sequence)).astype("i4")
+        sizes = np.append(0, np.cumsum(group["length"].to_numpy()))
+        tokens = np.frombuffer(b"".join(group["ids"].to_pylist()), "<u4").astype("i4")
+
+        def lists(ends: np.ndarray, values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(ends.astype("i4")), values)
+
+        return pa.table({
+            "sequence_id": sequence[first], "tokens": lists(sizes[pieces], pa.array(tokens)),
+            "doc_ids": lists(pieces, group["doc_id"].combine_chunks()), "starts": lists(pieces, group["start"].combine_chunks()),
+            "lengths": lists(pieces, group["length"].combine_chunks())})
+
+    return _bucketed(token_pieces(docs, ranks_file, length), group_count(docs)).groupBy("bucket").applyInArrow(
         build, "sequence_id long, tokens array<int>, doc_ids array<long>, starts array<long>, lengths array<long>")
 
 
 def group_count(docs: DataFrame) -> int:
-    return docs.count() // GROUP + 1
+    """Groups for these documents, by the size of their texts."""
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES)
+    return (docs.agg(size).first()[0] or 0) // GROUP_BYTES + 1
 
 
 def ranks_path() -> str:

@@ -218,3 +218,70 @@ def test_scores_keep_large_ids_beside_a_missing_one_and_replace_a_score(spark):
     field = np.zeros(quality.FEATURES), np.zeros((2, 2))
     for scored in (quality.score_quality(docs, field), toxicity.score_toxicity(docs, toxicity.Machine())):
         assert sorted((r["doc_id"] or 0, r["score"]) for r in scored.collect()) == [(0, 0.5), (3, 0.5), (2**60 + 1, 0.5), (2**60 + 1, 0.5)]
+
+
+def test_pieces_lie_in_sequences_without_gaps_or_overlap(spark):
+    """Large ids beside a missing one, a repeated row, and a text that is mostly white space (made up for the test)."""
+    rows = [(2**60 + 1, "one two " * 700), (None, "three"), (None, None), (5, ""), (5, ""), (6, "a" + " " * 1_000_000 + "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pieces = packing.token_pieces(docs, packing.ranks_path(), length=256)
+    got = packing.assign_sequences(pieces.drop("ids"), 2, length=256).collect()
+    assert {r["doc_id"] for r in got} == {2**60 + 1, None, 5, 6} and len(got) == pieces.count()
+    sequences = {}
+    for r in got:
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for own in sequences.values():
+        ends = [0, *itertools.accumulate(n for _, n in sorted(own))]
+        assert [at for at, _ in sorted(own)] == ends[:-1] and ends[-1] <= 256
+    assert sum(n * 2 > 256 for n in (sum(n for _, n in own) for own in sequences.values())) >= len(sequences) - 2
+    again = packing.packed_sequences(docs, packing.ranks_path(), length=256).collect()
+    assert {i for r in again for i in r["doc_ids"]} == {2**60 + 1, None, 5, 6}
+    assert all(len(r["tokens"]) == sum(r["lengths"]) <= 256 for r in again)
+
+
+def test_white_space_gives_the_ids_of_the_full_tokenizer():
+    from tokenizers import Tokenizer
+
+    full = Tokenizer.from_file(packing.ranks_path().replace(".tiktoken", ".json"))
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 300_000, "x \t\n  y  ", "don't <|endoftext|> 12"):
+        assert packing.token_ids(text, packing.ranks_path()) == full.encode(text, add_special_tokens=False).ids
+
+
+def test_leaks_match_a_search_word_by_word(spark):
+    """Documents made of short pieces of the items and of random words, with some words replaced."""
+    draw = random.Random(8)
+    vocabulary = [f"w{a}" for a in "abcdefghijklmnopqrstuvwxyz"]
+    items = [[draw.choice(vocabulary) for _ in range(n)] for n in (8, 12, 13, 14, 40, 90)]
+    texts = []
+    for _ in range(150):
+        own = draw.choice(items)
+        at = draw.randrange(len(own))
+        piece = [w if draw.random() > 0.08 else "zz" for w in own[at : at + 30]]
+        texts.append([draw.choice(vocabulary) for _ in range(draw.randrange(9))] + piece + [draw.choice(vocabulary) for _ in range(4)])
+    want = set()
+    for d, text in enumerate(texts):
+        padded = [None] * 12 + text + [None] * 12
+        for i, item in enumerate(items):
+            size = min(13, len(item))
+            for a in range(len(padded) - size + 1):
+                for b in range(len(item) - size + 1):
+                    same = sum(x == y for x, y in zip(padded[a : a + size], item[b : b + size], strict=True))
+                    if same * 100 >= size * decontamination.MATCHING:
+                        want.add((d, i, a - 12 - b))
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["start"]): r["matching"] for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert len(want) > 50 and set(got) == want
+    for (d, i, start), matching in got.items():
+        assert matching <= sum(0 <= start + n < len(texts[d]) and texts[d][start + n] == w for n, w in enumerate(items[i]))
+
+
+def test_a_long_item_and_rows_without_id_or_text(spark):
+    draw = random.Random(9)
+    item = [f"{draw.choice('abcdefgh')}{draw.randrange(5000)}" for _ in range(20_000)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = [(1, " ".join(item[9000:9040]), 0), (42, "clean", 1), (None, None, 2), (None, " ".join(item[5:30]), 3), (2, None, 4), (3, " ".join(item), 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int")
+    assert {r["_id"] for r in decontamination.decontaminate(docs, benchmark).collect()} == {1, 2, 4}
+    got = {r["doc_id"]: (r["start"], r["matching"]) for r in decontamination.contaminated(docs.where("_id in (0, 5)"), benchmark).collect()}
+    assert got == {1: (-9000, 40), 3: (0, 20_000)}
