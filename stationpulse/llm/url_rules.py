@@ -54,7 +54,8 @@ def _stacks(rules: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """``page_id, host, path, rule, verdict`` for each page.
 
-    ``pages`` needs ``page_id`` (unique) and ``url``; ``rules`` has ``verdict, host, path``.
+    ``pages`` needs ``page_id`` and ``url``; ``rules`` has ``verdict, host, path``.  Pages without an id
+    and pages that share one are judged by their own urls.
     Urls that no rule fits have a null ``rule`` and the ``default`` verdict.
     """
     spark = pages.sparkSession
@@ -62,7 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     stacks = _stacks(rules)
     labels = F.split("host", r"\.")
-    parents = urls.select("page_id", "path", F.explode(F.transform(
+    page = ["page_id", "host", "path"]
+    parents = urls.select(*page, F.explode(F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: _reversed(F.slice(labels, i, F.size(labels))))).alias("zone"))
     parents = parents.join(stacks.select("zone").distinct(), "zone")
 
@@ -71,19 +73,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     share = max(1, pages.count() // slices)
     zones = parents.groupBy("zone").agg(F.ceil(F.count(F.lit(1)) / share).cast("int").alias("slices"))
     swept = parents.join(zones, "zone").select(
-        "zone", F.pmod(F.xxhash64("page_id"), "slices").cast("int").alias("slice"), "path", "page_id",
+        "zone", F.pmod(F.xxhash64("page_id", "path"), "slices").cast("int").alias("slice"), *page, F.lit(True).alias("is_page"),
         F.lit(None).cast(stacks.schema["stack"].dataType).alias("stack"))
     copies = stacks.join(zones, "zone").select(
-        "zone", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "path",
-        F.lit(None).cast("long").alias("page_id"), "stack")
-    sweep = Window.partitionBy("zone", "slice").orderBy("path", F.col("page_id").asc_nulls_first()).rowsBetween(
+        "zone", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+        F.lit(None).cast(pages.schema["page_id"].dataType).alias("page_id"), F.lit(None).cast("string").alias("host"), "path",
+        F.lit(False).alias("is_page"), "stack")
+    sweep = Window.partitionBy("zone", "slice").orderBy("path", "is_page").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    last = swept.unionByName(copies).withColumn("stack", F.last("stack", ignorenulls=True).over(sweep))
+    # Dealt anew by slice: rows that already lie together by zone would otherwise stay so.
+    last = swept.unionByName(copies).repartition("zone", "slice").withColumn("stack", F.last("stack", ignorenulls=True).over(sweep))
     active = F.filter("stack", lambda r: F.startswith(F.col("path"), r["path"]))
-    found = last.where("page_id is not null").select("page_id", F.try_element_at(active, F.lit(-1)).alias("top")).where(
-        "top is not null").groupBy("page_id").agg(F.max("top").alias("top"))
-    return urls.join(found, "page_id", "left").select(
-        "page_id", "host", "path", F.col("top.rule").alias("rule"), F.coalesce("top.verdict", F.lit(default)).alias("verdict"))
+    found = last.where("is_page").select(*page, F.try_element_at(active, F.lit(-1)).alias("top")).where(
+        "top is not null").groupBy(*(F.col(c).alias("_" + c) for c in page)).agg(F.max("top").alias("top"))
+    same = F.equal_null("page_id", "_page_id") & (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path"))
+    return urls.join(found, same, "left").select(
+        *page, F.col("top.rule").alias("rule"), F.coalesce("top.verdict", F.lit(default)).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -285,3 +285,11 @@ def test_a_long_item_and_rows_without_id_or_text(spark):
     assert {r["_id"] for r in decontamination.decontaminate(docs, benchmark).collect()} == {1, 2, 4}
     got = {r["doc_id"]: (r["start"], r["matching"]) for r in decontamination.contaminated(docs.where("_id in (0, 5)"), benchmark).collect()}
     assert got == {1: (-9000, 40), 3: (0, 20_000)}
+
+
+def test_pages_without_an_id_and_with_a_shared_one(spark):
+    pages = spark.createDataFrame(
+        [(None, "http://a.org/x"), (None, "http://a.com/x"), (1, "http://a.org/x"), (1, "http://b.com/"), (None, None)], "page_id long, url string")
+    rules = spark.createDataFrame([("block", "org", "/")], "verdict string, host string, path string")
+    got = sorted((r["page_id"] or 0, r["host"], r["verdict"]) for r in url_rules.judge_urls(pages, rules).collect())
+    assert got == [(0, "", "allow"), (0, "a.com", "allow"), (0, "a.org", "block"), (1, "a.org", "block"), (1, "b.com", "allow")]
