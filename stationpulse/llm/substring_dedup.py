@@ -112,13 +112,16 @@ def _stored(df: DataFrame) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, text``; ``text`` holds the words that are left, one space apart, in UTF-8.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns are
-    ignored.  A null text has no words.
+    ``docs`` needs ``doc_id`` (unique where not null) and ``text``; other columns are
+    ignored.  A null text has no words.  A document without an id is neither earlier nor later than others and keeps all words.
     """
     docs = docs.select("doc_id", "text")
-    anchors = docs.mapInPandas(_anchors, "doc_id long, start int, size int, anchor long, extension long")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where(
-        "least < most").select("anchor")
+    named = docs.where("doc_id is not null")
+    anchors = named.mapInPandas(_anchors, "doc_id long, start int, size int, anchor long, extension long")
+    extended = F.xxhash64("size", "extension")
+    shared = anchors.groupBy("anchor").agg(
+        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), (F.min(extended) < F.max(extended)).alias("differs")).where(
+        "least < most").select("anchor", "differs")
     anchors = _stored(anchors.join(shared, "anchor"))
 
     same = ["anchor", "size", "extension"]
@@ -126,15 +129,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     runs = anchors.join(earliest, same)
     whole = runs.where("doc_id > earliest").select("doc_id", "start", "size")
 
-    several = earliest.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    open_runs = runs.where("doc_id = earliest").join(several, "anchor").groupBy("doc_id").agg(
+    open_runs = runs.where("doc_id = earliest and differs").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "size")).alias("runs"))
-    windows = _stored(docs.join(open_runs, "doc_id").mapInPandas(_windows, "doc_id long, start int, window long"))
+    windows = _stored(named.join(open_runs, "doc_id").mapInPandas(_windows, "doc_id long, start int, window long"))
     first = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     single = windows.join(first, "window").where("doc_id > least").select("doc_id", "start", F.lit(1).alias("size"))
 
     removed = whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
-    return docs.join(removed, "doc_id", "left").mapInPandas(_cut, "doc_id long, n_words long, n_removed long, text binary")
+    # Ids travel as text: pandas would turn whole numbers beside a missing one into inexact ones.
+    return docs.join(removed, "doc_id", "left").withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        _cut, "doc_id string, n_words long, n_removed long, text binary").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

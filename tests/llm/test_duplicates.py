@@ -206,3 +206,11 @@ def test_vectors_that_vary_in_few_directions_count_links_at_both_ends(spark, mon
     assert 1000 < linked.sum() < 100_000
     assert sum(r["n_links"] for r in got.values()) == linked.sum()
     assert all(got[i]["n_links"] == n for i, n in enumerate(linked.sum(axis=1)))
+
+
+def test_passages_beside_a_document_without_an_id(spark):
+    """Ids above 2**53 that differ by one, beside a missing id."""
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, passage), (2**60, passage), (2**60 + 1, f"new {passage}"), (None, None)], "doc_id long, text string")
+    got = [(r["doc_id"], r["n_words"], r["n_removed"]) for r in remove_repeated_passages(docs).collect()]
+    assert sorted(got, key=str) == sorted([(None, 60, 0), (None, 0, 0), (2**60, 60, 0), (2**60 + 1, 61, 60)], key=str)
