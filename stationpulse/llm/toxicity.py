@@ -24,6 +24,8 @@ from stationpulse.sources.tables import read_table
 
 BUCKETS = 1 << 18
 FACTORS = 4
+#: Terms whose pairs are counted at once, and the fewest documents of a class in which a pair must be expected.
+BLOCK, EXPECTED = 1024, 25
 #: ASCII characters other than letters part words.
 _PARTS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 _known: dict[bytes, tuple[int, int, int]] = {}
@@ -42,6 +44,56 @@ def terms(text: str | None) -> list[int]:
     return sorted(found)
 
 
+def telling_terms(ids: np.ndarray, counts: np.ndarray, toxic: np.ndarray, alone: float = 4.5, paired: float = 7.0) -> np.ndarray:
+    """Which buckets tell toxic documents from others, alone or beside another term.
+
+    A term tells alone if its shares among toxic and other documents lie more than ``alone``
+    standard errors apart.  It tells beside another term if that holds, with ``paired``
+    errors, among the documents that hold the other one; then both are used.  Neutral terms
+    stay out, as they would be learned by heart.  Pairs are counted in blocks of ``BLOCK`` terms.
+    """
+    label = np.repeat(toxic, counts)
+    sizes = np.array([len(toxic) - toxic.sum(), toxic.sum()])
+    found = np.stack([np.bincount(ids[label == k], minlength=BUCKETS) for k in (0, 1)]).astype(float)
+
+    def deviations(have: np.ndarray, of: np.ndarray) -> np.ndarray:
+        share = have.sum(axis=0) / of.sum(axis=0)
+        error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / np.maximum(of, 1)).sum(axis=0))
+        return np.abs(have[0] / np.maximum(of[0], 1) - have[1] / np.maximum(of[1], 1)) / error
+
+    chosen = deviations(found, sizes[:, None]) > alone
+    # Rarer terms cannot be part of a pair that is expected often enough in both classes.
+    common = np.flatnonzero(found.sum(axis=0) >= 2 * EXPECTED)
+    place = np.full(BUCKETS, -1)
+    place[common] = np.arange(len(common))
+    document, column = np.repeat(np.arange(len(toxic)), counts), place[ids]
+    order = np.argsort(column, kind="stable")
+    document, column = document[order], column[order]
+
+    def block(at: int) -> np.ndarray:
+        part = slice(*np.searchsorted(column, (at, at + BLOCK)))
+        holds = np.zeros((len(toxic), min(BLOCK, len(common) - at)), np.float32)
+        holds[document[part], column[part] - at] = 1
+        return holds
+
+    beside = np.zeros(BUCKETS, bool)
+    for a in range(0, len(common), BLOCK):
+        first = block(a)
+        first = [first[toxic == k].T for k in (0, 1)]
+        for b in range(a, len(common), BLOCK):
+            second = block(b)
+            both = np.stack([first[k] @ second[toxic == k] for k in (0, 1)])
+            x, y = np.nonzero(both[0] + both[1] >= 2 * EXPECTED)
+            both, x, y = both[:, x, y].astype(float), common[a + x], common[b + y]
+            for given, other in ((x, y), (y, x)):
+                of = found[:, given]
+                often = both.sum(axis=0) * of.min(axis=0) >= EXPECTED * of.sum(axis=0)
+                tells = often & ~chosen[other]
+                tells[tells] = deviations(both[:, tells], of[:, tells]) > paired
+                beside[given[tells]] = beside[other[tells]] = True
+    return chosen | beside
+
+
 class Machine:
     """A factorization machine: intercept, a weight and ``FACTORS`` factors for each bucket."""
 
@@ -62,19 +114,10 @@ class Machine:
     def score(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self._sums(ids, counts)[2], -500, 500)))
 
-    def fit(self, documents: list[np.ndarray], toxic: np.ndarray, rounds: int = 30, deviations: float = 4.5) -> None:
-        """Stochastic gradient steps with a rate of their own for each weight.
-
-        Only terms are used whose shares among toxic and other documents lie more than
-        ``deviations`` standard errors apart; neutral words would be learned by heart.
-        """
+    def fit(self, documents: list[np.ndarray], toxic: np.ndarray, rounds: int = 30) -> None:
+        """Stochastic gradient steps over the :func:`telling_terms`, with a rate of their own for each weight."""
         draw = np.random.default_rng(3)
-        label = np.repeat(toxic, [len(d) for d in documents])
-        ids, sizes = np.concatenate(documents), np.array([len(toxic) - toxic.sum(), toxic.sum()])
-        found = np.stack([np.bincount(ids[label == k], minlength=BUCKETS) for k in (0, 1)])
-        share = found.sum(axis=0) / len(toxic)
-        error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / sizes).sum())
-        common = np.abs(found[0] / sizes[0] - found[1] / sizes[1]) > deviations * error
+        common = telling_terms(np.concatenate(documents), np.array([len(d) for d in documents]), toxic)
         documents = [d[common[d]] for d in documents]
         self.table[common, 1:] = draw.normal(0, 0.01, (int(common.sum()), FACTORS))
         seen, seen_first = np.full_like(self.table, 1e-6), 1e-6
