@@ -1,8 +1,8 @@
 """Document quality from a linear-chain conditional random field over lines.
 
 Every line is good or bad.  Its features are the shares of character classes and
-of repeated words in it, its length and its mean word length; neighbouring lines influence each other
-through the field's transition weights.  A document's score is the mean of its lines'
+of repeated words in it, its length and its mean word length, and the same of the lines before and after it.
+Neighbouring lines also influence each other through the field's transition weights.  A document's score is the mean of its lines'
 forward-backward marginals for good, weighted by their lengths.
 
 The field is fitted on at most ``sample`` labelled documents (in an order given by a hash
@@ -27,7 +27,9 @@ CHAIN = 64
 _SINGLE = b" .,!?|*#&%$@<>{}=;:/\\-_+~"
 _LOWER, _UPPER, _DIGIT, _LETTER_BYTES, _REST = range(len(_SINGLE), len(_SINGLE) + 5)
 CLASSES = _REST + 1
-FEATURES = 2 * CLASSES + 8
+#: Features of a line itself, and with those of its two neighbours.
+OWN = 2 * CLASSES + 8
+FEATURES = 3 * OWN
 _CLASS = np.full(256, _REST, np.int64)
 _CLASS[ord("a") : ord("z") + 1] = _LOWER
 _CLASS[ord("A") : ord("Z") + 1] = _UPPER
@@ -57,7 +59,16 @@ def line_features(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = counts[:, 0] + 1
     repeated = np.array([_repetition(line) for d in data for line in d.split(b"\n")])
     more = np.column_stack((repeated, np.sqrt(repeated), np.log1p(length) / 8, np.log1p(length / words) / 3, length == 0, np.ones(len(length))))
-    return np.hstack((share, np.sqrt(share), more)), length, lines
+    own = np.hstack((share, np.sqrt(share), more))
+    features = np.zeros((len(own), FEATURES))
+    features[:, :OWN] = own
+    features[1:, OWN : 2 * OWN] = own[:-1]
+    features[:-1, 2 * OWN :] = own[1:]
+    # A text's first and last line have no neighbour on one side.
+    end = np.cumsum(lines)
+    features[end - lines, OWN : 2 * OWN] = 0
+    features[end - 1, 2 * OWN :] = 0
+    return features, length, lines
 
 
 def marginals(score: np.ndarray, lines: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -57,6 +57,26 @@ def test_toxicity_of_unseen_documents(spark):
     assert np.mean([(got[i] >= 0.5) == (i % 4 == 0) for i in range(200, 400)]) > 0.97 and len(got) == 404
 
 
+def test_words_that_are_toxic_only_together(spark):
+    draw = random.Random(5)
+    rows = []
+    for i in range(900):
+        a, b = draw.randrange(2), draw.randrange(2)  # each of the four made-up words is as frequent in either class
+        rows.append((i, f"{('qix', 'vop')[a]} {words(draw, 20)} {('rul', 'zek')[b]}", int(a == b)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows if i < 600], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()}
+    assert sum((got[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[600:]) >= 0.95 * 300
+
+
+def test_lines_know_their_neighbours_within_a_text():
+    features, _, lines = quality.line_features(["Aa b\n12 34\n!!", None, "x y z"])
+    own, before, after = np.split(features, 3, axis=1)
+    assert lines.tolist() == [3, 1, 1]
+    assert (before[1:3] == own[:2]).all() and (after[:2] == own[1:3]).all()
+    assert not before[[0, 3, 4]].any() and not after[[2, 3, 4]].any()
+
+
 def test_models_without_labels(spark):
     docs = spark.createDataFrame(ODD, TEXT).drop("score")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
