@@ -49,11 +49,17 @@ def select_stations(df: DataFrame, ids: DataFrame, column: str = "station_id") -
     return df.join(ids.withColumnRenamed("station_id", column), on=column, how="left_semi").select(*df.columns)
 
 
-def _with_nodes(polls: DataFrame) -> DataFrame:
+def parsed_bodies(polls: DataFrame) -> DataFrame:
+    """Polls with their body parsed as ``_v`` (null unless it is one whole JSON value) and ``_is_object``."""
     # The parser ignores what follows a value; within a list, anything but the closing 0 shows.
     listed = polls.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(",0]"))))
     whole = (P.json_text(P.node(F.col("_list"), "$[1]")) == "0") & P.node(F.col("_list"), "$[2]").isNull()
-    return listed.withColumn("_v", F.when(whole, P.node(F.col("_list"), "$[0]"))).drop("_list").select(
+    parsed = listed.withColumn("_v", F.when(whole, P.node(F.col("_list"), "$[0]"))).drop("_list")
+    return parsed.withColumn("_is_object", F.col("payload").rlike(r"^\s*\{") & F.col("_v").isNotNull())
+
+
+def _with_nodes(polls: DataFrame) -> DataFrame:
+    return parsed_bodies(polls).select(
         "*",
         P.node(F.col("_v"), "$.properties.temperature.value").alias("_t"),
         P.node(F.col("_v"), "$.properties.temperature.unitCode").alias("_unit"),
@@ -63,7 +69,6 @@ def _with_nodes(polls: DataFrame) -> DataFrame:
     ).withColumns({
         "_c0": P.node(F.col("_coords"), "$[0]"),
         "_c1": P.node(F.col("_coords"), "$[1]"),
-        "_is_object": F.col("payload").rlike(r"^\s*\{") & F.col("_v").isNotNull(),
     })
 
 

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from stationpulse.config import work_dir
 from stationpulse.operators import alerts as al
 from stationpulse.operators import ingest as ing
+from stationpulse.operators import measurements as ms
 from stationpulse.operators.observations import parse_event_time
 from stationpulse.schema import ACCEPTED_POLLS, OBSERVATION_FIELDS
 from stationpulse.sources import ndjson, tables
@@ -108,3 +109,13 @@ def write_landed_ndjson(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "landing")
     ndjson.write_observations(tables.readings(spark, folder), out, group_by="batch_file")
     return spark.read.schema(OBSERVATION_FIELDS).json(out).select(*[f.name for f in OBSERVATION_FIELDS.fields])
+
+
+def station_measurement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that stations measured, without poll repeats."""
+    return ms.measurement_history(tables.raw_polls(spark, folder))
+
+
+def wind_chill_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cold alerts from temperature and wind together."""
+    return ms.wind_chill_alerts(station_measurement_history(spark, folder))

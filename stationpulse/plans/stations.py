@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationpulse.config import work_dir
 from stationpulse.operators import aggregates as agg
+from stationpulse.operators import series as sr
 from stationpulse.operators import stations as st
 from stationpulse.operators.ingest import configured_stations
 from stationpulse.operators.observations import parse_event_time
@@ -34,3 +35,14 @@ def archive_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the landed observations into a Parquet archive by day, and list what each day holds."""
     archive = st.archive_by_day(parse_event_time(tables.readings(spark, folder)), work_dir(spark, "archive"))
     return st.archived_days(archive)
+
+
+def complete_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """One regular hourly series per station, with filled and missing hours marked."""
+    return sr.complete_hourly_series(tables.readings(spark, folder))
+
+
+def hourly_temperature_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly temperatures on a one-degree grid, estimated from the stations around each point."""
+    positions = agg.first_known_coordinates(parse_event_time(tables.readings(spark, folder)))
+    return sr.hourly_temperature_map(complete_hourly_series(spark, folder), positions)
