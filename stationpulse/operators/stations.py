@@ -59,21 +59,29 @@ def status_board(stations: DataFrame, obs: DataFrame, baselines: DataFrame, read
 def neighbour_temperatures(hourly: DataFrame, positions: DataFrame, within_km: float = 300.0) -> DataFrame:
     """Hourly station means beside the mean of all stations within ``within_km`` in that hour.
 
-    Stations without a position, and hours in which no neighbour reported, give no row.
+    Stations without a position, and hours in which no neighbour reported, give no row.  Means are dealt
+    out by hour and meet the list of neighbours there, so a mean is sent once and not once for each neighbour.
     """
     known = positions.where("station_id is not null and latitude is not null and longitude is not null")
     pairs = close_pairs(known, [], within_km)
-    pairs = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    means = hourly.where("station_id is not null and avg_temperature is not null").select(
-        "station_id", F.col("window_start").alias("hour_start"), "avg_temperature")
+    # A station is also listed beside itself, which brings its own mean to the same group.
     around = (
-        means.withColumnRenamed("station_id", "dst").join(pairs, "dst")
-        .groupBy(F.col("src").alias("station_id"), "hour_start")
-        .agg(F.count(F.lit(1)).alias("neighbours"), F.avg("avg_temperature").alias("neighbour_temperature"))
+        pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .unionByName(known.select(F.col("station_id").alias("src"), F.col("station_id").alias("dst")))
+        .groupBy(F.col("dst").alias("station_id")).agg(F.collect_list("src").alias("around"))
+    )
+    means = hourly.where("station_id is not null and avg_temperature is not null").select(
+        "station_id", F.col("window_start").alias("hour_start"), "avg_temperature").repartition("hour_start")
+    own = F.col("station_id") == F.col("reporter")
+    return (
+        means.join(F.broadcast(around), "station_id")
+        .select(F.explode("around").alias("station_id"), F.col("station_id").alias("reporter"), "hour_start", "avg_temperature")
+        .groupBy("station_id", "hour_start")
+        .agg(F.max(F.when(own, F.col("avg_temperature"))).alias("avg_temperature"), F.count_if(~own).alias("neighbours"),
+             F.avg(F.when(~own, F.col("avg_temperature"))).alias("neighbour_temperature"))
+        .where("avg_temperature is not null and neighbours > 0")
+        .withColumn("difference", F.col("avg_temperature") - F.col("neighbour_temperature"))
     )
-    return means.join(around, ["station_id", "hour_start"]).select(
-        "station_id", "hour_start", "avg_temperature", "neighbours", "neighbour_temperature",
-        (F.col("avg_temperature") - F.col("neighbour_temperature")).alias("difference"))
 
 
 def archive_by_day(obs: DataFrame, path: str) -> DataFrame:
