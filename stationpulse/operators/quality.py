@@ -13,6 +13,7 @@ from stationpulse.functions.time import (
     seconds_between,
     utc_day,
 )
+from stationpulse.operators.evaluate import with_computed
 from stationpulse.operators.sequences import merged_runs, with_previous
 from stationpulse.schema import OBSERVATIONS
 
@@ -77,7 +78,7 @@ def screen_readings(readings: DataFrame, ahead_minutes: int = 10) -> DataFrame:
         .when((h < 0) | (h > 100), F.lit("humidity_range"))
         .when(ahead, F.lit("time_ahead"))
     )
-    return readings.withColumn("issue", issue)
+    return with_computed(readings, {"issue": issue})
 
 
 def late_readings(obs: DataFrame, threshold_seconds: int = 3600) -> DataFrame:

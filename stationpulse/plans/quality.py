@@ -34,21 +34,18 @@ def repeat_poll_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_quality_screen(readings: DataFrame, path: str) -> DataFrame:
-    """Screen landed rows and publish them in one pass.
+    """Screen landed rows and publish them by outcome.
 
-    Rows are written once, split by outcome into ``status=quarantine`` (with
-    their issue) and ``status=clean`` under ``path``; the quarantine table is
-    returned as read back from storage.
+    Failing rows go to ``status=quarantine`` (with their issue), the others to ``status=clean``
+    under ``path``; the quarantine table is returned as read back from storage.  Each outcome is a
+    write of its own, which streams its rows: splitting one write would sort every task's rows first.
     """
-    screened = q.screen_readings(readings).withColumn(
-        "status", F.when(F.col("issue").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    screened.write.mode("overwrite").partitionBy("status").parquet(path)
+    screened = q.screen_readings(readings)
+    failed = F.col("issue").isNotNull()
+    for status, rows in (("clean", screened.where(~failed)), ("quarantine", screened.where(failed))):
+        rows.write.mode("overwrite").parquet(os.path.join(path, f"status={status}"))
     schema = StructType(READINGS.fields + [StructField("issue", StringType())])
-    return (
-        readings.sparkSession.read.schema(schema).parquet(os.path.join(path, "status=quarantine"))
-        .select(*[f.name for f in schema.fields])
-    )
+    return readings.sparkSession.read.schema(schema).parquet(os.path.join(path, "status=quarantine"))
 
 
 def quality_screen(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from stationpulse.functions.time import local_wall_clock
 from stationpulse.operators import aggregates, ingest, models, quality
 from stationpulse.operators.iterative import connected_components, sigma_clipped_baselines
+from stationpulse.plans.quality import run_quality_screen
+from stationpulse.schema import READINGS
 from stationpulse.streaming.jobs import await_pipeline
 
 
@@ -116,3 +118,10 @@ def test_gaps_are_filled_without_a_usable_temperature(spark):
     obs = spark.createDataFrame(rows, "batch_file string, station_id string, timestamp timestamp, temperature double, humidity double")
     filled = models.humidity_gap_fill(obs).collect()
     assert len(filled) == 3 and all(55 < r["humidity_filled"] < 70 for r in filled)
+
+
+def test_screen_without_failing_rows_has_an_empty_quarantine(spark, tmp_path):
+    rows = [("f", dt.datetime(2026, 1, 1), "S", 20.0, 50.0, "2026-01-01T00:00:00Z", 1.0, 2.0)]
+    path = str(tmp_path / "screen")
+    assert run_quality_screen(spark.createDataFrame(rows, READINGS), path).count() == 0
+    assert spark.read.parquet(path + "/status=clean").count() == 1
