@@ -195,11 +195,16 @@ def humidity_features(obs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def fit_humidity_model(features: DataFrame):
+    """Train on the known readings, whose joined features are computed once and kept for all passes of the fit."""
+    train = features.where("_known").select(*GAP_FEATURES, "humidity").persist()
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=GAP_FEATURES, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="humidity", regParam=0.01),
     ])
-    return pipe.fit(features.where("_known"))
+    try:
+        return pipe.fit(train)
+    finally:
+        train.unpersist()
 
 
 def humidity_gap_fill(obs: DataFrame) -> DataFrame:

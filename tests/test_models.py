@@ -87,3 +87,17 @@ def test_anomaly_profile_matches_numpy(spark, sf001, obs):
     assert math.isclose(prof["spread"], (q3 - q1) / 1.349, rel_tol=1e-9)
     sentinels = scores.where(~md.plausible_temperature(F.col("temperature")) & F.col("expected_temperature").isNotNull())
     assert sentinels.where(~F.col("is_anomaly")).count() == 0
+
+
+def test_humidity_model_computes_its_features_once(spark):
+    """Each made-up row counts how often it is computed."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(i):
+        computed.add(1)
+        return (True, 40.0 + i % 17, *(float(i * k % 13) for k in range(1, 7)))
+
+    columns = ", ".join(f"{c} double" for c in ("humidity", *md.GAP_FEATURES))
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(100), 2).map(counted), f"_known boolean, {columns}")
+    md.fit_humidity_model(rows)
+    assert computed.value == 100
