@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationpulse.operators.events import regional_weather_events
 from stationpulse.operators.series import hourly_temperature_map
@@ -75,3 +76,21 @@ def test_map_matches_a_search_over_the_whole_grid(spark):
     got = {((r[0].astimezone(dt.timezone.utc) - START).seconds // 3600, r[1], r[2]): tuple(r[3:]) for r in hourly_temperature_map(series, positions).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], abs=1e-6) for k in want)
+
+
+def test_episodes_and_positions_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(station):
+        computed.add(1)
+        return station
+
+    counted = F.udf(count).asNondeterministic()
+    hours = [START + dt.timedelta(hours=h) for h in range(3)]
+    episodes = spark.createDataFrame(
+        [(s, "heat", hours[0], hours[2], 1, 35.0) for s in "ab"],
+        "station_id string, kind string, episode_start timestamp, episode_end timestamp, alerts long, peak_temperature double")
+    positions = spark.createDataFrame([("a", 50.0, 8.0), ("b", 50.5, 8.0)], "station_id string, latitude double, longitude double")
+    events = regional_weather_events(*(df.withColumn("station_id", counted("station_id")) for df in (episodes, positions))).collect()
+    assert [e.stations for e in events] == [2]
+    assert computed.value == 4
