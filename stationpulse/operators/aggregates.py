@@ -34,9 +34,14 @@ def window_averages(obs: DataFrame, duration: str = "1 minute") -> DataFrame:
 
     Means skip NULLs; latitude and longitude are each the first known value in
     the window.  Windows without readings give no row.
+
+    First known values are aggregated by sorting, and a short window holds few readings, so
+    readings are dealt out by window first: a task then sorts its share of the windows and not a whole file.
     """
     return (
-        obs.groupBy("station_id", F.window("timestamp", duration).alias("w"))
+        obs.withColumn("w", F.window("timestamp", duration))
+        .repartition("station_id", "w")
+        .groupBy("station_id", "w")
         .agg(
             F.avg("temperature").alias("avg_temperature"),
             F.avg("humidity").alias("avg_humidity"),
