@@ -181,6 +181,27 @@ def _prev_max(spark: SparkSession, state: StateTable, batch_id: int):
     return rows[0]["max_ts"] if rows else None
 
 
+def summed_windows(open_windows: DataFrame, readings: DataFrame) -> DataFrame:
+    """Partial sums of every window of ``open_windows`` (such sums) and ``readings`` (with ``window_start``) together.
+
+    Each reading stands for itself as a partial sum and is dealt out by window, so a task
+    sorts its share of the windows and not a whole landed file.
+    """
+    def counted(c):
+        return F.col(c).isNotNull().cast("long")
+
+    def known(c):
+        return F.when(F.col(c).isNotNull(), F.struct(F.col("timestamp").alias("o"), F.col(c).alias("v")))
+
+    single = readings.select(
+        "station_id", "window_start", F.col("temperature").alias("t_sum"), counted("temperature").alias("t_n"),
+        F.col("humidity").alias("h_sum"), counted("humidity").alias("h_n"),
+        known("latitude").alias("lat"), known("longitude").alias("lon"))
+    return open_windows.unionByName(single).repartition("station_id", "window_start").groupBy("station_id", "window_start").agg(
+        F.sum("t_sum").alias("t_sum"), F.sum("t_n").alias("t_n"), F.sum("h_sum").alias("h_sum"),
+        F.sum("h_n").alias("h_n"), F.min("lat").alias("lat"), F.min("lon").alias("lon"))
+
+
 def minute_averages_watermarked(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                                 delay_seconds: int = 600) -> StreamingQuery:
     """Minute averages emitted once, when final, with state bounded by a watermark.
@@ -209,18 +230,7 @@ def minute_averages_watermarked(landed: DataFrame, output: str, checkpoint: str,
         rows = batch.join(F.broadcast(wm), "batch_file").withColumn("window_start", start)
         kept = rows.where(F.col("_wm").isNull() | (F.unix_micros(F.col("window_start")) + F.lit(MICROS_PER_MINUTE) > F.unix_micros(F.col("_wm"))))
 
-        def known(c):
-            return F.when(F.col(c).isNotNull(), F.struct(F.col("timestamp").alias("o"), F.col(c).alias("v")))
-
-        partial = kept.groupBy("station_id", "window_start").agg(
-            F.sum("temperature").alias("t_sum"), F.count("temperature").alias("t_n"),
-            F.sum("humidity").alias("h_sum"), F.count("humidity").alias("h_n"),
-            F.min(known("latitude")).alias("lat"), F.min(known("longitude")).alias("lon"),
-        )
-        merged = open_windows.read(spark, batch_id).unionByName(partial).groupBy(
-            "station_id", "window_start").agg(
-            F.sum("t_sum").alias("t_sum"), F.sum("t_n").alias("t_n"), F.sum("h_sum").alias("h_sum"),
-            F.sum("h_n").alias("h_n"), F.min("lat").alias("lat"), F.min("lon").alias("lon"))
+        merged = summed_windows(open_windows.read(spark, batch_id), kept)
         new_max = batch.agg(F.max("timestamp")).first()[0]
         cur_max = max([x for x in (prev_max, new_max) if x is not None], default=None)
         if cur_max is None:

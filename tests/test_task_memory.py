@@ -3,8 +3,11 @@
 import pytest
 
 from stationpulse.operators.aggregates import window_averages
+from stationpulse.streaming.jobs import summed_windows
 
 READING = "batch_file string, station_id string, timestamp timestamp, temperature double, humidity double, latitude double, longitude double"
+PLACE = "struct<o: timestamp, v: double>"
+SUMS = f"station_id string, window_start timestamp, t_sum double, t_n long, h_sum double, h_n long, lat {PLACE}, lon {PLACE}"
 
 
 def plan(df):
@@ -13,7 +16,8 @@ def plan(df):
 
 @pytest.mark.parametrize("query", [
     window_averages,
-], ids=["window_averages"])
+    lambda r: summed_windows(r.sparkSession.createDataFrame([], SUMS), r.selectExpr("*", "timestamp as window_start")),
+], ids=["window_averages", "summed_windows"])
 def test_nothing_is_sorted_before_the_shuffle(spark, query):
     shuffles = plan(query(spark.createDataFrame([], READING))).split("Exchange ")
     assert len(shuffles) == 2
