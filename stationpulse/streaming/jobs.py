@@ -202,6 +202,15 @@ def summed_windows(open_windows: DataFrame, readings: DataFrame) -> DataFrame:
         F.sum("h_n").alias("h_n"), F.min("lat").alias("lat"), F.min("lon").alias("lon"))
 
 
+def first_landings(readings: DataFrame) -> DataFrame:
+    """One reading of each station and instant, from the earliest file.
+
+    Readings are dealt out first, so a task sorts its share of the instants and not a whole landed file.
+    """
+    first = Window.partitionBy("station_id", "timestamp").orderBy("batch_file")
+    return readings.repartition("station_id", "timestamp").withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
+
+
 def minute_averages_watermarked(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                                 delay_seconds: int = 600) -> StreamingQuery:
     """Minute averages emitted once, when final, with state bounded by a watermark.
@@ -273,8 +282,7 @@ def dedup_readings(landed: DataFrame, output: str, checkpoint: str, trigger: dic
         wm = _file_watermarks(batch, prev_max, delay)
         rows = batch.join(F.broadcast(wm), "batch_file")
         on_time = rows.where(F.col("_wm").isNull() | (F.col("timestamp") >= F.col("_wm"))).drop("_wm")
-        first = Window.partitionBy("station_id", "timestamp").orderBy("batch_file")
-        candidates = on_time.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
+        candidates = first_landings(on_time)
         seen = seen_keys.read(spark, batch_id)
         fresh = candidates.alias("c").join(
             seen.alias("s"),

@@ -3,7 +3,7 @@
 import pytest
 
 from stationpulse.operators.aggregates import window_averages
-from stationpulse.streaming.jobs import summed_windows
+from stationpulse.streaming.jobs import first_landings, summed_windows
 
 READING = "batch_file string, station_id string, timestamp timestamp, temperature double, humidity double, latitude double, longitude double"
 PLACE = "struct<o: timestamp, v: double>"
@@ -15,9 +15,9 @@ def plan(df):
 
 
 @pytest.mark.parametrize("query", [
-    window_averages,
+    window_averages, first_landings,
     lambda r: summed_windows(r.sparkSession.createDataFrame([], SUMS), r.selectExpr("*", "timestamp as window_start")),
-], ids=["window_averages", "summed_windows"])
+], ids=["window_averages", "first_landings", "summed_windows"])
 def test_nothing_is_sorted_before_the_shuffle(spark, query):
     shuffles = plan(query(spark.createDataFrame([], READING))).split("Exchange ")
     assert len(shuffles) == 2
