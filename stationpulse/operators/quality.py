@@ -14,7 +14,7 @@ from stationpulse.functions.time import (
     utc_day,
 )
 from stationpulse.operators.evaluate import with_computed
-from stationpulse.operators.sequences import merged_runs, with_previous
+from stationpulse.operators.sequences import dealt_out, merged_runs, with_previous
 from stationpulse.schema import OBSERVATIONS
 
 
@@ -103,10 +103,12 @@ def temperature_points(obs: DataFrame) -> DataFrame:
     """Per station and distinct instant, the mean of its non-NULL temperatures.
 
     Equal temperatures give exactly that value; a computed mean can differ in its last digit.
+    Few readings share an instant, so they are dealt out first and not aggregated file by file.
     """
     least, most = F.min("temperature"), F.max("temperature")
+    known = obs.where(F.col("temperature").isNotNull()).select("station_id", "timestamp", "temperature")
     return (
-        obs.where(F.col("temperature").isNotNull())
+        dealt_out(known, "station_id", "timestamp")
         .groupBy("station_id", "timestamp")
         .agg(F.when(least == most, least).otherwise(F.avg("temperature")).alias("temperature"))
     )

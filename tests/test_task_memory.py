@@ -3,6 +3,7 @@
 import pytest
 
 from stationpulse.operators.aggregates import window_averages
+from stationpulse.operators.quality import stuck_sensor_runs
 from stationpulse.streaming.jobs import first_landings, summed_windows
 
 READING = "batch_file string, station_id string, timestamp timestamp, temperature double, humidity double, latitude double, longitude double"
@@ -22,3 +23,8 @@ def test_nothing_is_sorted_before_the_shuffle(spark, query):
     shuffles = plan(query(spark.createDataFrame([], READING))).split("Exchange ")
     assert len(shuffles) == 2
     assert "Sort" not in shuffles[1]
+
+
+def test_partitions_of_runs_are_not_merged(spark):
+    shuffles = [line for line in plan(stuck_sensor_runs(spark.createDataFrame([], READING))).splitlines() if "Exchange " in line]
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
