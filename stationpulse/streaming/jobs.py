@@ -18,6 +18,7 @@ import os
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -301,6 +302,52 @@ def dedup_readings(landed: DataFrame, output: str, checkpoint: str, trigger: dic
     return start_query(parse_event_time(landed), "DedupReadings", "append", sink, checkpoint, trigger)
 
 
+def enriched_alerts(batch: DataFrame, contrib: DataFrame, state: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Alerts of ``batch`` with their baselines, from each file's sums by station-hour and the ``state`` before the batch."""
+    # Station's greatest time through each file, carried over from the state.
+    per_file = contrib.groupBy("station_id", "batch_file").agg(F.max("_fmax").alias("_fmax"))
+    through = Window.partitionBy("station_id").orderBy("batch_file").rowsBetween(Window.unboundedPreceding, 0)
+    per_file = per_file.join(state.select("station_id", F.col("max_ts").alias("_smax")), "station_id", "left").select(
+        "station_id", "batch_file",
+        F.greatest(F.max("_fmax").over(through), F.col("_smax")).alias("_max"),
+    ).withColumn("hour", F.floor(F.unix_micros(F.col("_max")) / F.lit(MICROS_PER_HOUR)).cast("long"))
+    # The alerts, each asking for the sums of one station-hour through its file.
+    alerts = al.critical_events(batch, th, keep=("batch_file",))
+    asks = alerts.where(F.col("station_id").isNotNull()).join(per_file, ["station_id", "batch_file"]).withColumn("_kind", F.lit(1))
+    both = contrib.drop("_fmax").withColumn("_kind", F.lit(0)).unionByName(asks, allowMissingColumns=True)
+    running = Window.partitionBy("station_id", "hour").orderBy("batch_file", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    sums = {c: F.sum(F.when(F.col("_kind") == 0, F.col(c))).over(running) for c in ("t_sum", "t_n", "h_sum", "h_n")}
+    answered = both.select("*", *[v.alias(f"_c_{k}") for k, v in sums.items()]).where(F.col("_kind") == 1)
+    base = state.select("station_id", "hour", *[F.col(c).alias(f"_b_{c}") for c in ("t_sum", "t_n", "h_sum", "h_n")])
+    answered = answered.join(base, ["station_id", "hour"], "left")
+
+    def total(c):
+        return F.coalesce(F.col(f"_c_{c}"), F.lit(0)) + F.coalesce(F.col(f"_b_{c}"), F.lit(0))
+
+    enriched = answered.select(
+        "batch_file", *[c for c in ENRICHED_COLUMNS[:9]],
+        F.try_divide(total("t_sum"), total("t_n").cast("double")).alias("avg_temperature_7d"),
+        F.try_divide(total("h_sum"), total("h_n").cast("double")).alias("avg_humidity_7d"),
+    )
+    no_station = alerts.where(F.col("station_id").isNull()).select(
+        "batch_file", *ENRICHED_COLUMNS[:9],
+        F.lit(None).cast("double").alias("avg_temperature_7d"), F.lit(None).cast("double").alias("avg_humidity_7d"))
+    out = enriched.unionByName(no_station).withColumns({
+        "temp_vs_7d": F.col("temperature") - F.col("avg_temperature_7d"),
+        "humidity_vs_7d": F.col("humidity") - F.col("avg_humidity_7d"),
+    })
+    return out.select("batch_file", *ENRICHED_COLUMNS)
+
+
+def newest_hours(contrib: DataFrame, state: DataFrame) -> DataFrame:
+    """Each station's greatest time and the sums of that hour, from ``state`` and the newer sums ``contrib``."""
+    sums = ("t_sum", "t_n", "h_sum", "h_n")
+    hours = contrib.withColumnRenamed("_fmax", "max_ts").drop("batch_file").unionByName(state).groupBy("station_id", "hour").agg(
+        F.max("max_ts").alias("max_ts"), *[F.sum(c).alias(c) for c in sums])
+    last = F.row_number().over(Window.partitionBy("station_id").orderBy(F.desc("hour")))
+    return hours.withColumn("_r", last).where("_r = 1").select("station_id", "max_ts", "hour", *sums)
+
+
 def alert_enrichment(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                      th: Thresholds = DEFAULT_THRESHOLDS) -> StreamingQuery:
     """Enrich each alert with its station's latest-start baseline known at that moment.
@@ -324,54 +371,17 @@ def alert_enrichment(landed: DataFrame, output: str, checkpoint: str, trigger: d
         state = latest_panes.read(spark, batch_id)
         rows = batch.where(F.col("station_id").isNotNull()).withColumn(
             "hour", F.floor(F.unix_micros(F.col("timestamp")) / F.lit(MICROS_PER_HOUR)).cast("long"))
-        # Station's greatest time through each file, carried over from the state.
-        per_file = rows.groupBy("station_id", "batch_file").agg(F.max("timestamp").alias("_fmax"))
-        through = Window.partitionBy("station_id").orderBy("batch_file").rowsBetween(Window.unboundedPreceding, 0)
-        per_file = per_file.join(state.select("station_id", F.col("max_ts").alias("_smax")), "station_id", "left").select(
-            "station_id", "batch_file",
-            F.greatest(F.max("_fmax").over(through), F.col("_smax")).alias("_max"),
-        ).withColumn("hour", F.floor(F.unix_micros(F.col("_max")) / F.lit(MICROS_PER_HOUR)).cast("long"))
-        # Contributions of each file to each station-hour, and the alerts asking for one.
+        # Contributions of each file to each station-hour.  Both results need them several times, so
+        # the landed rows are parsed and summed once, and the sums kept on the executors' disks.
         contrib = rows.groupBy("station_id", "hour", "batch_file").agg(
             F.sum("temperature").alias("t_sum"), F.count("temperature").alias("t_n"),
-            F.sum("humidity").alias("h_sum"), F.count("humidity").alias("h_n"),
-        ).withColumn("_kind", F.lit(0))
-        alerts = al.critical_events(batch, th, keep=("batch_file",))
-        asks = alerts.where(F.col("station_id").isNotNull()).join(per_file, ["station_id", "batch_file"]).withColumn("_kind", F.lit(1))
-        both = contrib.unionByName(asks, allowMissingColumns=True)
-        running = Window.partitionBy("station_id", "hour").orderBy("batch_file", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-        sums = {c: F.sum(F.when(F.col("_kind") == 0, F.col(c))).over(running) for c in ("t_sum", "t_n", "h_sum", "h_n")}
-        answered = both.select("*", *[v.alias(f"_c_{k}") for k, v in sums.items()]).where(F.col("_kind") == 1)
-        base = state.select("station_id", "hour", *[F.col(c).alias(f"_b_{c}") for c in ("t_sum", "t_n", "h_sum", "h_n")])
-        answered = answered.join(base, ["station_id", "hour"], "left")
-
-        def total(c):
-            return F.coalesce(F.col(f"_c_{c}"), F.lit(0)) + F.coalesce(F.col(f"_b_{c}"), F.lit(0))
-
-        enriched = answered.select(
-            "batch_file", *[c for c in ENRICHED_COLUMNS[:9]],
-            F.try_divide(total("t_sum"), total("t_n").cast("double")).alias("avg_temperature_7d"),
-            F.try_divide(total("h_sum"), total("h_n").cast("double")).alias("avg_humidity_7d"),
-        )
-        no_station = alerts.where(F.col("station_id").isNull()).select(
-            "batch_file", *ENRICHED_COLUMNS[:9],
-            F.lit(None).cast("double").alias("avg_temperature_7d"), F.lit(None).cast("double").alias("avg_humidity_7d"))
-        out = enriched.unionByName(no_station).withColumns({
-            "temp_vs_7d": F.col("temperature") - F.col("avg_temperature_7d"),
-            "humidity_vs_7d": F.col("humidity") - F.col("avg_humidity_7d"),
-        })
-        append_batch(out.select("batch_file", *ENRICHED_COLUMNS), output, batch_id)
-        # New state: each station's greatest time and the sums of that hour.
-        latest = rows.groupBy("station_id").agg(F.max("timestamp").alias("_bmax"))
-        merged_max = state.select("station_id", "max_ts").join(latest, "station_id", "full").select(
-            "station_id", F.greatest("max_ts", "_bmax").alias("max_ts"))
-        merged_max = merged_max.withColumn("hour", F.floor(F.unix_micros(F.col("max_ts")) / F.lit(MICROS_PER_HOUR)).cast("long"))
-        pane_rows = state.select("station_id", "hour", "t_sum", "t_n", "h_sum", "h_n").unionByName(
-            contrib.select("station_id", "hour", "t_sum", "t_n", "h_sum", "h_n"))
-        new_state = merged_max.join(pane_rows, ["station_id", "hour"], "left").groupBy("station_id", "max_ts", "hour").agg(
-            F.sum("t_sum").alias("t_sum"), F.coalesce(F.sum("t_n"), F.lit(0)).alias("t_n"),
-            F.sum("h_sum").alias("h_sum"), F.coalesce(F.sum("h_n"), F.lit(0)).alias("h_n"))
-        latest_panes.write(new_state.select(*[f.name for f in schema.fields]), batch_id)
+            F.sum("humidity").alias("h_sum"), F.count("humidity").alias("h_n"), F.max("timestamp").alias("_fmax"),
+        ).persist(StorageLevel.DISK_ONLY)
+        try:
+            append_batch(enriched_alerts(batch, contrib, state, th), output, batch_id)
+            latest_panes.write(newest_hours(contrib, state), batch_id)
+        finally:
+            contrib.unpersist()
 
     return start_query(parse_event_time(landed), "AlertEnrichment", "append", sink, checkpoint, trigger)
 

@@ -46,3 +46,24 @@ def test_pipeline_over_landed_ndjson_equals_batch(spark, tmp_path):
     files = {r[0] for r in batch.select("batch_file").distinct().collect()}
     assert all(f.endswith(".json") for f in files)
     assert batch.where(F.col("landed_at").isNull()).count() == 0
+
+
+def test_alert_enrichment_reads_landed_rows_few_times(spark, tmp_path):
+    """Sums by file are shared by the alerts and the state: one pass for them, two for alerts with and without a station."""
+    n, seen = 200, spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    rows = spark.range(n).selectExpr(
+        "concat('file', id % 4) as batch_file", "timestamp_seconds(id) as landed_at", "'S' as station_id", "35d as temperature",
+        "50d as humidity", "concat('2026-03-01T10:00:', lpad(id % 60, 2, '0'), 'Z') as timestamp", "50d as latitude", "8d as longitude")
+    rows.coalesce(1).write.parquet(str(tmp_path / "landed"))
+    landed = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "landed")).withColumn("timestamp", counted("timestamp"))
+    out = str(tmp_path / "out")
+    jobs.alert_enrichment(landed, out, str(tmp_path / "checkpoint"), {"availableNow": True}).awaitTermination()
+    enriched = spark.read.parquet(f"{out}/batch=0/*")
+    assert enriched.count() == n and enriched.where("avg_temperature_7d = 35").count() == n
+    assert n <= seen.value <= 3 * n
