@@ -61,20 +61,32 @@ def window_averages(obs: DataFrame, duration: str = "1 minute") -> DataFrame:
     )
 
 
-def humidity_attention(obs: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """All-time count of out-of-band humidity readings per station, with first position."""
+def attention_positions(obs: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Count and earliest time of out-of-band humidity readings for each station and position."""
     return (
         obs.where(out_of_humidity_band(F.col("humidity"), th))
-        .groupBy("station_id")
-        .agg(
-            F.count(F.lit(1)).alias("critical_readings"),
-            first_known("latitude").alias("latitude"),
-            first_known("longitude").alias("longitude"),
-        )
-        .select(*HUMIDITY_COLUMNS)
+        .groupBy("station_id", "latitude", "longitude")
+        .agg(F.count(F.lit(1)).alias("critical_readings"), F.min("timestamp").alias("timestamp"))
     )
 
 
+def attention_by_station(positions: DataFrame) -> DataFrame:
+    """Add up :func:`attention_positions`, also those of several inputs together, to one row per station."""
+    return positions.groupBy("station_id").agg(
+        F.sum("critical_readings").alias("critical_readings"),
+        first_known("latitude").alias("latitude"),
+        first_known("longitude").alias("longitude"),
+    ).select(*HUMIDITY_COLUMNS)
+
+
+def humidity_attention(obs: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """All-time count of out-of-band humidity readings per station, with first position.
+
+    Readings are first counted by position, so only positions are sorted.
+    """
+    return attention_by_station(attention_positions(obs, th))
+
+
 def first_known_coordinates(obs: DataFrame) -> DataFrame:
     """Each station's first known latitude and longitude, and the time of its first reading.
 

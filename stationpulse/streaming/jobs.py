@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,11 +33,12 @@ from pyspark.sql.types import (
 )
 
 from stationpulse.config import DEFAULT_THRESHOLDS, Thresholds
-from stationpulse.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, plus_seconds
+from stationpulse.functions.alerts import out_of_humidity_band
+from stationpulse.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, minute_start, plus_seconds
 from stationpulse.operators import aggregates as agg
 from stationpulse.operators import alerts as al
 from stationpulse.operators.observations import parse_event_time
-from stationpulse.schema import ACCEPTED_POLLS, AVERAGE_COLUMNS, BASELINE_COLUMNS, ENRICHED_COLUMNS, OBSERVATIONS
+from stationpulse.schema import ACCEPTED_POLLS, ENRICHED_COLUMNS, OBSERVATIONS
 from stationpulse.sources.results import SnapshotWriter, append_batch, has_complete
 from stationpulse.streaming.state import StateTable
 
@@ -46,6 +48,25 @@ QUERY_NAMES = {
     "attention": "AttentionNeeded",
     "baselines": "StationBaseline",
 }
+_PLACE = StructType([StructField("o", TimestampType()), StructField("v", DoubleType())])
+#: Partial sums of a window: sums and counts, and the earliest known latitude and longitude with their times.
+WINDOW_SUMS = StructType([
+    StructField("station_id", StringType()), StructField("window_start", TimestampType()),
+    StructField("t_sum", DoubleType()), StructField("t_n", LongType()),
+    StructField("h_sum", DoubleType()), StructField("h_n", LongType()),
+    StructField("lat", _PLACE), StructField("lon", _PLACE),
+])
+#: Sums and counts of a station's readings in one hour.
+PANES = StructType([
+    StructField("station_id", StringType()), StructField("pane_start", TimestampType()),
+    StructField("t_sum", DoubleType()), StructField("t_n", LongType()),
+    StructField("h_sum", DoubleType()), StructField("h_n", LongType()),
+])
+#: Out-of-band humidity readings of a station at one position, and the time of the first.
+ATTENTION_POSITIONS = StructType([
+    StructField("station_id", StringType()), StructField("latitude", DoubleType()), StructField("longitude", DoubleType()),
+    StructField("critical_readings", LongType()), StructField("timestamp", TimestampType()),
+])
 
 
 def start_query(df: DataFrame, name: str, mode: str, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -68,39 +89,67 @@ def critical_temperatures(landed: DataFrame, output: str, checkpoint: str, trigg
                        lambda df, bid: append_batch(df, output, bid), checkpoint, trigger)
 
 
+def start_summing(df: DataFrame, name: str, state: StateTable, add: Callable[[DataFrame, DataFrame], DataFrame],
+                  result: Callable[[DataFrame], DataFrame], writer: SnapshotWriter, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a job that adds each step's rows to its ``state`` and republishes the ``result`` of the whole state.
+
+    The state grows with the record, so it is a table in the checkpoint folder and takes no memory between steps.
+    ``df`` should hold only the rows and columns that ``add`` needs: a step reads all that it holds.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state.write(add(state.read(spark, batch_id), batch), batch_id)
+        writer.publish(result(state.read(spark, batch_id + 1)), batch_id)
+
+    return start_query(df, name, "append", sink, checkpoint, trigger)
+
+
 def average_readings(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                      writer: SnapshotWriter | None = None) -> StreamingQuery:
     """Keep per-station minute means up to date and republish the full table each step.
 
     No watermark: late rows revise their windows and no state is dropped.
     """
-    writer = writer or SnapshotWriter(output)
-    avg = agg.window_averages(parse_event_time(landed), "1 minute")
-    return start_query(avg, QUERY_NAMES["averages"], "complete",
-                       lambda df, bid: writer.publish(df.select(*AVERAGE_COLUMNS), bid), checkpoint, trigger)
+    readings = parse_event_time(landed).select(
+        "station_id", "timestamp", "temperature", "humidity", "latitude", "longitude",
+        minute_start(F.col("timestamp")).alias("window_start"))
+    return start_summing(readings, QUERY_NAMES["averages"], StateTable(checkpoint, "minute_sums", WINDOW_SUMS, keep=2),
+                         summed_windows, minute_means, writer or SnapshotWriter(output), checkpoint, trigger)
 
 
 def attention_needed(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                      writer: SnapshotWriter | None = None) -> StreamingQuery:
-    """Running per-station count of out-of-band humidity readings, republished each step."""
-    writer = writer or SnapshotWriter(output)
-    hum = agg.humidity_attention(parse_event_time(landed))
-    return start_query(hum, QUERY_NAMES["attention"], "complete",
-                       lambda df, bid: writer.publish(df, bid), checkpoint, trigger)
+    """Running per-station count of out-of-band humidity readings, republished each step.
+
+    The state is one row for each station and position, so readings are counted and not sorted.
+    """
+    readings = parse_event_time(landed).where(out_of_humidity_band(F.col("humidity"))).select(
+        "station_id", "timestamp", "humidity", "latitude", "longitude")
+
+    def add(known: DataFrame, batch: DataFrame) -> DataFrame:
+        return known.unionByName(agg.attention_positions(batch)).groupBy("station_id", "latitude", "longitude").agg(
+            F.sum("critical_readings").alias("critical_readings"), F.min("timestamp").alias("timestamp"))
+
+    return start_summing(readings, QUERY_NAMES["attention"], StateTable(checkpoint, "positions", ATTENTION_POSITIONS, keep=2),
+                         add, agg.attention_by_station, writer or SnapshotWriter(output), checkpoint, trigger)
 
 
 def station_baseline(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                      writer: SnapshotWriter | None = None) -> StreamingQuery:
     """Seven-day sliding means per station, one window per hour, republished each step.
 
-    The streaming state is the hourly panes (sums and counts per station-hour);
+    The state is the hourly panes (sums and counts per station-hour);
     each step expands the panes into their windows, so state grows with
     station-hours, not with windows.
     """
-    writer = writer or SnapshotWriter(output)
-    panes = agg.panes(parse_event_time(landed), agg.ONE_HOUR)
-    return start_query(panes, QUERY_NAMES["baselines"], "complete",
-                       lambda df, bid: writer.publish(agg.sliding_baselines_from_panes(df).select(*BASELINE_COLUMNS), bid), checkpoint, trigger)
+    readings = parse_event_time(landed).select("station_id", "timestamp", "temperature", "humidity")
+
+    def add(known: DataFrame, batch: DataFrame) -> DataFrame:
+        return known.unionByName(agg.panes(batch, agg.ONE_HOUR)).groupBy("station_id", "pane_start").agg(
+            *[F.sum(c).alias(c) for c in ("t_sum", "t_n", "h_sum", "h_n")])
+
+    return start_summing(readings, QUERY_NAMES["baselines"], StateTable(checkpoint, "panes", PANES, keep=2),
+                         add, agg.sliding_baselines_from_panes, writer or SnapshotWriter(output), checkpoint, trigger)
 
 
 def severity_counts(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
@@ -191,16 +240,31 @@ def summed_windows(open_windows: DataFrame, readings: DataFrame) -> DataFrame:
     def counted(c):
         return F.col(c).isNotNull().cast("long")
 
-    def known(c):
-        return F.when(F.col(c).isNotNull(), F.struct(F.col("timestamp").alias("o"), F.col(c).alias("v")))
+    def earliest(at, value):
+        return F.min(F.when(F.col(value).isNotNull(), F.struct(F.col(at).alias("o"), F.col(value).alias("v"))))
 
+    sums = ("t_sum", "t_n", "h_sum", "h_n")
+    known = open_windows.select(
+        "station_id", "window_start", *sums, F.col("lat.o").alias("lat_at"), F.col("lat.v").alias("latitude"),
+        F.col("lon.o").alias("lon_at"), F.col("lon.v").alias("longitude"))
     single = readings.select(
         "station_id", "window_start", F.col("temperature").alias("t_sum"), counted("temperature").alias("t_n"),
         F.col("humidity").alias("h_sum"), counted("humidity").alias("h_n"),
-        known("latitude").alias("lat"), known("longitude").alias("lon"))
-    return open_windows.unionByName(single).repartition("station_id", "window_start").groupBy("station_id", "window_start").agg(
-        F.sum("t_sum").alias("t_sum"), F.sum("t_n").alias("t_n"), F.sum("h_sum").alias("h_sum"),
-        F.sum("h_n").alias("h_n"), F.min("lat").alias("lat"), F.min("lon").alias("lon"))
+        F.col("timestamp").alias("lat_at"), "latitude", F.col("timestamp").alias("lon_at"), "longitude")
+    # Sorted by time first: numbers that mostly differ compare faster than station names that mostly agree.
+    return known.unionByName(single).repartition("station_id", "window_start").groupBy("window_start", "station_id").agg(
+        *[F.sum(c).alias(c) for c in sums], earliest("lat_at", "latitude").alias("lat"), earliest("lon_at", "longitude").alias("lon"),
+    ).select(*[f.name for f in WINDOW_SUMS.fields])
+
+
+def minute_means(sums: DataFrame) -> DataFrame:
+    """Averages of minute windows from their partial sums (:data:`WINDOW_SUMS`)."""
+    return sums.select(
+        "station_id", F.col("lat.v").alias("latitude"), F.col("lon.v").alias("longitude"),
+        F.try_divide(F.col("t_sum"), F.col("t_n").cast("double")).alias("avg_temperature"),
+        F.try_divide(F.col("h_sum"), F.col("h_n").cast("double")).alias("avg_humidity"),
+        "window_start", plus_seconds(F.col("window_start"), 60).alias("window_end"),
+    )
 
 
 def first_landings(readings: DataFrame) -> DataFrame:
@@ -224,13 +288,7 @@ def minute_averages_watermarked(landed: DataFrame, output: str, checkpoint: str,
     """
     delay = delay_seconds * 1_000_000
     greatest = StateTable(checkpoint, "max_ts", _SCALAR_STATE)
-    open_windows = StateTable(checkpoint, "open_windows", StructType([
-        StructField("station_id", StringType()), StructField("window_start", TimestampType()),
-        StructField("t_sum", DoubleType()), StructField("t_n", LongType()),
-        StructField("h_sum", DoubleType()), StructField("h_n", LongType()),
-        StructField("lat", StructType([StructField("o", TimestampType()), StructField("v", DoubleType())])),
-        StructField("lon", StructType([StructField("o", TimestampType()), StructField("v", DoubleType())])),
-    ]))
+    open_windows = StateTable(checkpoint, "open_windows", WINDOW_SUMS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -249,12 +307,7 @@ def minute_averages_watermarked(landed: DataFrame, output: str, checkpoint: str,
             wm_after = F.timestamp_micros(F.unix_micros(F.lit(cur_max)) - F.lit(delay))
             final_cond = F.unix_micros(F.col("window_start")) + F.lit(MICROS_PER_MINUTE) <= F.unix_micros(wm_after)
         merged = merged.withColumn("_final", final_cond)
-        finished = merged.where("_final").select(
-            "station_id", F.col("lat.v").alias("latitude"), F.col("lon.v").alias("longitude"),
-            F.try_divide(F.col("t_sum"), F.col("t_n").cast("double")).alias("avg_temperature"),
-            F.try_divide(F.col("h_sum"), F.col("h_n").cast("double")).alias("avg_humidity"),
-            "window_start", plus_seconds(F.col("window_start"), 60).alias("window_end"),
-        )
+        finished = minute_means(merged.where("_final"))
         append_batch(finished, output, batch_id)
         open_windows.write(merged.where(~F.col("_final")).drop("_final"), batch_id)
         greatest.write(spark.createDataFrame([(cur_max,)], _SCALAR_STATE), batch_id)

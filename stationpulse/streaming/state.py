@@ -22,12 +22,12 @@ class StateTable:
 
     The version of the micro-batch just before is looked up by its name, so a step costs the
     same however many came before it.  A replay needs at most the version before the
-    last one; older ones written in this run are removed.
+    last one; all but the newest ``keep`` (two at least) written in this run are removed.
     """
 
-    def __init__(self, checkpoint: str, name: str, schema: StructType) -> None:
+    def __init__(self, checkpoint: str, name: str, schema: StructType, keep: int = 3) -> None:
         self.path, self.schema = os.path.join(checkpoint, "_state", name), schema
-        self._writer = SnapshotWriter(self.path, keep=3)
+        self._writer = SnapshotWriter(self.path, keep)
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The state before micro-batch ``batch_id``; empty when there is none yet."""
