@@ -142,6 +142,7 @@ def sliding_baselines_from_panes(p: DataFrame, pane: int = ONE_HOUR, duration_se
     a NaN or a huge value only touches the windows that hold it.  A
     running sum is kept once for each window start it serves, so the work grows
     with the output, and one task holds a block of a station, not its history.
+    The two parts of a window come from different tasks, so they are dealt out before they are added up.
     """
     if slide_seconds != pane or duration_seconds % pane:
         return _expanded_windows(p, pane, duration_seconds, slide_seconds)
@@ -169,6 +170,7 @@ def sliding_baselines_from_panes(p: DataFrame, pane: int = ONE_HOUR, duration_se
     return (
         rows.select("station_id", F.explode(served).alias("part"))
         .select("station_id", F.explode("part.starts").alias("s"), "part.sums.*")
+        .repartition("station_id", "s")
         .groupBy("station_id", "s").agg(*[F.sum(c).alias(c) for c in cols])
         .select("station_id", *_means(*[F.col(c) for c in cols]), start.alias("window_start"),
                 plus_seconds(start, duration_seconds).alias("window_end"))

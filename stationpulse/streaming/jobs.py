@@ -48,6 +48,9 @@ QUERY_NAMES = {
     "attention": "AttentionNeeded",
     "baselines": "StationBaseline",
 }
+#: Fewest partitions that the shuffles of a step start with; Spark merges the small ones. With more than
+#: this, writing tasks would hold and sort their rows (``spark.shuffle.sort.bypassMergeThreshold``).
+STEP_PARTITIONS = 200
 _PLACE = StructType([StructField("o", TimestampType()), StructField("v", DoubleType())])
 #: Partial sums of a window: sums and counts, and the earliest known latitude and longitude with their times.
 WINDOW_SUMS = StructType([
@@ -89,6 +92,13 @@ def critical_temperatures(landed: DataFrame, output: str, checkpoint: str, trigg
                        lambda df, bid: append_batch(df, output, bid), checkpoint, trigger)
 
 
+def _bound_task_share(spark: SparkSession) -> None:
+    """Let tasks get more, not larger, as a job's state grows; ``spark`` is the streaming query's own copy of the session."""
+    partitions = max(STEP_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32m")
+
+
 def start_summing(df: DataFrame, name: str, state: StateTable, add: Callable[[DataFrame, DataFrame], DataFrame],
                   result: Callable[[DataFrame], DataFrame], writer: SnapshotWriter, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     """Start a job that adds each step's rows to its ``state`` and republishes the ``result`` of the whole state.
@@ -98,6 +108,7 @@ def start_summing(df: DataFrame, name: str, state: StateTable, add: Callable[[Da
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        _bound_task_share(spark)
         state.write(add(state.read(spark, batch_id), batch), batch_id)
         writer.publish(result(state.read(spark, batch_id + 1)), batch_id)
 
